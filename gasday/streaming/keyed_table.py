@@ -1,0 +1,57 @@
+"""The result table of a stream, in which a batch rewrites only the keys that it touches."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from gasday.schemas import Schema, conform
+from gasday.sources.tables import PublishedTable
+
+MAX_PENDING_UPDATES = 20
+
+
+class KeyedTable:
+    """An update supersedes all earlier rows of its keys.
+
+    Updates are published next to the older rows and resolved on reading. When `max_pending` have
+    piled up, the next one rewrites the table without the superseded rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        max_pending: int = MAX_PENDING_UPDATES,
+    ) -> None:
+        self.table = PublishedTable(spark, path, {**schema, "update_no": "bigint"})
+        self.keys = list(keys)
+        self.max_pending = max_pending
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows of all keys, or of the keys that occur in `among`."""
+        rows = self.table.read()
+        if among is not None:
+            rows = rows.join(among.select(*self.keys).distinct(), self.keys, "left_semi")
+        return self._newest(rows).select(*self.table.schema).drop("update_no")
+
+    def update(self, rows: DataFrame, batch: str) -> None:
+        """Publish `rows` under their keys, noting the batch that they came from."""
+        version = self.table.versions.current()
+        rows = conform(rows.withColumn("update_no", F.lit(version.number + 1)), self.table.schema)
+        if version.writes < self.max_pending:
+            self.table.add(rows, label=batch)
+        else:
+            self.table.replace(self._newest(self.table.read().unionByName(rows)), label=batch)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether `batch` made the last update; a stream only ever replays its last batch."""
+        return self.table.versions.current().label == batch
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        place = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("update_no")))
+        return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
