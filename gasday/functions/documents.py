@@ -27,21 +27,24 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_document(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else null.
+    """Parse text for `is_json` and `array_under`.
 
-    The text is parsed as the first element of an array whose second is a mark, which is only
-    found in place if nothing trails the value. Numbers that would lose digits are kept as marked
-    strings; `json_type`, `scalar_text` and `json_text` show them as the numbers they were.
+    The text becomes the first element of an array whose second is a mark, which is only found in
+    place if nothing trails the value. Numbers that would lose digits are kept as marked strings;
+    `json_type`, `written` and `json_text` show them as the numbers they were.
     """
     framed = F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))
-    parsed = F.try_parse_json(F.regexp_replace(framed, _NEXT_WIDE_NUMBER, f'$1"{_MARK}$2"'))
-    return let(
-        parsed,
-        lambda frame: F.when(
-            F.try_variant_get(frame, "$[1]", "string") == _MARK,
-            F.try_variant_get(frame, "$[0]", "variant"),
-        ),
-    )
+    return F.try_parse_json(F.regexp_replace(framed, _NEXT_WIDE_NUMBER, f'$1"{_MARK}$2"'))
+
+
+def is_json(document: Column) -> Column:
+    """Whether the parsed text was exactly one JSON value."""
+    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_MARK)
+
+
+def array_under(document: Column, key: str) -> Column:
+    """The elements of the array that a JSON object has under `key`, or null."""
+    return F.when(is_json(document), F.try_variant_get(document, f"$[0].{key}", "array<variant>"))
 
 
 def members(value: Column) -> Column:
@@ -49,27 +52,29 @@ def members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+def member_texts(value: Column) -> Column:
+    """An object as a map to be read with `written`; null for any other value."""
+    return F.try_variant_get(value, "$", "map<string,string>")
+
+
+def written(texts: Column, key: Column | str) -> Column:
+    """A member's decoded string or its JSON text; null if it is null or absent."""
+    return F.ltrim(texts[key], F.lit(_MARK))
+
+
 def json_type(value: Column) -> Column:
     """One of null, boolean, number, string, array and object."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "VOID", "null")
+    is_marked = F.try_variant_get(value, "$", "string").startswith(_MARK)
+    return let(
+        F.schema_of_variant(value),
+        lambda kind: F.when(kind == "VOID", "null")
         .when(kind == "BOOLEAN", "boolean")
-        .when((kind == "STRING") & ~_text(value).startswith(_MARK), "string")
+        .when((kind == "STRING") & ~is_marked, "string")
         .when(kind.startswith("ARRAY"), "array")
         .when(kind.startswith("OBJECT"), "object")
-        .when(value.isNotNull(), "number")
+        .when(kind.isNotNull(), "number"),
     )
 
 
-def scalar_text(value: Column) -> Column:
-    """The decoded content of a string, the JSON text of other values, and null for null."""
-    return F.ltrim(_text(value), F.lit(_MARK))
-
-
 def json_text(value: Column) -> Column:
     return F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1")
-
-
-def _text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")

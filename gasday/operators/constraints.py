@@ -49,7 +49,7 @@ def check_staged_rows(responses: DataFrame, history: DataFrame) -> DataFrame:
     dayless = F.filter(
         "elements",
         lambda element: let(
-            documents.scalar_text(documents.members(element)[day_key]), parse_instant
+            documents.written(documents.member_texts(element), day_key), parse_instant
         ).isNull(),
     )
     staged = (

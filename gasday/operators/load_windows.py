@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,21 @@ from gasday.schemas import RUN_FEED
 # How far a backfill reaches, and the longest stretch that one request asks for.
 LOOKBACK = timedelta(days=360)
 SLICE = timedelta(days=30)
+# When one scheduled interval ends and the next begins.
+RUN_TIME = time(9, tzinfo=UTC)
+
+
+def scheduled_runs(markets: DataFrame, day: date, force_backfill: bool = False) -> DataFrame:
+    """The run that is due for every market on `day`. Its id is the same each time it is planned."""
+    end = datetime.combine(day, RUN_TIME)
+    return markets.select(
+        F.xxhash64("market_id", F.lit(end), F.lit(force_backfill)).alias("run_id"),
+        "market_id",
+        F.lit("scheduled").alias("run_type"),
+        F.lit(end - timedelta(days=1)).alias("interval_start"),
+        F.lit(end).alias("interval_end"),
+        F.lit(force_backfill).alias("force_backfill"),
+    )
 
 
 def per_feed(rows: DataFrame) -> DataFrame:
@@ -44,11 +59,11 @@ def plan_windows(runs: DataFrame, history: DataFrame, lookback: timedelta = LOOK
     starting = (
         per_feed(first_runs)
         .join(history.select("feed", "market_id").distinct(), ["feed", "market_id"], "left_anti")
-        .select("run_id", "feed", F.lit(True).alias("is_empty"))
+        .select(*RUN_FEED, F.lit(True).alias("is_empty"))
     )
     return (
         per_feed(runs)
-        .join(starting, ["run_id", "feed"], "left")
+        .join(starting, RUN_FEED, "left")
         .withColumn("is_empty", F.isnotnull("is_empty"))
         .withColumn("backfill", F.col("is_empty") | is_forced())
         .select(
@@ -63,6 +78,18 @@ def plan_windows(runs: DataFrame, history: DataFrame, lookback: timedelta = LOOK
     )
 
 
+def catch_up_windows(gaps: DataFrame) -> DataFrame:
+    """Windows in whole seconds that cover unfetched stretches, each under a run id of its own."""
+    rounded_up = whole_seconds(shifted("gap_end", timedelta(seconds=1, microseconds=-1)))
+    return gaps.select(
+        F.xxhash64("market_id", "feed", "gap_start").alias("run_id"),
+        "feed",
+        "market_id",
+        whole_seconds("gap_start").alias("window_start"),
+        rounded_up.alias("window_end"),
+    )
+
+
 def slice_requests(windows: DataFrame, length: timedelta = SLICE) -> DataFrame:
     """Cut each window into adjoining requests of at most `length`, with their JSON bodies."""
     step = int(length.total_seconds())

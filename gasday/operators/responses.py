@@ -29,11 +29,11 @@ def open_envelopes(responses: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> Dat
     documents.allow_repeated_keys(responses.sparkSession)
     body, document = F.col("body"), F.col("document")
     declared = F.col("feed").isin([feed.name for feed in feeds])
-    elements = F.when(declared, F.try_variant_get(document, "$.items", "array<variant>"))
+    elements = F.when(declared, documents.array_under(document, "items"))
     fault = (
         F.when(~declared, "unknown_feed")
         .when(body.isNull() | (body == ""), "no_body")
-        .when(document.isNull(), "not_json")
+        .when(~documents.is_json(document), "not_json")
         .when(F.col("elements").isNull(), "no_items")
     )
     return (
@@ -108,19 +108,28 @@ def _items(feed: Feed, layout: list[Field]) -> Column:
         )
 
     def read(element: Column, sent: Column) -> Column:
-        return let(_record(feed, layout, sent), lambda record: judge(element, sent, record))
+        return let(_record(feed, layout, element, sent), lambda record: judge(element, sent, record))
 
     return F.transform(
         "elements",
-        lambda element: let(documents.members(element), lambda sent: read(element, sent)),
+        lambda element: let(documents.member_texts(element), lambda sent: read(element, sent)),
     )
 
 
-def _record(feed: Feed, layout: list[Field], sent: Column) -> Column:
+def _record(feed: Feed, layout: list[Field], element: Column, sent: Column) -> Column:
     """The sent values under their columns; null where unreadable or another feed's."""
-    own = {field.column: _value(sent[field.key], field.type) for field in feed.fields}
+
+    def value(key: str, kind: FieldType) -> Column:
+        text = documents.written(sent, key)
+        if kind is FieldType.DECIMAL:
+            return parse_decimal(text)
+        if kind is FieldType.INSTANT:
+            return parse_instant(text)
+        return F.when(_has_type(documents.members(element)[key], kind), text.try_cast(kind.value))
+
+    own = {field.column: value(field.key, field.type) for field in feed.fields}
     return F.struct(
-        _value(sent[feed.day_key], FieldType.INSTANT).alias("gas_day"),
+        value(feed.day_key, FieldType.INSTANT).alias("gas_day"),
         *(
             own.get(field.column, F.lit(None).cast(field.type.value)).alias(field.column)
             for field in layout
@@ -128,32 +137,24 @@ def _record(feed: Feed, layout: list[Field], sent: Column) -> Column:
     )
 
 
-def _value(member: Column, kind: FieldType) -> Column:
-    text = documents.scalar_text(member)
-    match kind:
-        case FieldType.DECIMAL:
-            return let(text, parse_decimal)
-        case FieldType.INSTANT:
-            return let(text, parse_instant)
-        case FieldType.INTEGER:
-            return F.when(F.schema_of_variant(member) == "BIGINT", text.try_cast(kind.value))
-        case FieldType.STRING | FieldType.BOOLEAN:
-            return F.when(documents.json_type(member) == kind.value, text.try_cast(kind.value))
+def _has_type(member: Column, kind: FieldType) -> Column:
+    if kind is FieldType.INTEGER:
+        return F.schema_of_variant(member) == "BIGINT"
+    return documents.json_type(member) == kind.value
 
 
 def _status(feed: Feed, sent: Column, record: Column) -> Column:
     def unreadable(field: Field) -> Column:
-        member = sent[field.key]
-        return record[field.column].isNull() & member.isNotNull() & ~F.is_variant_null(member)
+        return record[field.column].isNull() & sent[field.key].isNotNull()
 
     def not_numeric(field: Field) -> Column:
-        return unreadable(field) & ~is_numeric(documents.scalar_text(sent[field.key]))
+        return unreadable(field) & ~is_numeric(documents.written(sent, field.key))
 
     measures = [field for field in feed.fields if field.type is FieldType.DECIMAL]
     others = [field for field in feed.fields if field.type is not FieldType.DECIMAL]
     return (
         F.when(sent.isNull(), "not_object")
-        .when(any_of(sent[key].isNull() for key in feed.required_keys), "missing_key")
+        .when(any_of(~F.map_contains_key(sent, key) for key in feed.required_keys), "missing_key")
         .when(record["gas_day"].isNull(), "bad_day")
         .when(any_of(map(not_numeric, measures)), "not_number")
         .when(any_of(map(unreadable, measures)), "out_of_range")

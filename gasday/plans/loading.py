@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from gasday.feeds import FEEDS, MEASURES, PRICES, VOLUMES, Feed, Field, FieldType
 from gasday.jobs import ingest
 from gasday.jobs.compaction import compact_history
-from gasday.operators.load_windows import plan_windows, scan_windows, slice_requests
+from gasday.operators.load_windows import (
+    catch_up_windows,
+    plan_windows,
+    scan_windows,
+    slice_requests,
+)
 from gasday.operators.responses import VALID
+from gasday.plans import audits
 from gasday.sources.data_folder import query_raw_tables, read_history, read_table, stack_feeds
 from gasday.sources.deliveries import job_name
 from gasday.sources.service import FeedService, fetch_windows
@@ -42,6 +48,12 @@ def request_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_requests(load_window_plan(spark, data_dir))
 
 
+def catch_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would fetch the time which skipped and failed runs have left uncovered."""
+    gaps = audits.unfetched_intervals(spark, data_dir)
+    return slice_requests(catch_up_windows(gaps)).drop("run_id")
+
+
 def live_feed_fetch(
     spark: SparkSession, data_dir: str, service: FeedService, output_dir: str | None = None
 ) -> DataFrame:

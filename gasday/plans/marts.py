@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +36,20 @@ def mart_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest both feeds for all runs onto copies of the raw tables, then publish the mart."""
     warehouse = Warehouse.at(spark, output_dir)
-    copy_history(warehouse, data_dir)
-    runs, responses = (read_table(spark, data_dir, name) for name in ("load_runs", "feed_responses"))
-    run_daily(warehouse, runs, responses)
+    daily_run_report(spark, data_dir, warehouse.root)
     return warehouse.mart.read().drop("ts")
 
 
+def daily_run_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The daily job's account of each run: whether it succeeded, and which feeds did not."""
+    warehouse = Warehouse.at(spark, output_dir)
+    copy_history(warehouse, data_dir)
+    runs = read_table(spark, data_dir, "load_runs")
+    return run_daily(warehouse, runs, read_table(spark, data_dir, "feed_responses"))
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,6 +65,14 @@ def mart_latest_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_mart(*read_raw(spark, data_dir), keep="last")
 
 
+def mart_as_of(
+    spark: SparkSession, data_dir: str, known_at: datetime = datetime(2025, 2, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The mart of the latest loads up to `known_at`, to reproduce what was known at the time."""
+    known = (raw.where(F.col("created_dt") <= known_at) for raw in read_raw(spark, data_dir))
+    return build_mart(*known, keep="last")
+
+
 def mart_all_price_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart with the price days that have no volume row as well."""
     return build_mart(*read_raw(spark, data_dir), all_price_days=True)

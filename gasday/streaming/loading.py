@@ -14,6 +14,7 @@ from gasday.jobs.mart import collapse_versions, stamped
 from gasday.operators.mart import mart_measures
 from gasday.operators.versions import dated, load_order
 from gasday.schemas import MARKET_DAY
+from gasday.session import materialize
 from gasday.sources.data_folder import stack_feeds
 from gasday.sources.warehouse import Warehouse, later_ts
 from gasday.streaming.keyed_table import MAX_PENDING_UPDATES
@@ -69,10 +70,8 @@ def start_mart(
     def publish(touched: DataFrame, _: str) -> None:
         nonlocal ts
         ts = later_ts(ts)
-        try:
-            mart.add(stamped(touched.persist(), ts))
-        finally:
-            touched.unpersist()
+        # The sorted write reads its input twice, and the state must advance only once.
+        mart.add(stamped(materialize(touched), ts))
         if mart.versions.current().writes > max_pending:
             collapse_versions(mart)
 

@@ -171,7 +171,7 @@ def _export(pick: random.Random, number: int) -> Record:
 
     header = ";".join(key.upper() if pick.random() < 0.03 else key for key in keys)
     lines = [";".join(map(cell, keys)) for _ in range(pick.randrange(5))]
-    content = pick.choice(["", "﻿"]) + pick.choice(["\n", "\r\n", "\n\n"]).join([header, *lines])
+    content = pick.choice(["", "\ufeff"]) + pick.choice(["\n", "\r\n", "\n\n"]).join([header, *lines])
     return {
         "export_id": number,
         "market_id": pick.choice(MARKETS),

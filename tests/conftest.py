@@ -11,16 +11,20 @@ from gasday.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Hundreds of short jobs finish sooner without the optimising compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The session is far from UTC and has summer time, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[3]",
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),

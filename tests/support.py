@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gasday.feeds import DOLLAR, DOLLAR_MMBTU, EURO, LIRA, VOLUME
 from gasday.schemas import TABLES
+from gasday.sources.paths import SharedPath
 
 Record = dict[str, Any]
 
@@ -121,6 +124,24 @@ def assert_same_rows(found: list[Record], expected: list[Record]) -> None:
         assert all(map(_same_value, row.values(), wanted.values())), f"{row} != {wanted}"
 
 
+class Stopped(Exception):
+    """Stands in for the loss of the process that runs a job."""
+
+
+@contextmanager
+def stop_before_publishing(table: str) -> Iterator[None]:
+    """Stop a job at the worst moment: with its rows for `table` written, but not yet visible."""
+    rename = SharedPath.rename
+
+    def rename_or_stop(source: SharedPath, target: SharedPath) -> None:
+        if f"/{table}.parquet/" in target.uri:
+            raise Stopped(table)
+        rename(source, target)
+
+    with mock.patch.object(SharedPath, "rename", rename_or_stop):
+        yield
+
+
 def _raw_row(day: Any, loaded: Any, market: int) -> Record:
     return {"id": str(uuid.uuid4()), "market_id": market, "gas_day": day, "created_dt": loaded}
 
