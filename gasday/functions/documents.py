@@ -18,6 +18,7 @@ _MARK = "\ufdd0"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SHORT_NUMBER = r"[-\d.]{1,38}+(?![-+\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Steps over strings and short numbers, up to the next number with an exponent or over 38 digits.
 _NEXT_WIDE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 
@@ -33,8 +34,8 @@ def parse_document(text: Column) -> Column:
     place if nothing trails the value. Numbers that would lose digits are kept as marked strings;
     `json_type`, `written` and `json_text` show them as the numbers they were.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]'))
-    return F.try_parse_json(F.regexp_replace(framed, _NEXT_WIDE_NUMBER, f'$1"{_MARK}$2"'))
+    exact = F.regexp_replace(text, _NEXT_WIDE_NUMBER, f'$1"{_MARK}$2"')
+    return F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_MARK}"]')))
 
 
 def is_json(document: Column) -> Column:

@@ -11,6 +11,8 @@ from gasday.schemas import MART_DECIMAL, MART_SCALE, RAW_DECIMAL
 _PLAIN = r"[+-]?(\d++\.?\d*+|\.\d++)"
 _EXPONENT = r"[eE][+-]?\d++"
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
+# At full precision Spark gives up the last decimal for a carry. One digit less leaves it room.
+_ADDEND = f"decimal(37,{MART_SCALE})"
 
 
 def parse_decimal(text: Column) -> Column:
@@ -45,14 +47,18 @@ def to_mart_scale(amount: Column) -> Column:
 
 
 def exact_difference(left: Column, right: Column) -> Column:
-    """`left - right` for mart decimals.
-
-    At full precision Spark gives up the last decimal to make room for a carry, so the operands
-    are narrowed by one digit. Only amounts of 1e27 and more fall back to nine decimals.
-    """
-    narrow = f"decimal(37,{MART_SCALE})"
+    """`left - right` for mart decimals. Only amounts from 1e27 on fall back to nine decimals."""
     return F.coalesce(
-        left.try_cast(narrow) - right.try_cast(narrow), (left - right).try_cast(MART_DECIMAL)
+        left.try_cast(_ADDEND) - right.try_cast(_ADDEND), (left - right).try_cast(MART_DECIMAL)
+    )
+
+
+def exact_array_sum(amounts: Column) -> Column:
+    """The sum of an array of mart decimals. It skips nulls, and is null if all are."""
+    return F.aggregate(
+        F.array_compact(amounts),
+        F.lit(None).cast(MART_DECIMAL),
+        lambda so_far, amount: F.zeroifnull(so_far).cast(_ADDEND) + amount.cast(_ADDEND),
     )
 
 

@@ -12,6 +12,7 @@ from gasday.jobs.ingest import ingest_responses
 from gasday.jobs.mart import publish_mart
 from gasday.operators.load_windows import plan_windows
 from gasday.operators.mart import build_mart
+from gasday.operators.skew import join_strategy
 from gasday.operators.versions import one_load_per_day
 from gasday.schemas import RUN, RUN_FEED
 from gasday.session import materialize
@@ -42,7 +43,8 @@ def run_daily(warehouse: Warehouse, runs: DataFrame, source: DataFrame | FeedSer
         length = F.unix_seconds("window_end") - F.unix_seconds("window_start")
         answers_needed = F.ceil(length / source.slice_length.total_seconds())
     else:
-        responses, answers_needed = source.join(windows, RUN_FEED, "left_semi"), F.lit(1)
+        responses = source.join(windows.hint(join_strategy(windows)), RUN_FEED, "left_semi")
+        answers_needed = F.lit(1)
     ingest_responses(warehouse, responses, job=job)
 
     attempt = job + uuid.uuid4().hex

@@ -24,8 +24,10 @@ EXPLAINED_BY = {
 }
 # A zero or negative amount has no logarithm, and counts as a thousandth of the usual one.
 COLLAPSE = math.log(1e-3)
-# Moves in log beyond these are left out when the normal behaviour is learned.
-ORDINARY_PRICE_MOVE, ORDINARY_VOLUME_MOVE = 0.1, 1.0
+# Moves of more robust standard deviations than this are left out when normal behaviour is learned.
+ORDINARY_SIGMAS = 6
+# No market adds a larger move in log price than this to the move of its hub.
+MAX_HUB_MOVE = 0.1
 # No signal is expected to be steadier than this, since rounding alone moves it that much.
 MIN_SCALE = 1e-3
 # The standard deviation of a normal distribution, in median absolute deviations.
@@ -51,7 +53,8 @@ def score_days(daily: DataFrame, markets: DataFrame, min_days: int = 14) -> Data
     day_rank = F.row_number().over(whole_market().orderBy(F.desc("score"), "gas_day"))
     return (
         _with_hub_moves(_moves(daily), markets)
-        .withColumns({signal: _unexplained(signal, cause) for signal, cause in EXPLAINED_BY.items()})
+        .withColumns({f"ordinary_{signal}": _ordinary(signal) for signal in EXPLAINED_BY})
+        .withColumns({signal: _unexplained(signal) for signal in EXPLAINED_BY})
         .withColumns({f"{signal}_z": _standardised(signal, min_days) for signal in EXPLAINED_BY})
         .where(F.coalesce(*names).isNotNull())
         .withColumn("score", F.sqrt(total(F.zeroifnull(F.col(name) ** 2) for name in names)))
@@ -69,10 +72,9 @@ def score_days(daily: DataFrame, markets: DataFrame, min_days: int = 14) -> Data
 def _moves(daily: DataFrame) -> DataFrame:
     """Each signal in log, less its median over the two rows before and the two after."""
 
-    def move(signal: str, *amounts: str) -> Column:
+    def move(signal: str, collapsed: Column) -> Column:
         around = F.array(*(F.lag(signal, rows).over(in_day_order()) for rows in (-2, -1, 1, 2)))
         usual = array_median(F.array_compact(around))
-        collapsed = F.array_min(F.array(*amounts)) <= 0
         return F.when(collapsed, COLLAPSE).otherwise(F.col(signal) - usual).alias(signal)
 
     size = F.log(positive(VOLUME))
@@ -87,41 +89,45 @@ def _moves(daily: DataFrame) -> DataFrame:
         .withColumns(logs)
         .select(
             *MARKET_DAY,
-            move("price", LIRA),
-            move("volume", VOLUME),
-            move("lira_per_usd", DOLLAR),
-            move("usd_per_eur", EURO),
+            move("price", F.col(LIRA) <= 0),
+            move("volume", F.col(VOLUME) <= 0),
+            move("lira_per_usd", (F.col(LIRA) > 0) & (F.col(DOLLAR) <= 0)),
+            move("usd_per_eur", (F.col(DOLLAR) > 0) & (F.col(EURO) <= 0)),
         )
     )
 
 
 def _with_hub_moves(moves: DataFrame, markets: DataFrame) -> DataFrame:
-    """Add `hub`: the mean price move of the hub's other markets on the same day."""
+    """Add `ordinary_hub`: the mean price move of the hub's other markets on the same day."""
     hub_day = ["hub_id", "gas_day"]
     moves = materialize(moves.join(markets.select("market_id", "hub_id"), "market_id", "left"))
-    own = clamp(F.col("price"), -ORDINARY_PRICE_MOVE, ORDINARY_PRICE_MOVE)
+    own = clamp(F.col("price"), -MAX_HUB_MOVE, MAX_HUB_MOVE)
     hubs = (
         moves.dropna(subset="hub_id")
         .groupBy(*hub_day)
         .agg(F.sum(own).alias("hub_total"), F.count(own).alias("hub_markets"))
     )
     others = F.try_divide(F.col("hub_total") - own, F.col("hub_markets") - 1)
-    return moves.join(broadcast_if_small(hubs), hub_day, "left").withColumn("hub", others)
+    return moves.join(broadcast_if_small(hubs), hub_day, "left").withColumn("ordinary_hub", others)
+
+
+def _scale(signal: str) -> Column:
+    """The market's robust standard deviation of a signal that is centred on zero."""
+    typical = F.median(F.abs(signal)).over(whole_market())
+    return F.greatest(MAD_TO_SIGMA * typical, F.lit(MIN_SCALE))
 
 
 def _ordinary(signal: str) -> Column:
-    limit = ORDINARY_VOLUME_MOVE if signal == "volume" else ORDINARY_PRICE_MOVE
-    return F.when(F.abs(signal) <= limit, F.col(signal))
+    return F.when(F.abs(signal) <= ORDINARY_SIGMAS * _scale(signal), F.col(signal))
 
 
-def _unexplained(signal: str, cause: str) -> Column:
-    """A signal less its least-squares response to its cause, fitted on ordinary days."""
-    x, y = _ordinary(cause), _ordinary(signal)
+def _unexplained(signal: str) -> Column:
+    """A signal less its least-squares response to its cause. Faults neither train nor excuse."""
+    x, y = F.col(f"ordinary_{EXPLAINED_BY[signal]}"), F.col(f"ordinary_{signal}")
     spread = F.sum(F.when(y.isNotNull(), x * x + MIN_SCALE**2)).over(whole_market())
     return F.col(signal) - F.zeroifnull(x * F.sum(x * y).over(whole_market()) / spread)
 
 
 def _standardised(signal: str, min_days: int) -> Column:
-    scale = MAD_TO_SIGMA * F.median(F.abs(signal)).over(whole_market())
     is_learned = F.count(signal).over(whole_market()) >= min_days
-    return F.when(is_learned, F.col(signal) / F.greatest(scale, F.lit(MIN_SCALE)))
+    return F.when(is_learned, F.col(signal) / _scale(signal))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasday.feeds import LIRA
+from gasday.functions.basics import total
 from gasday.functions.dates import shifted, utc_date, utc_midnight
 from gasday.models.regression import fit_linear_score
 from gasday.operators.series import whole_market
@@ -19,10 +20,12 @@ from gasday.session import materialize
 SETTLED_AFTER_DAYS = 10
 # A market's record starts from this rate of corrections, which counts like so many days.
 PRIOR_RATE, PRIOR_DAYS = 0.1, 10
+# Rules of thumb, for a table that has nothing to learn from before the cutoff.
+UNTRAINED_LOG_ODDS = {"is_missing": 2.0, "is_disputed": 1.0, "is_settled": -1.0}
 
 
 def correction_risk(prices: DataFrame, cutoff: date) -> DataFrame:
-    """The `risk` that a day's lira price gets corrected, for reloaded days first seen from `cutoff`.
+    """The `risk` of a corrected lira price, for the reloaded days first seen from `cutoff` on.
 
     Takes raw prices. A logistic regression learns from the table as it stood at the cutoff, and
     judges a day by its first load and by its market's record up to the cutoff. `corrected` tells
@@ -67,7 +70,10 @@ def correction_risk(prices: DataFrame, cutoff: date) -> DataFrame:
     )
     training = days.where(F.isnotnull("label"))
     score = fit_linear_score(training, [*features, "market_record"], "label", "binomial", 1.0)
-    risk = F.lit(PRIOR_RATE) if score is None else 1 / (1 + F.exp(-score))
+    if score is None:
+        signs = total(F.col(name).cast("int") * odds for name, odds in UNTRAINED_LOG_ODDS.items())
+        score = F.col("market_record") + signs
+    risk = 1 / (1 + F.exp(-score))
     return days.where("is_new").select(*MARKET_DAY, "corrected", risk.alias("risk"))
 
 

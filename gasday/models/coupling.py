@@ -11,10 +11,12 @@ from gasday.feeds import LIRA
 from gasday.functions.numbers import positive
 from gasday.operators.components import lowest_connected
 from gasday.operators.series import log_return
+from gasday.operators.skew import broadcast_if_small
 from gasday.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+TILE = ["hub_id", "low_block", "high_block"]
 # A spread below this part of the sum of squares is rounding noise on constant returns.
 _CONSTANT = 1e-12
 
@@ -36,12 +38,14 @@ def coupled_groups(
     """
     tiles = _tiles(_return_series(daily, markets, price, min_common_days), block_markets)
     found = materialize(
-        tiles.groupBy("hub_id", "low_block", "high_block").applyInPandas(
+        tiles.groupBy(*TILE).applyInPandas(
             lambda tile: _link_tile(tile, min_correlation, min_common_days),
             "market_id bigint, links bigint, root bigint",
         )
     )
-    linked = found.groupBy("market_id").agg(F.sum("links").alias("links"), F.min("root").alias("node"))
+    linked = found.groupBy("market_id").agg(
+        F.sum("links").alias("links"), F.min("root").alias("node")
+    )
     overlaps = (
         found.join(linked, "market_id")
         .where(F.col("root") != F.col("node"))
@@ -50,7 +54,7 @@ def coupled_groups(
     grouped = linked.join(lowest_connected(overlaps), "node", "left").select(
         "market_id", "links", F.coalesce("lower", "node").alias("group_id")
     )
-    sized = grouped.join(grouped.groupBy("group_id").count(), "group_id")
+    sized = grouped.join(broadcast_if_small(grouped.groupBy("group_id").count()), "group_id")
     return markets.join(sized, "market_id", "left").select(
         "market_id",
         F.zeroifnull("links").alias("link_count"),
@@ -77,12 +81,14 @@ def _tiles(series: DataFrame, block_markets: int) -> DataFrame:
     series = materialize(series)
     hubs = series.groupBy("hub_id").agg(F.ceil(F.count("*") / block_markets).alias("blocks"))
     return (
-        series.join(hubs, "hub_id")
+        series.join(broadcast_if_small(hubs), "hub_id")
         .withColumn("block", F.pmod(F.xxhash64("market_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns(
             {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
         )
+        # Left as the join partitions them, all of a hub's tiles would stay in one task.
+        .repartition(*TILE)
     )
 
 

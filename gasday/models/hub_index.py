@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gasday.feeds import LIRA
 from gasday.operators.series import whole_market
-from gasday.operators.skew import broadcast_if_small, split_hot_keys
+from gasday.operators.skew import HOT_KEY_ROWS, broadcast_if_small, split_hot_keys
 from gasday.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,7 +22,7 @@ def hub_price_index(
     markets: DataFrame,
     price: str = LIRA,
     passes: int = 10,
-    max_task_rows: int = 500_000,
+    max_task_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Each hub's daily price level, free of which of its markets happened to quote that day.
 

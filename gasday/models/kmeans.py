@@ -19,7 +19,11 @@ TOLERANCE = 1e-4
 
 
 def cluster(
-    rows: DataFrame, point: str, dimensions: int, clusters: int, summary_points: int = SUMMARY_POINTS
+    rows: DataFrame,
+    point: str,
+    dimensions: int,
+    clusters: int,
+    summary_points: int = SUMMARY_POINTS,
 ) -> DataFrame:
     """Add `cluster_no`, and the `distance` of the array `point` from the mean of its cluster.
 
@@ -90,9 +94,10 @@ def _summarise(
 
 def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
     random = np.random.default_rng(0)
-    tries = [_settle(points, weights, _seed(points, weights, clusters, random)) for _ in range(STARTS)]
-    _, centres = min(tries, key=lambda attempt: attempt[0])
-    return np.array(sorted(centres.tolist()))
+    starts = (_seed(points, weights, clusters, random) for _ in range(STARTS))
+    settled = (_settle(points, weights, centres) for centres in starts)
+    best = min(settled, key=lambda centres: weights @ _gaps(points, centres).min(axis=1))
+    return np.array(sorted(best.tolist()))
 
 
 def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -110,8 +115,8 @@ def _seed(
     return points[chosen]
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd's passes on the summary, ended before any would empty a cluster; cost and centres."""
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's passes on the summary, ended before any would empty a cluster."""
     nearest = _gaps(points, centres).argmin(axis=1)
     for _ in range(MAX_PASSES):
         shares = np.eye(len(centres))[nearest].T * weights
@@ -120,4 +125,4 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tup
         if np.array_equal(moved, centres) or len(set(nearest)) < len(centres):
             break
         centres = moved
-    return float(weights @ _gaps(points, centres).min(axis=1)), centres
+    return centres

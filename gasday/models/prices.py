@@ -16,6 +16,8 @@ from gasday.session import materialize
 
 # A step in log price beyond this is taken for a misprint or a break, and is not learned from.
 JUMP = 0.2
+# Steps below this tend to go on and larger ones to reverse, so each kind has a weight of its own.
+SMALL_STEP = 0.06
 
 
 def forecast_prices(daily: DataFrame, cutoff: date, price: str = LIRA) -> DataFrame:
@@ -33,11 +35,14 @@ def forecast_prices(daily: DataFrame, cutoff: date, price: str = LIRA) -> DataFr
 
     level, weekday = F.log(price), F.weekday("gas_day")
     last, second, third = (lagged(level, rows) for rows in (1, 2, 3))
-    last_is_misprint = ~is_ordinary(last - second) & is_ordinary(second - third)
+    last_step = last - second
+    is_small = F.abs(last_step) < SMALL_STEP
+    last_is_misprint = ~is_ordinary(last_step) & is_ordinary(second - third)
     elapsed = F.datediff("gas_day", lagged("gas_day", 1))
     features = {
         "elapsed": F.least(elapsed, F.lit(30)),
-        "momentum": F.when((elapsed == 1) & is_ordinary(last - second), last - second).otherwise(0),
+        "momentum": F.when((elapsed == 1) & is_small, last_step).otherwise(0),
+        "rebound": F.when(~is_small & is_ordinary(last_step), last_step).otherwise(0),
         **{
             f"into_weekday_{day}": (weekday == day).cast("int")
             - (lagged(weekday, 1) == day).cast("int")

@@ -37,7 +37,7 @@ def weekly_profiles(daily: DataFrame, min_days: int = 3) -> DataFrame:
 
 
 def cluster_markets(daily: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each profiled market's weekend share, its cluster and its distance from that cluster's mean."""
+    """Each profiled market's weekend share, cluster, and distance from that cluster's mean."""
     weekend_share = F.get("profile", 5) + F.get("profile", 6)
     return cluster(materialize(weekly_profiles(daily)), "profile", len(WEEKDAYS), clusters).select(
         "market_id", weekend_share.alias("weekend_share"), "cluster_no", "distance"

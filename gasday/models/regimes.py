@@ -88,7 +88,8 @@ def _evidence_of_change(levels: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Twice the log likelihood that each cut gains, in level or in volatility.
 
     Prices that wander hold fewer independent looks at their level than they have days. The
-    evidence on level is discounted by the autocorrelation that remains after the cut.
+    evidence on level is discounted by the autocorrelation that remains after the cut. The step
+    across a cut belongs to neither side, which draws cuts to the very day of a jump.
     """
     days, steps = len(levels), np.diff(levels)
     left, right = _variances(levels, cuts), _variances(levels[::-1], days - cuts)
@@ -99,8 +100,9 @@ def _evidence_of_change(levels: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     autocorrelation = np.clip(1 - noise / (2 * within), 0, 0.9)
     looks = days * (1 - autocorrelation) / (1 + autocorrelation)
     in_level = looks * np.log(max(levels.var(), _MIN_VARIANCE) / within)
-    in_volatility = (cuts - 1) * np.log(noise / early) + (days - cuts - 1) * np.log(noise / late)
-    return in_level + in_volatility
+    uncut = max(steps.var(), _MIN_VARIANCE)
+    in_steps = (cuts - 1) * np.log(uncut / early) + (days - cuts - 1) * np.log(uncut / late)
+    return in_level + in_steps
 
 
 def _variances(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

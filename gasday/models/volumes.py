@@ -71,9 +71,14 @@ def impute_volumes(daily: DataFrame, hide: Column | None = None, min_known: int
     estimated too, and shown as `actual`. `baseline` is the market's mean known volume.
     """
     is_hidden = (F.col(VOLUME) > 0) & (F.lit(False) if hide is None else hide)
-    frames = {calendar_days(-reach, reach): weight for reach, weight in NEIGHBOUR_WEIGHTS.items()}
-    pull = total(weight * F.zeroifnull(F.sum("deviation").over(near)) for near, weight in frames.items())
-    mass = total(weight * F.count("deviation").over(near) for near, weight in frames.items())
+
+    def weighted_sum(value: Column) -> Column:
+        return total(
+            weight * F.sum(value).over(calendar_days(-reach, reach))
+            for reach, weight in NEIGHBOUR_WEIGHTS.items()
+        )
+
+    pull, mass = map(weighted_sum, (F.zeroifnull("deviation"), F.isnotnull("known").cast("int")))
     return (
         _weekly_pattern(daily.select(*MARKET_DAY, VOLUME), F.when(~is_hidden, positive(VOLUME)))
         .withColumns(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gasday.operators.skew import broadcast_if_small
 from gasday.session import materialize
 
 
@@ -20,21 +21,22 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("lower").alias("lowest"))
+def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
+    """Each node that has lower neighbours, in the column `name`, with the `lowest` of them."""
+    nodes = edges.groupBy(F.col("node").alias(name))
+    return broadcast_if_small(nodes.agg(F.min("lower").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    moved = edges.join(lowest, "lower", "left")
+    moved = edges.join(_lowest_neighbours(edges, "lower"), "lower", "left")
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     node = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    moved = edges.join(_lowest_neighbours(edges), "node")
+    moved = edges.join(_lowest_neighbours(edges, "node"), "node")
     return moved.select(node.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gasday.feeds import FEEDS, MEASURES
 from gasday.functions.dates import iso_text, shifted, whole_seconds
-from gasday.operators.responses import VALID, parse_responses, unnest_items
+from gasday.operators.responses import parse_responses, unnest_items
+from gasday.operators.skew import broadcast_if_small
 from gasday.schemas import RUN_FEED
 
 # How far a backfill reaches, and the longest stretch that one request asks for.
@@ -112,13 +113,11 @@ def slice_requests(windows: DataFrame, length: timedelta = SLICE) -> DataFrame:
 
 def scan_windows(responses: DataFrame, windows: DataFrame) -> DataFrame:
     """The valid items that lie in their run's window, from its start up to but not at its end."""
-    landed = responses.dropDuplicates(["response_id"]).join(windows, RUN_FEED)
-    day = F.col("gas_day")
+    bounds, day = ["window_start", "window_end"], F.col("gas_day")
+    landed = responses.join(broadcast_if_small(windows.select(*RUN_FEED, *bounds)), RUN_FEED)
+    parsed = parse_responses(landed.dropDuplicates(["response_id"]))
     return (
-        unnest_items(
-            parse_responses(landed), "response_id", *RUN_FEED, "window_start", "window_end"
-        )
-        .where(F.col("status") == VALID)
+        unnest_items(parsed, "response_id", *RUN_FEED, *bounds)
         .where((day >= F.col("window_start")) & (day < F.col("window_end")))
         .select("response_id", "item_index", *RUN_FEED, "gas_day", *MEASURES)
     )

@@ -31,8 +31,8 @@ def exact_medians(
     while largest > max_values:
         bracketed = rows.join(broadcast_if_small(_narrow(bracketed, keys, value)), [*keys])
         largest //= _SHRINK
-    clamped = clamp(F.col(value), F.col("low"), F.col("high"))
-    return bracketed.groupBy(*keys).agg(F.median(clamped).alias("median"), F.count("*").alias("count"))
+    median = F.median(clamp(F.col(value), F.col("low"), F.col("high")))
+    return bracketed.groupBy(*keys).agg(median.alias("median"), F.count("*").alias("count"))
 
 
 def _narrow(bracketed: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -6,8 +6,9 @@ all-or-nothing verdict before any item is unnested, and works the same in a batc
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,7 @@ def parse_responses(responses: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> Da
     The outcome is an envelope fault, or one of empty, bad_items and loadable. A response is
     accepted if it has an `items` array without an invalid item.
     """
+    items = _items_by_feed(feeds, responses.sparkSession.sparkContext)
     outcome = F.coalesce(
         "envelope_fault",
         F.when(F.array_size("items") == 0, "empty")
@@ -59,7 +61,7 @@ def parse_responses(responses: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> Da
     )
     return (
         open_envelopes(responses, feeds)
-        .withColumn("items", evaluated_once(_items_by_feed(feeds)))
+        .withColumn("items", evaluated_once(items))
         .withColumn("outcome", outcome)
         .withColumn("accepted", F.col("outcome").isin("empty", "loadable"))
         .drop("elements", "envelope_fault")
@@ -89,9 +91,9 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
     return rows.drop("status", "content")
 
 
-@cache
-def _items_by_feed(feeds: tuple[Feed, ...]) -> Column:
-    """Kept between calls, because a stream needs this large expression for every batch."""
+@lru_cache(maxsize=16)
+def _items_by_feed(feeds: tuple[Feed, ...], _context: SparkContext) -> Column:
+    """Built once per context, because a stream needs this large expression for every batch."""
     layout = fields_of(feeds)
     return F.coalesce(*(F.when(F.col("feed") == feed.name, _items(feed, layout)) for feed in feeds))
 
@@ -108,7 +110,8 @@ def _items(feed: Feed, layout: list[Field]) -> Column:
         )
 
     def read(element: Column, sent: Column) -> Column:
-        return let(_record(feed, layout, element, sent), lambda record: judge(element, sent, record))
+        values = _record(feed, layout, element, sent)
+        return let(values, lambda record: judge(element, sent, record))
 
     return F.transform(
         "elements",
@@ -144,6 +147,10 @@ def _has_type(member: Column, kind: FieldType) -> Column:
 
 
 def _status(feed: Feed, sent: Column, record: Column) -> Column:
+    def is_missing(key: str) -> Column:
+        # The lookup is much cheaper than the search among the keys, and nearly always settles it.
+        return sent[key].isNull() & ~F.map_contains_key(sent, key)
+
     def unreadable(field: Field) -> Column:
         return record[field.column].isNull() & sent[field.key].isNotNull()
 
@@ -154,7 +161,7 @@ def _status(feed: Feed, sent: Column, record: Column) -> Column:
     others = [field for field in feed.fields if field.type is not FieldType.DECIMAL]
     return (
         F.when(sent.isNull(), "not_object")
-        .when(any_of(~F.map_contains_key(sent, key) for key in feed.required_keys), "missing_key")
+        .when(any_of(map(is_missing, feed.required_keys)), "missing_key")
         .when(record["gas_day"].isNull(), "bad_day")
         .when(any_of(map(not_numeric, measures)), "not_number")
         .when(any_of(map(unreadable, measures)), "out_of_range")

@@ -22,7 +22,11 @@ def join_strategy(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> str:
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A narrow join side, computed once and hinted according to its size."""
+    """A narrow join side, computed once and hinted according to its size.
+
+    Storing it helps a large side too: Spark splits the hot partitions of a join only if both
+    inputs come straight from a shuffle, which the result of an aggregation does not.
+    """
     rows = materialize(rows)
     return rows.hint(join_strategy(rows, max_rows))
 
@@ -75,22 +79,21 @@ def with_previous(rows: DataFrame, keys: Sequence[str], at: str, value: str) ->
     )
 
 
-def with_earlier_max(rows: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
-    """Add `earlier_max`: the highest `value` of the key's preceding rows by the time `at`.
+def earlier_max(rows: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
+    """For each key and distinct time `at`, the highest `value` before it, as `earlier_max`.
 
     Each hour is scanned on its own, starting from the maximum that earlier hours carry in.
     """
     before = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(at, value).rowsBetween(*before)
-    blocked = materialize(rows.withColumn("_block", time_block(at)))
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.max(value).alias("_carried"))
-        .withColumn("_carried", F.max("_carried").over(earlier_blocks))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*before)
+    earlier_times = Window.partitionBy(*keys, "block").orderBy(at).rowsBetween(*before)
+    times = materialize(
+        rows.groupBy(*keys, at).agg(F.max(value).alias(value), time_block(at).alias("block"))
     )
-    return (
-        blocked.join(carried, [*keys, "_block"])
-        .withColumn("earlier_max", F.greatest("_carried", F.max(value).over(earlier_rows)))
-        .drop("_block", "_carried")
+    carried = (
+        times.groupBy(*keys, "block")
+        .agg(F.max(value).alias("carried"))
+        .withColumn("carried", F.max("carried").over(earlier_blocks))
     )
+    highest = F.greatest("carried", F.max(value).over(earlier_times))
+    return times.join(carried, [*keys, "block"]).select(*keys, at, highest.alias("earlier_max"))

@@ -143,5 +143,5 @@ def mart_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def _copy_of_stored_mart(spark: SparkSession, data_dir: str, output_dir: str | None) -> MartTable:
     mart = Warehouse.at(spark, output_dir).mart
     if not mart.exists():
-        mart.replace(read_table(spark, data_dir, "mart_rows"))
+        mart.replace(read_daily(spark, data_dir))
     return mart

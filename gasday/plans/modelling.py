@@ -39,12 +39,16 @@ def coupled_market_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return coupling.coupled_groups(read_daily(spark, data_dir), read_markets(spark, data_dir))
 
 
-def price_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 1)) -> DataFrame:
+def price_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 1)
+) -> DataFrame:
     """Each market's next price, learned before `cutoff` and forecast from then on."""
     return prices.forecast_prices(read_daily(spark, data_dir), cutoff)
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, start: date = date(2025, 2, 1)) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2025, 2, 1)
+) -> DataFrame:
     """Every active market's daily volume, forecast for the two weeks from `start`."""
     return volumes.forecast_volumes(read_daily(spark, data_dir), start)
 

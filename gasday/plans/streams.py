@@ -12,7 +12,7 @@ from gasday.jobs.ingest import copy_history
 from gasday.operators.versions import daily_rows
 from gasday.sources.data_folder import read_table, stack_feeds
 from gasday.sources.warehouse import Warehouse
-from gasday.streaming import alerts, cards, loading, monitors
+from gasday.streaming import alerts, cards, loading, monitors, pairing
 from gasday.streaming.runtime import replay
 
 
@@ -70,8 +70,8 @@ def stream_feed_pairing(
     """Match each run's price and volume responses, and show those left without a partner."""
     warehouse = Warehouse.at(spark, output_dir)
     responses = replay(warehouse, data_dir, "feed_responses")
-    monitors.start_feed_pairing(warehouse, responses).awaitTermination()
-    return monitors.feed_pairing(warehouse)
+    pairing.start_feed_pairing(warehouse, responses).awaitTermination()
+    return pairing.feed_pairing(warehouse)
 
 
 def stream_feed_health(

@@ -51,7 +51,9 @@ def reconcile_exports(exports: DataFrame, history: DataFrame, markets: DataFrame
     return exported.join(stored, FEED_DAY, "left").withColumn("status", status).drop("created_dt")
 
 
-def currency_outliers(prices: DataFrame, tolerance: float = 0.02, min_markets: int = 3) -> DataFrame:
+def currency_outliers(
+    prices: DataFrame, tolerance: float = 0.02, min_markets: int = 3
+) -> DataFrame:
     """Implied rates that are more than `tolerance` off the median of all markets on that day."""
     rates = [
         F.struct(F.lit(name).alias("ratio_name"), (positive(over) / positive(under)).alias("ratio"))

@@ -11,7 +11,7 @@ from gasday.functions.numbers import to_mart_scale
 from gasday.operators.load_windows import is_forced, per_feed, window_start
 from gasday.operators.responses import parse_responses
 from gasday.operators.series import in_day_order
-from gasday.operators.skew import with_earlier_max
+from gasday.operators.skew import earlier_max
 from gasday.operators.versions import dated, one_load_per_day
 from gasday.schemas import MARKET_DAY, RUN, RUN_FEED
 
@@ -93,8 +93,8 @@ def feed_freshness(history: DataFrame, markets: DataFrame, max_days_behind: int
     return (
         history.unionByName(listed, allowMissingColumns=True)
         .groupBy("market_id")
-        .agg((F.count("listed") > 0).alias("is_listed"), F.array(*map(latest, FEEDS)).alias("feeds"))
-        .select("market_id", "is_listed", F.inline("feeds"))
+        .agg(F.count("listed").alias("listings"), F.array(*map(latest, FEEDS)).alias("feeds"))
+        .select("market_id", (F.col("listings") > 0).alias("is_listed"), F.inline("feeds"))
         .select("feed", "market_id", "is_listed", "last_day", "last_loaded")
         .withColumn("days_behind", F.datediff(today, "last_day"))
         .withColumn("status", status)
@@ -124,7 +124,7 @@ def unfetched_intervals(runs: DataFrame, responses: DataFrame) -> DataFrame:
         .withColumn("end", F.col("start"))
     )
     return (
-        with_earlier_max(covers.unionByName(ends), ["market_id", "feed"], "start", "end")
+        earlier_max(covers.unionByName(ends), ["market_id", "feed"], "start", "end")
         .withColumnsRenamed({"earlier_max": "gap_start", "start": "gap_end"})
         .where(F.col("gap_start") < F.col("gap_end"))
         .select("market_id", "feed", "gap_start", "gap_end")

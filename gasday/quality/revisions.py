@@ -16,24 +16,20 @@ from gasday.schemas import FEED_DAY, MARKET_DAY, MARKET_MONTH
 
 
 def traced_price_days(prices: DataFrame) -> DataFrame:
-    """The first load of each market day, with its raw row's id and the day's row and load counts."""
-    first = load_order(prices, "first", "id").winner()
+    """Each market day's first load, with its raw row's id and the day's row and load counts.
+
+    The counts come from a separate pass over three columns, so only winning rows move whole.
+    """
+    rows = dated(prices)
+    counts = rows.groupBy(*MARKET_DAY).agg(
+        F.count("*").alias("row_count"), F.count_distinct("created_dt").alias("load_count")
+    )
+    trace = [F.col("id").alias("source_id"), F.col("instant").alias("source_instant")]
     return (
-        dated(prices)
-        .groupBy(*MARKET_DAY)
-        .agg(
-            first.alias("first"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("created_dt").alias("load_count"),
-        )
-        .select(
-            *MARKET_DAY,
-            F.col("first.id").alias("source_id"),
-            F.col("first.instant").alias("source_instant"),
-            *(f"first.{column}" for column in (*PRICES.columns, "created_dt")),
-            "row_count",
-            "load_count",
-        )
+        load_order(prices, "first", "id")
+        .pick(rows, MARKET_DAY)
+        .select(*MARKET_DAY, *trace, *PRICES.columns, "created_dt")
+        .join(counts, MARKET_DAY)
     )
 
 

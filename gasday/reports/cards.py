@@ -83,6 +83,7 @@ def headlines(
     return (
         current_price.withColumn("month", month_of("gas_day"))
         .join(monthly_volume, MARKET_MONTH)
-        .select(*MARKET_DAY, "price", "prev_price", "change_pct", F.col(VOLUME).alias("month_volume"))
+        .withColumnRenamed(VOLUME, "month_volume")
+        .select(*MARKET_DAY, "price", "prev_price", "change_pct", "month_volume")
         .join(totals, "market_id")
     )

@@ -10,6 +10,7 @@ from gasday.functions.basics import evaluated_once
 from gasday.functions.dates import month_of
 from gasday.functions.numbers import array_median, exact_difference, positive
 from gasday.operators.series import calendar_days, in_day_order, log_return
+from gasday.operators.skew import broadcast_if_small
 from gasday.reports.cards import change_columns
 from gasday.schemas import MARKET_DAY, MART_SCALE
 from gasday.session import materialize
@@ -172,7 +173,7 @@ def benchmark_price_spread(
     lookup into an equi-join that spreads even the largest hub over its days.
     """
     daily = materialize(daily.select(*MARKET_DAY, F.col(price).alias("price"), VOLUME))
-    members = materialize(_with_benchmarks(daily, markets))
+    members = broadcast_if_small(_with_benchmarks(daily, markets))
     priced = daily.where(F.isnotnull("price")).drop(VOLUME).join(members, "market_id")
     is_benchmark = F.col("market_id") == F.col("benchmark_id")
     days_to_next = F.datediff(F.lead("gas_day").over(in_day_order()), "gas_day")
@@ -198,11 +199,11 @@ def benchmark_price_spread(
 
 def _with_benchmarks(daily: DataFrame, markets: DataFrame) -> DataFrame:
     """Each market at a hub, with the hub's market of largest total volume as `benchmark_id`."""
-    members = (
+    members = materialize(
         daily.groupBy("market_id")
         .agg(F.zeroifnull(F.sum(VOLUME)).alias(VOLUME))
         .join(markets.select("market_id", "hub_id").dropna(), "market_id")
     )
     most_traded = F.min(F.struct(-F.col(VOLUME), "market_id"))["market_id"]
     benchmarks = members.groupBy("hub_id").agg(most_traded.alias("benchmark_id"))
-    return members.join(benchmarks, "hub_id").select("market_id", "benchmark_id")
+    return members.join(broadcast_if_small(benchmarks), "hub_id").drop("hub_id", VOLUME)

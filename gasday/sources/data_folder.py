@@ -29,9 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of texts to parse, spread over all cores if its files alone would leave most idle."""
+    """A table of texts to parse, spread over all cores if it has too few files to occupy them.
+
+    Parsing a text costs over ten times as much as shuffling it.
+    """
     rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores) if len(rows.inputFiles()) * 2 <= cores else rows
 
 
 def read_markets(spark: SparkSession, data_dir: str) -> DataFrame:

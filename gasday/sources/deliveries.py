@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,18 @@ from gasday.functions.dates import shifted
 from gasday.sources.tables import AppendTable
 
 
-def first_deliveries(deliveries: DataFrame, key: str, log: AppendTable) -> DataFrame:
-    """One copy of each delivery that `log` does not list yet.
+def first_deliveries(
+    deliveries: DataFrame,
+    key: str,
+    log: AppendTable,
+    shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """One copy of each delivery that `log` does not list yet; `shrink` acts before the shuffle.
 
     Copies share their `received_at`, so only the part of the log from the same period is read.
     There is no horizon: a copy is recognised however late it comes.
     """
-    distinct, loads = deliveries.dropDuplicates([key]), log.loads()
+    distinct, loads = shrink(deliveries).dropDuplicates([key]), log.loads()
     if not loads:
         return distinct
     seen = log.read(loads).where(received_with(deliveries))

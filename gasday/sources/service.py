@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from http import HTTPStatus
 from http.client import HTTPException
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,10 +39,18 @@ DATA_HEADERS = {
 TICKET_HEADER = "TGT"
 
 _REQUEST = [*RUN_FEED, "slice_no"]
-_ANSWER = ["received_at", "http_status", "body", "attempts"]
 _ANSWERS_IN_MEMORY = 500
 
 
+class Answer(NamedTuple):
+    """The last attempt at a request. Status and body are None if the service did not answer."""
+
+    received_at: datetime
+    http_status: int | None
+    body: str | None
+    attempts: int
+
+
 def http_post(url: str, headers: Mapping[str, str], body: str, timeout: float) -> tuple[int, str]:
     request = urllib.request.Request(url, body.encode(), dict(headers), method="POST")
     try:
@@ -74,7 +83,7 @@ class FeedService:
     timeout_seconds: float = 60.0
     transport: Transport = http_post
 
-    def ask(self, feed: str, market_id: int, body: str) -> tuple[datetime, int | None, str | None, int]:
+    def ask(self, feed: str, market_id: int, body: str) -> Answer:
         """Send one request. Timeouts, throttling and server errors are retried with backoff."""
         url = self.urls[feed].format(market_id=market_id)
         headers = {**DATA_HEADERS, TICKET_HEADER: self.ticket}
@@ -85,7 +94,7 @@ class FeedService:
             except (OSError, HTTPException):
                 status, answer = None, None
             if attempt >= self.max_attempts or not _is_passing_failure(status):
-                return datetime.now(UTC), status, answer, attempt
+                return Answer(datetime.now(UTC), status, answer, attempt)
             time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
             attempt += 1
 
@@ -110,10 +119,11 @@ def fetch_windows(
             for start in range(0, len(batch), _ANSWERS_IN_MEMORY):
                 yield _answer(service, batch.iloc[start : start + _ANSWERS_IN_MEMORY])
 
+    answered_columns = {name: landing.schema[name] for name in (*_REQUEST, *Answer._fields)}
     responses = (
         pending.select(*_REQUEST, "request_body")
         .repartition(service.connections, *_REQUEST)
-        .mapInPandas(send, ddl({name: landing.schema[name] for name in _REQUEST + _ANSWER}))
+        .mapInPandas(send, ddl(answered_columns))
         .withColumn("response_id", F.monotonically_increasing_id() + highest_id + 1)
     )
     landing.append(responses, job + uuid.uuid4().hex)
@@ -122,9 +132,11 @@ def fetch_windows(
 
 def _answer(service: FeedService, requests: pd.DataFrame) -> pd.DataFrame:
     answers = map(service.ask, requests["feed"], requests["market_id"], requests["request_body"])
-    frame = pd.DataFrame(answers, columns=_ANSWER, index=requests.index)
+    frame = pd.DataFrame(answers, index=requests.index)
     return requests[_REQUEST].join(frame.astype({"http_status": "Int32"}))
 
 
 def _is_passing_failure(status: int | None) -> bool:
-    return status in (None, HTTPStatus.TOO_MANY_REQUESTS) or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+    if status is None:
+        return True
+    return status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR

@@ -87,9 +87,9 @@ class Version:
     label: str | None = None
 
     @property
-    def writes(self) -> int:
-        """From how many separate writes the folders come."""
-        return len({folder.split("/")[1] for folder in self.folders})
+    def writes(self) -> set[str]:
+        """The names of the separate writes that the folders come from."""
+        return {folder.split("/")[1] for folder in self.folders}
 
 
 class Versions:
@@ -147,6 +147,11 @@ class PublishedTable(ParquetTable):
         """Remove all rows and keep the table."""
         self.versions.commit(self.versions.current(), [])
 
+    def unused_folders(self) -> list[str]:
+        """Data that the current version does not need, to be deleted when no job is running."""
+        data, used = self.folder / "_data", self.versions.current().writes
+        return [(data / write).uri for write in data.names("*") if write not in used]
+
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort rows into files, adding the `partition_by` columns."""
         return rows

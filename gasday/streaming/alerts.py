@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gasday.feeds import LIRA, PRICES
 from gasday.operators.responses import accepted_rows, parse_responses
+from gasday.operators.skew import broadcast_if_small
 from gasday.operators.versions import dated, one_load_per_day
 from gasday.schemas import MARKET_DAY, RAW_DECIMAL
 from gasday.session import materialize
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
-from gasday.streaming.runtime import start
+from gasday.streaming import runtime
 
 
 def correction_alerts(warehouse: Warehouse) -> AppendTable:
@@ -32,7 +33,8 @@ def start_correction_alerts(
     """Alert once for each new lira price that is reported for a day of `stored_prices`.
 
     The alert table is also the memory of what has been raised, so neither reloads of a value nor
-    repeated deliveries nor replayed batches raise it again.
+    repeated deliveries nor replayed batches raise it again. A batch of ordinary size is
+    broadcast to the stored days, which then never move.
     """
     alerts = correction_alerts(warehouse)
     stored = materialize(
@@ -42,8 +44,8 @@ def start_correction_alerts(
     reported = dated(accepted_rows(parsed)).select(*MARKET_DAY, F.col(LIRA).alias("new_price"))
 
     def raise_alerts(batch: DataFrame, name: str) -> None:
-        compared = batch.distinct().join(stored, MARKET_DAY)
+        compared = broadcast_if_small(batch.distinct()).join(stored, MARKET_DAY)
         differing = compared.where(~F.col("new_price").eqNullSafe(F.col("stored_price")))
         alerts.append(differing.subtract(alerts.read()), name)
 
-    return start(reported, warehouse.checkpoint("correction_alerts"), raise_alerts, every)
+    return runtime.start(reported, warehouse.checkpoint("correction_alerts"), raise_alerts, every)

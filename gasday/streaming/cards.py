@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gasday.feeds import LIRA, PRICES, VOLUME
 from gasday.functions.dates import month_of
-from gasday.functions.numbers import percent_change, to_mart_scale
+from gasday.functions.numbers import exact_array_sum, percent_change, to_mart_scale
 from gasday.operators.versions import dated, load_order
 from gasday.reports.cards import latest_days
-from gasday.schemas import MARKET_DAY, MARKET_MONTH, MART_DECIMAL, MART_SCALE, RAW_DECIMAL, ddl
+from gasday.schemas import MARKET_DAY, MARKET_MONTH, MART_DECIMAL, RAW_DECIMAL, ddl
 from gasday.sources.warehouse import Warehouse
+from gasday.streaming import runtime
 from gasday.streaming.keyed_table import KeyedTable
-from gasday.streaming.runtime import start
 
 _PRICE_DAY = {
     "gas_day": "date",
@@ -61,7 +61,7 @@ def start_price_cards(
         cards.update(latest_days(days, 2).withColumns(shown), name)
 
     loads = dated(prices).select("market_id", *_PRICE_DAY)
-    return start(loads, warehouse.checkpoint("price_cards"), merge, every)
+    return runtime.start(loads, warehouse.checkpoint("price_cards"), merge, every)
 
 
 def monthly_volumes(warehouse: Warehouse) -> KeyedTable:
@@ -80,14 +80,7 @@ def start_monthly_volumes(
     """
     first, day = load_order(volumes), F.col("day_of_month")
     slots = F.array(*(first.winner(among=day == number) for number in range(1, 32)))
-    # One digit short of the mart's type, which leaves Spark room to add without rounding.
-    subtotal = f"decimal(37,{MART_SCALE})"
-    amounts = F.array_compact(F.col("days")[VOLUME])
-    total = F.aggregate(
-        amounts,
-        F.lit(None).cast(subtotal),
-        lambda so_far, amount: (F.zeroifnull(so_far) + to_mart_scale(amount).cast(subtotal)).cast(subtotal),
-    )
+    total = exact_array_sum(F.transform(F.col("days")[VOLUME], to_mart_scale))
     months = (
         dated(volumes)
         .withColumn("day_of_month", F.dayofmonth("gas_day"))
@@ -95,5 +88,5 @@ def start_monthly_volumes(
         .agg(F.array_compact(slots).alias("days"))
         .select(*MARKET_MONTH, F.array_size("days").alias("day_count"), total.alias(VOLUME))
     )
-    checkpoint = warehouse.checkpoint("monthly_volume")
-    return start(months, checkpoint, monthly_volumes(warehouse).update, every, output_mode="update")
+    checkpoint, totals = warehouse.checkpoint("monthly_volume"), monthly_volumes(warehouse)
+    return runtime.start(months, checkpoint, totals.update, every, output_mode="update")

@@ -43,7 +43,7 @@ class KeyedTable:
         """Publish `rows` under their keys, noting the batch that they came from."""
         version = self.table.versions.current()
         rows = conform(rows.withColumn("update_no", F.lit(version.number + 1)), self.table.schema)
-        if version.writes < self.max_pending:
+        if len(version.writes) < self.max_pending:
             self.table.add(rows, label=batch)
         else:
             self.table.replace(self._newest(self.table.read().unionByName(rows)), label=batch)

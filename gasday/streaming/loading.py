@@ -17,8 +17,8 @@ from gasday.schemas import MARKET_DAY
 from gasday.session import materialize
 from gasday.sources.data_folder import stack_feeds
 from gasday.sources.warehouse import Warehouse, later_ts
+from gasday.streaming import runtime
 from gasday.streaming.keyed_table import MAX_PENDING_UPDATES
-from gasday.streaming.runtime import read_loads, start
 
 
 def start_ingest(
@@ -39,7 +39,7 @@ def start_ingest(
         ingest_responses(warehouse, batch)
         after_batch()
 
-    return start(responses, warehouse.checkpoint("ingest"), load, every)
+    return runtime.start(responses, warehouse.checkpoint("ingest"), load, every)
 
 
 def start_mart(
@@ -50,7 +50,7 @@ def start_mart(
     Each day's winning price row and volume row are kept in state, so a batch costs as much as its
     own rows, however long the history. Superseded versions are dropped every `max_pending` batches.
     """
-    mart, raw = warehouse.mart, {feed: read_loads(warehouse.raw(feed)) for feed in FEEDS}
+    mart, raw = warehouse.mart, {feed: runtime.read_loads(warehouse.raw(feed)) for feed in FEEDS}
     mart.create()
     ts = mart.next_ts()
     first_loads = [
@@ -72,10 +72,10 @@ def start_mart(
         ts = later_ts(ts)
         # The sorted write reads its input twice, and the state must advance only once.
         mart.add(stamped(materialize(touched), ts))
-        if mart.versions.current().writes > max_pending:
+        if len(mart.versions.current().writes) > max_pending:
             collapse_versions(mart)
 
-    return start(days, warehouse.checkpoint("mart"), publish, every, output_mode="update")
+    return runtime.start(days, warehouse.checkpoint("mart"), publish, every, output_mode="update")
 
 
 def keep_mart_current(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> None:

@@ -1,39 +1,32 @@
-"""Watching the stream of responses: feed health, failure incidents, and the pairing of feeds.
-
-Each monitor first enters a batch's new responses in its own ledger, as small rows without their
-bodies, and works from there. That counts every response once, whenever its copies arrive.
-"""
+"""Watching the stream of responses: the health of each feed, and incidents of failures."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gasday.feeds import PRICES, VOLUMES, Feed
+from gasday.feeds import PRICES
 from gasday.functions.dates import shifted, time_slot
-from gasday.operators.responses import parse_responses
 from gasday.operators.series import whole_market
-from gasday.schemas import FEED_RESPONSES, RUN
-from gasday.sources.deliveries import first_deliveries, received_with
-from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
 from gasday.streaming.keyed_table import KeyedTable
-from gasday.streaming.runtime import BatchHandler, start
+from gasday.streaming.ledger import start_monitor
+from gasday.streaming.runtime import BatchHandler
 
 HEALTH_WINDOW, HEALTH_STEP = "1 hour", "15 minutes"
 INCIDENT_GAP = timedelta(minutes=30)
-PAIRING_REACH = timedelta(minutes=30)
 
 _HEALTH_KEYS = ["feed", "window_start"]
 _HEALTH_COUNTS = ["response_count", "rejected_count", "http_error_count", "item_count"]
 
 
 def feed_health(warehouse: Warehouse) -> KeyedTable:
-    schema = {"feed": "string", "window_start": "timestamp"} | dict.fromkeys(_HEALTH_COUNTS, "bigint")
+    schema = {"feed": "string", "window_start": "timestamp"}
+    schema |= dict.fromkeys(_HEALTH_COUNTS, "bigint")
     return KeyedTable(warehouse.spark, warehouse.path("feed_health"), schema, _HEALTH_KEYS)
 
 
@@ -57,7 +50,7 @@ def start_feed_health(
         return windows.groupBy(*_HEALTH_KEYS).agg(*sums)
 
     handle = _fold_into(feed_health(warehouse), count, add_up)
-    return _start_monitor(warehouse, "feed_health", responses, handle, every)
+    return start_monitor(warehouse, "feed_health", responses, handle, every)
 
 
 def failure_incidents(warehouse: Warehouse) -> KeyedTable:
@@ -112,97 +105,7 @@ def start_failure_incidents(
         )
 
     handle = _fold_into(failure_incidents(warehouse), bursts, join_up)
-    return _start_monitor(warehouse, "failure_incidents", responses, handle, every)
-
-
-def feed_pairing(warehouse: Warehouse) -> DataFrame:
-    """All pairs so far, and the accepted responses that are still waiting for a partner."""
-    pairs = _pairs(warehouse).read()
-    paired = F.explode(F.array("price_response_id", "volume_response_id")).alias("response_id")
-    waiting = (
-        _ledger(warehouse, "feed_pairing")
-        .read(_pairs(warehouse).loads())
-        .where("accepted")
-        .join(pairs.select(paired), "response_id", "left_anti")
-        .select(
-            *RUN,
-            _id_if(PRICES).alias("price_response_id"),
-            _id_if(VOLUMES).alias("volume_response_id"),
-        )
-    )
-    return pairs.unionByName(waiting, allowMissingColumns=True)
-
-
-def start_feed_pairing(
-    warehouse: Warehouse,
-    responses: DataFrame,
-    every: str | None = None,
-    reach: timedelta = PAIRING_REACH,
-) -> StreamingQuery:
-    """Pair accepted price and volume responses of a run that lie at most `reach` apart.
-
-    A new response meets only those in its own and the two adjoining time slots, so a run with
-    many responses is not compared all against all.
-    """
-    ledger, pairs = _ledger(warehouse, "feed_pairing"), _pairs(warehouse)
-    slot, partner_at = time_slot("received_at", reach), F.col("partner.received_at")
-
-    def match(batch: DataFrame, name: str) -> None:
-        new = batch.where("accepted")
-        earlier = ledger.read([load for load in ledger.loads() if load != name])
-        # New prices are left out as partners, or a pair of new responses would be found twice.
-        partners = (
-            earlier.where(received_with(new, reach) & F.col("accepted"))
-            .unionByName(new.where(F.col("feed") == VOLUMES.name))
-            .select(
-                *RUN,
-                F.when(F.col("feed") == PRICES.name, VOLUMES.name).otherwise(PRICES.name).alias("feed"),
-                F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"),
-                F.struct("response_id", "received_at").alias("partner"),
-            )
-        )
-        found = (
-            new.withColumn("slot", slot)
-            .join(partners, [*RUN, "feed", "slot"])
-            .where(F.col("received_at").between(shifted(partner_at, -reach), shifted(partner_at, reach)))
-            .select(
-                *RUN,
-                F.coalesce(_id_if(PRICES), "partner.response_id").alias("price_response_id"),
-                F.coalesce(_id_if(VOLUMES), "partner.response_id").alias("volume_response_id"),
-                F.greatest("received_at", partner_at).alias("ready_at"),
-            )
-        )
-        pairs.append(found, name)
-
-    return _start_monitor(warehouse, "feed_pairing", responses, match, every)
-
-
-def _id_if(feed: Feed) -> Column:
-    return F.when(F.col("feed") == feed.name, F.col("response_id"))
-
-
-def _pairs(warehouse: Warehouse) -> AppendTable:
-    ids = dict.fromkeys([*RUN, "price_response_id", "volume_response_id"], "bigint")
-    return AppendTable(warehouse.spark, warehouse.path("feed_pairs"), ids | {"ready_at": "timestamp"})
-
-
-def _ledger(warehouse: Warehouse, monitor: str) -> AppendTable:
-    schema = {name: kind for name, kind in FEED_RESPONSES.items() if name != "body"}
-    schema |= {"accepted": "boolean", "item_count": "int"}
-    return AppendTable(warehouse.spark, warehouse.path(f"{monitor}_ledger"), schema)
-
-
-def _start_monitor(
-    warehouse: Warehouse, monitor: str, responses: DataFrame, handle: BatchHandler, every: str | None
-) -> StreamingQuery:
-    ledger = _ledger(warehouse, monitor)
-
-    def enter(batch: DataFrame, name: str) -> None:
-        parsed = parse_responses(first_deliveries(batch, "response_id", ledger))
-        ledger.append(parsed.withColumn("item_count", F.array_size("items")), name)
-        handle(ledger.read([name]), name)
-
-    return start(responses, warehouse.checkpoint(monitor), enter, every)
+    return start_monitor(warehouse, "failure_incidents", responses, handle, every)
 
 
 def _fold_into(

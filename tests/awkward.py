@@ -112,7 +112,8 @@ def _long_series(pick: random.Random) -> list[Record]:
 
 
 def _run(pick: random.Random, number: int) -> Record:
-    start = at("2025-01-28T09:00") + timedelta(days=pick.randrange(9), seconds=pick.choice([0, 0.5]))
+    offset = timedelta(days=pick.randrange(9), seconds=pick.choice([0, 0.5]))
+    start = at("2025-01-28T09:00") + offset
     length = timedelta(days=pick.choice([-1, 0, 1, 1, 1, 1, 1, 1, 1e-6, 30, 40.73]))
     return run_row(
         number,
@@ -171,7 +172,8 @@ def _export(pick: random.Random, number: int) -> Record:
 
     header = ";".join(key.upper() if pick.random() < 0.03 else key for key in keys)
     lines = [";".join(map(cell, keys)) for _ in range(pick.randrange(5))]
-    content = pick.choice(["", "\ufeff"]) + pick.choice(["\n", "\r\n", "\n\n"]).join([header, *lines])
+    mark, ending = pick.choice(["", "\ufeff"]), pick.choice(["\n", "\r\n", "\n\n"])
+    content = mark + ending.join([header, *lines])
     return {
         "export_id": number,
         "market_id": pick.choice(MARKETS),

@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The session is far from UTC and has summer time, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[3]",
+        "local[4]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,

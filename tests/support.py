@@ -86,9 +86,9 @@ def frame(spark: SparkSession, table: str, records: Iterable[Record]) -> DataFra
 
 def arrow_table(table: str, records: Iterable[Record]) -> pa.Table:
     """Records in a table's schema. Days, instants and decimals may be given as text."""
-    schema = TABLES[table]
-    typed = [{name: _typed(row.get(name), kind) for name, kind in schema.items()} for row in records]
-    fields = [(name, ARROW_TYPES[kind]) for name, kind in schema.items()]
+    columns = TABLES[table].items()
+    typed = [{name: _typed(row.get(name), kind) for name, kind in columns} for row in records]
+    fields = [(name, ARROW_TYPES[kind]) for name, kind in columns]
     return pa.Table.from_pylist(typed, pa.schema(fields))
 
 

@@ -30,7 +30,8 @@ def test_instants_need_a_full_real_date_and_default_to_utc(spark):
 
 
 def test_written_dates_ignore_the_offset(spark):
-    valid = dict.fromkeys(["31.01.2025", "2025-01-31", "2025-01-31T00:00:00+03:00"], date(2025, 1, 31))
+    spellings = ["31.01.2025", "2025-01-31", "2025-01-31T00:00:00+03:00"]
+    valid = dict.fromkeys(spellings, date(2025, 1, 31))
     invalid = ["30.02.2025", "1.1.2025", "31.01.2025 10:00:00", "2025-01-31T25:00:00", ""]
     check(spark, dates.parse_written_date, valid | dict.fromkeys(invalid))
 

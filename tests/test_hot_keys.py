@@ -76,7 +76,8 @@ def test_components_of_long_shuffled_chains(spark):
 
 def test_medians_stay_exact_while_their_brackets_narrow(spark):
     pick = random.Random(0)
-    groups = [[pick.lognormvariate(0, 3) for _ in range(size)] for size in (1, 2, 3, 4, 999, 45_000)]
+    sizes = (1, 2, 3, 4, 999, 45_000)
+    groups = [[pick.lognormvariate(0, 3) for _ in range(size)] for size in sizes]
     groups += [[1.0] * 3_000, [1.0, 9.0] * 2_000, [-1.0] * 2_000 + [0.5] + [9.0] * 2_000]
     groups += [[float(pick.randrange(7)) for _ in range(5_000)]]
     rows = [(key, value) for key, group in enumerate(groups) for value in group]

@@ -66,7 +66,8 @@ def test_feeds_load_independently_and_a_rerun_adds_only_what_is_missing(warehous
 def test_quarantine_splits_a_response(warehouse, responses):
     ingest_with_quarantine(warehouse, responses)
     assert values(warehouse.raw(VOLUMES).read(), VOLUME) == [None, 1, 2]
-    assert values(warehouse.quarantine.read(), "response_id", "item_index", "reason", "content") == [
+    refused = warehouse.quarantine.read()
+    assert values(refused, "response_id", "item_index", "reason", "content") == [
         (2, 1, "not_number", '{"gasDay":"2025-02-01","tradeVolume":"x"}'),
         (3, -1, "bad_envelope", "<html>"),
     ]

@@ -60,7 +60,9 @@ def raw(spark):
         ("02-03", 400, NEXT_DAY),
     ]
     midnight = "2025-{}T00:00:00+03:00".format
-    prices = [price_row(midnight(day), lira, load) | {EURO: euro} for day, euro, lira, load in prices]
+    prices = [
+        price_row(midnight(day), lira, load) | {EURO: euro} for day, euro, lira, load in prices
+    ]
     volumes = [volume_row(midnight(day), volume, load) for day, volume, load in volumes]
     return frame(spark, "raw_prices", prices), frame(spark, "raw_volumes", volumes)
 

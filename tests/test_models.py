@@ -64,9 +64,9 @@ def log_error(rows, prediction):
 
 
 def assert_same_predictions(before, after, column):
-    found, expected = (records(rows.select("market_id", "gas_day", column)) for rows in (after, before))
+    expected = records(before.select("market_id", "gas_day", column))
     assert expected
-    assert_same_rows(found, expected)
+    assert_same_rows(records(after.select("market_id", "gas_day", column)), expected)
 
 
 @pytest.mark.parametrize("name", SCORED_ROWS)
@@ -79,8 +79,8 @@ def test_the_right_rows_get_a_positive_finite_prediction(spark, awkward_dir, nam
 def test_price_forecasts_beat_the_last_price_and_use_only_earlier_days(spark, sample_dir):
     daily = read_daily(spark, sample_dir)
     forecasts = forecast_prices(daily, CUTOFF)
-    errors = [F.median(F.abs(F.col(name) / F.col("price") - 1)) for name in ("forecast", "last_price")]
-    model_error, naive_error = forecasts.agg(*errors).first()
+    errors = [F.abs(F.col(name) / F.col("price") - 1) for name in ("forecast", "last_price")]
+    model_error, naive_error = forecasts.agg(*map(F.median, errors)).first()
     assert model_error < 0.95 * naive_error
 
     today = CUTOFF + timedelta(days=5)
@@ -135,7 +135,8 @@ def test_clusters_are_as_tight_as_the_best_of_all_partitions(spark):
         for week, factor in enumerate([0.25, 0.5, 1.5, 100])
         for weekday in range(7)
     ] + [mart_row(day(number), 1, int(number % 7 < 6), 99) for number in range(28)]
-    found = pd.DataFrame(records(cluster_markets(frame(spark, "mart_rows", rows)).sort("market_id")))
+    clusters = cluster_markets(frame(spark, "mart_rows", rows))
+    found = pd.DataFrame(records(clusters.sort("market_id")))
     profiles = weeks / weeks.sum(axis=1, keepdims=True)
 
     def distances(labels):
@@ -170,18 +171,24 @@ def test_a_small_remote_cluster_survives_the_summary(spark):
 
 def test_planted_faults_rank_first_and_moves_of_the_whole_hub_do_not(spark):
     pick, rows = random.Random(0), []
-    faults = {20: "price", 40: "volume", 60: "usd_per_eur", 70: "price"}
+    # By day: the column that is scaled in the first market, the factor, and the signal to blame.
+    faults = {
+        20: (LIRA, 1.08, "lira_per_usd"),
+        40: (VOLUME, 10, "volume"),
+        60: (EURO, 1.1, "usd_per_eur"),
+        70: (LIRA, 0, "price"),
+    }
     for number in range(90):
         hub_move = 0.08 if number == 30 else pick.gauss(0, 0.01)
         for market in range(6):
-            fault = faults.get(number) if market == 0 else None
-            lira = 1000 * math.exp(hub_move + pick.gauss(0, 0.002)) * (1.08 if fault == "price" else 1)
+            lira = 1000 * math.exp(hub_move + pick.gauss(0, 0.002))
             volume = (30 if number % 7 > 4 else 100) * pick.uniform(0.95, 1.05)
-            euro = lira / 40 * (1.1 if fault == "usd_per_eur" else 1)
-            row = mart_row(day(number), round(lira, 2), round(volume, 2), market)
-            row |= {EURO: round(euro, 4), DOLLAR: round(lira / 35, 4)}
-            row |= {VOLUME: 900} if fault == "volume" else {LIRA: 0} if fault and number == 70 else {}
-            rows.append(row)
+            amounts = {LIRA: lira, EURO: lira / 40, DOLLAR: lira / 35, VOLUME: volume}
+            if market == 0 and number in faults:
+                column, factor, _ = faults[number]
+                amounts[column] *= factor
+            rounded = {column: round(amount, 4) for column, amount in amounts.items()}
+            rows.append(mart_row(day(number), None, market=market) | rounded)
     markets = frame(spark, "markets", [{"market_id": market, "hub_id": 1} for market in range(5)])
     scores = score_days(frame(spark, "mart_rows", [*rows, mart_row(day(0), 1, market=9)]), markets)
     found = pd.DataFrame(records(scores))
@@ -189,7 +196,7 @@ def test_planted_faults_rank_first_and_moves_of_the_whole_hub_do_not(spark):
     assert len(found) == len(rows)
     worst = found[(found["market_id"] == 0) & (found["day_rank"] <= len(faults))]
     assert dict(zip(worst["gas_day"], worst["main_signal"])) == {
-        day(number): signal for number, signal in faults.items()
+        day(number): signal for number, (_, _, signal) in faults.items()
     }
     on_hub_move = found[found["gas_day"] == day(30)].set_index("market_id")["score"]
     assert on_hub_move[5] > 5 > on_hub_move.drop(5).max()

@@ -1,5 +1,8 @@
 """Every query that SQL can state gives exactly what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from gasday.plans import sql
@@ -9,15 +12,39 @@ from tests.support import assert_same_rows, records, run_sql
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def run_together(spark):
+    """Small jobs mostly wait for the scheduler, so the queries on one folder run side by side."""
+
+    @cache
+    def run(data_dir, names):
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {
+                name: pool.submit(lambda query: records(query(spark, data_dir)), QUERIES[name])
+                for name in sorted(names, reverse=True)
+            }
+
+    return run
+
+
+@pytest.fixture
+def found(request, run_together, folder, name):
+    """This test's rows, computed along with those of the other selected tests on its folder."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests]
+    names = frozenset(case["name"] for case in cases if case["folder"] == folder)
+    return run_together(request.getfixturevalue(folder), names)[name].result()
+
+
 @pytest.mark.parametrize("name", sql.names())
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_query_matches_its_statement(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(data_dir, sql.statement(name))
+def test_query_matches_its_statement(request, found, folder, name):
+    expected = run_sql(request.getfixturevalue(folder), sql.statement(name))
     assert expected
-    assert_same_rows(records(QUERIES[name](spark, data_dir)), expected)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_empty_tables_give_an_empty_result(found):
+    assert found == []

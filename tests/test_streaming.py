@@ -14,7 +14,8 @@ from gasday.operators.versions import daily_rows
 from gasday.plans import sql, streams
 from gasday.schemas import TABLES
 from gasday.sources.data_folder import read_table, stack_feeds
-from gasday.streaming import alerts, cards, loading, monitors, runtime
+from gasday.streaming import alerts, cards, loading, monitors, pairing, runtime
+from gasday.streaming.runtime import start
 from tests.awkward import awkward_tables
 from tests.support import (
     LOADED,
@@ -81,7 +82,7 @@ JOBS = {
         "correction_alerts",
     ),
     "stream_feed_pairing": Job(
-        "feed_responses", monitors.start_feed_pairing, monitors.feed_pairing, "feed_pairs"
+        "feed_responses", pairing.start_feed_pairing, pairing.feed_pairing, "feed_pairs"
     ),
     "stream_feed_health": Job(
         "feed_responses",
@@ -103,7 +104,7 @@ def start_and_lose_the_commit(stream, checkpoint, handle, *arguments, **settings
         handle(batch, name)
         raise Stopped
 
-    return runtime.start(stream, checkpoint, handle_then_stop, *arguments, **settings)
+    return start(stream, checkpoint, handle_then_stop, *arguments, **settings)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -124,7 +125,7 @@ def test_a_batch_that_crashes_before_and_after_its_last_write_counts_once(
         with pytest.raises(StreamingQueryException, match="Stopped"):
             catch_up()
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        patch.setattr(f"{job.start.__module__}.start", start_and_lose_the_commit)
+        patch.setattr(runtime, "start", start_and_lose_the_commit)
         catch_up()
     landing.land(rows[2::3])
     catch_up()

@@ -56,6 +56,8 @@ def test_readers_keep_their_version_and_a_failed_refresh_changes_nothing(spark,
         table.replace(failing(spark))
     table.replace(table.read().withColumn("key", F.col("key") + 1))
     assert values(before, "key") == [1]
+    unused = table.unused_folders()
+    assert len(unused) == 2 and not any(path in table.read().inputFiles()[0] for path in unused)
     assert values(PublishedTable(spark.newSession(), str(tmp_path), SCHEMA).read(), "key") == [2]
 
 
