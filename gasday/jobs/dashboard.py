@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from gasday.operators.versions import daily_rows
 from gasday.reports import cards
+from gasday.session import cached
 from gasday.sources.warehouse import Warehouse
 
 
 def refresh_dashboard(warehouse: Warehouse) -> None:
     """Compute all three cards from one version of the mart, and switch to them together."""
     version = warehouse.mart.versions.current()
-    daily = daily_rows(warehouse.mart.read(version)).repartition("market_id").persist()
-    try:
+    with cached(daily_rows(warehouse.mart.read(version))) as daily:
         warehouse.dashboard.replace(
             {
                 "current_price": cards.current_price_change(daily),
@@ -20,5 +20,3 @@ def refresh_dashboard(warehouse: Warehouse) -> None:
             },
             label=f"mart version {version.number}",
         )
-    finally:
-        daily.unpersist()

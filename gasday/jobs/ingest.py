@@ -24,9 +24,9 @@ from gasday.operators.responses import (
     rejection_reason,
     unnest_items,
 )
-from gasday.session import concurrently
+from gasday.session import cached, concurrently
 from gasday.sources.data_folder import read_table
-from gasday.sources.deliveries import fingerprint, first_deliveries
+from gasday.sources.deliveries import fingerprint, first_deliveries, logged_around
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
 
@@ -37,7 +37,6 @@ def append_raw(table: AppendTable, rows: DataFrame, load: str | None = None) ->
     Rows without ids get random UUIDs, which need only be checked among themselves. Ids that the
     caller brings are also checked against the whole table.
     """
-    table.create()
     if "id" in rows.columns:
         table.append(rows, load, partial(require_raw_keys, stored=table.read()))
     else:
@@ -65,9 +64,8 @@ def ingest_responses(
     One bad item rejects its whole response, which the response log records with its reason and
     body; other responses still load. The names of the new loads start with `job`.
     """
-    log = warehouse.response_log
-    new = parse_responses(first_deliveries(responses, "response_id", log), feeds)
-    with _logged_load(new, log, "response_id", "body", job) as (parsed, load):
+    new = _parse_new(warehouse, responses, feeds)
+    with _logged_load(new, warehouse.response_log, "response_id", "body", job) as (parsed, load):
         _append_by_feed(warehouse, feeds, accepted_rows(parsed), load)
 
 
@@ -78,9 +76,9 @@ def ingest_with_quarantine(
 
     A response without an `items` array is quarantined whole, as bad_envelope at index -1.
     """
-    log, origin = warehouse.response_log, ("response_id", "market_id", "feed", "received_at")
-    new = parse_responses(first_deliveries(responses, "response_id", log), feeds)
-    with _logged_load(new, log, "response_id", "body") as (parsed, load):
+    origin = ("response_id", "market_id", "feed", "received_at")
+    new = _parse_new(warehouse, responses, feeds)
+    with _logged_load(new, warehouse.response_log, "response_id", "body") as (parsed, load):
         items = unnest_items(parsed, *origin)
         valid = items.where(F.col("status") == VALID).withColumnRenamed("received_at", "created_dt")
         bad_items = items.where(F.col("status") != VALID).select(
@@ -99,11 +97,19 @@ def ingest_with_quarantine(
 def ingest_exports(warehouse: Warehouse, exports: DataFrame, delimiter: str = ";") -> None:
     """Append the lines of delimited files; one bad line sends its whole file to the log instead."""
     log = warehouse.export_log
-    new = parse_exports(first_deliveries(exports, "export_id", log), delimiter)
-    with _logged_load(new, log, "export_id", "content") as (parsed, load):
+    new = first_deliveries(exports, "export_id", logged_around(log, exports))
+    with _logged_load(parse_exports(new, delimiter), log, "export_id", "content") as (parsed, load):
         warehouse.export_rows.append(valid_lines(parsed.where("accepted")), load)
 
 
+def _parse_new(warehouse: Warehouse, responses: DataFrame, feeds: tuple[Feed, ...]) -> DataFrame:
+    """A response that was rejected only because its feed was not yet declared counts as new."""
+    declared = F.col("feed").isin([feed.name for feed in feeds])
+    settled = ~(declared & F.col("reason").eqNullSafe("unknown_feed"))
+    seen = logged_around(warehouse.response_log, responses).where(settled)
+    return parse_responses(first_deliveries(responses, "response_id", seen), feeds)
+
+
 @contextmanager
 def _logged_load(
     parsed: DataFrame, log: AppendTable, key: str, text: str, job: str = ""
@@ -111,13 +117,11 @@ def _logged_load(
     """Parse deliveries once for all of a load's writes, and log them when those have succeeded."""
     parsed = parsed.withColumns(
         {"reason": rejection_reason(), text: F.when(~F.col("accepted"), F.col(text))}
-    ).persist()
-    try:
-        load = job + fingerprint(parsed, key)
+    )
+    with cached(parsed):
+        load = job + fingerprint(parsed, key, "outcome")
         yield parsed, load
         log.append(parsed, load)
-    finally:
-        parsed.unpersist()
 
 
 def _append_by_feed(

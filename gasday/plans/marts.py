@@ -142,6 +142,6 @@ def mart_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _copy_of_stored_mart(spark: SparkSession, data_dir: str, output_dir: str | None) -> MartTable:
     mart = Warehouse.at(spark, output_dir).mart
-    if not mart.exists():
+    if mart.versions.current().number == 0:
         mart.replace(read_daily(spark, data_dir))
     return mart

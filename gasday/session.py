@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -14,16 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Size tasks and files by the data, so a small load is neither one task nor thousands of files.
+# Validation costs far more per byte than a shuffle, hence the low minimum.
+FIT_TO_DATA = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+# Unlike the default encoding, this one has the statistics that let time filters skip files.
+SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 SETTINGS = {
+    **FIT_TO_DATA,
+    **SKIPPABLE_TIMESTAMPS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default encoding, this one has the statistics that let time filters skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Validation costs far more per byte than a shuffle, so small batches should use all cores too.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Streams build and compile the same plans for every batch.
+    # Streams build, compile and checkpoint the same plans for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,12 +45,30 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gasday-")
     if context.getCheckpointDir() is None:
@@ -62,6 +87,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the actions of a block. Lost parts are computed again."""
+    with defaults(rows.sparkSession, FIT_TO_DATA):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together. All of them end before a failure is raised."""
     with ThreadPoolExecutor() as pool:

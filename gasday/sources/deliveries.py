@@ -2,45 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasday.functions.dates import shifted
 from gasday.sources.tables import AppendTable
 
 
-def first_deliveries(
-    deliveries: DataFrame,
-    key: str,
+def first_deliveries(deliveries: DataFrame, key: str, seen: DataFrame) -> DataFrame:
+    """One copy of each delivery that is not among those `seen`."""
+    return deliveries.dropDuplicates([key]).join(seen.select(key), key, "left_anti")
+
+
+def logged_around(
     log: AppendTable,
-    shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    deliveries: DataFrame,
+    margin: timedelta = timedelta(0),
+    without_load: str | None = None,
 ) -> DataFrame:
-    """One copy of each delivery that `log` does not list yet; `shrink` acts before the shuffle.
+    """The entries of a log from the period in which `deliveries` were received.
 
-    Copies share their `received_at`, so only the part of the log from the same period is read.
-    There is no horizon: a copy is recognised however late it comes.
+    Copies share their `received_at`, so this finds the original however late a copy comes, while
+    the scan skips the files of other periods.
     """
-    distinct, loads = shrink(deliveries).dropDuplicates([key]), log.loads()
+    loads = [load for load in log.loads() if load != without_load]
     if not loads:
-        return distinct
-    seen = log.read(loads).where(received_with(deliveries))
-    return distinct.join(seen.select(key), key, "left_anti")
-
-
-def received_with(rows: DataFrame, margin: timedelta = timedelta(0)) -> Column:
-    """A filter for the period in which `rows` were received, with bounds that reach the scan."""
+        return log.read(loads)
     micros = F.unix_micros("received_at")
-    bounds = rows.agg(F.min(micros), F.max(micros)).first()
+    bounds = deliveries.agg(F.min(micros), F.max(micros)).first()
     first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
-    return F.col("received_at").between(shifted(first, -margin), shifted(last, margin))
+    period = F.col("received_at").between(shifted(first, -margin), shifted(last, margin))
+    return log.read(loads).where(period)
 
 
-def fingerprint(rows: DataFrame, key: str) -> str:
-    """A name for a set of distinct keys, so that a repeated job finds the loads it has made."""
-    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(key)))).first()
+def fingerprint(rows: DataFrame, *columns: str) -> str:
+    """A name for a set of distinct rows, so that a repeated job finds the loads it has made."""
+    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*columns)))).first()
     return f"{count}x{digest or 0}"
 
 

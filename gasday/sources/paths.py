@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -40,13 +41,15 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write a new file; an existing one is never replaced."""
-        stream = self._files.create(self._path, False)
+    def publish_text(self, text: str) -> None:
+        """Write a new file that appears whole. An existing one is never replaced."""
+        draft = SharedPath(self.spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.rename(self)
 
     @cached_property
     def _path(self) -> JavaObject:

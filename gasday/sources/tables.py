@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasday.schemas import Schema, conform, ddl
-from gasday.session import concurrently
+from gasday.session import SKIPPABLE_TIMESTAMPS, concurrently, defaults
 from gasday.sources.paths import SharedPath
 
 Check = Callable[[DataFrame], None]
@@ -31,6 +31,20 @@ class ParquetTable:
         self.folder = SharedPath(spark, path)
         self.schema = schema
 
+    def create(self) -> None:
+        """Create the table if it is missing. If it is not, its columns must keep their types."""
+        declaration = self.folder / "_schema.json"
+        if not declaration.exists():
+            declaration.publish_text(json.dumps(dict(self.schema)))
+        for name, kind in json.loads(declaration.read_text()).items():
+            if self.schema.get(name, kind) != kind:
+                raise ValueError(f"{self.folder.uri} stores {name} as {kind}")
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        self.create()
+        with defaults(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
+            rows.write.partitionBy(*partition_by).parquet((self.folder / folder).uri)
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             blank = self.spark.range(1).select(*(F.lit(None).alias(name) for name in self.schema))
@@ -42,10 +56,6 @@ class ParquetTable:
 class AppendTable(ParquetTable):
     """An append-only table with a `load=<name>` partition per load, readable as plain Parquet."""
 
-    def create(self) -> None:
-        """Create the table if it is missing."""
-        self.folder.make_folder()
-
     def loads(self, prefix: str = "") -> list[str]:
         return [name.removeprefix("load=") for name in self.folder.names(f"load={prefix}*")]
 
@@ -72,7 +82,7 @@ class AppendTable(ParquetTable):
         if self.has_load(load):
             return
         staged = f"_staging/{uuid.uuid4().hex}"
-        conform(rows, self.schema).write.parquet((self.folder / staged).uri)
+        self._write(conform(rows, self.schema), staged)
         if check:
             check(self._read([staged]))
         (self.folder / staged).rename(self.folder / f"load={load}")
@@ -107,9 +117,7 @@ class Versions:
     def commit(self, after: Version, folders: Sequence[str], label: str | None = None) -> Version:
         """Publish the successor of `after`; fails if another writer has done so meanwhile."""
         version = Version(after.number + 1, list(folders), label)
-        draft = self.folder / f"{uuid.uuid4().hex}.draft"
-        draft.write_text(json.dumps(vars(version)))
-        draft.rename(self.folder / f"{version.number:010d}.json")
+        (self.folder / f"{version.number:010d}.json").publish_text(json.dumps(vars(version)))
         return version
 
 
@@ -126,7 +134,7 @@ class PublishedTable(ParquetTable):
         return self.versions.folder.exists()
 
     def create(self) -> None:
-        """Create the table, without rows, if it is missing."""
+        super().create()
         self.versions.folder.make_folder()
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -165,8 +173,7 @@ class PublishedTable(ParquetTable):
     ) -> None:
         before = self.versions.current()
         written = [f"_data/{uuid.uuid4().hex}"]
-        writer = self._lay_out(conform(rows, self.schema)).write.partitionBy(*self.partition_by)
-        writer.parquet((self.folder / written[0]).uri)
+        self._write(self._lay_out(conform(rows, self.schema)), written[0], self.partition_by)
         for column in self.partition_by:
             written = [
                 f"{parent}/{name}"

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gasday.operators.responses import parse_responses
 from gasday.schemas import FEED_RESPONSES, Schema
-from gasday.sources.deliveries import first_deliveries
+from gasday.sources.deliveries import first_deliveries, logged_around
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
 from gasday.streaming import runtime
@@ -39,7 +39,8 @@ def start_monitor(
     ledger = ledger_of(warehouse, monitor)
 
     def enter(batch: DataFrame, name: str) -> None:
-        ledger.append(first_deliveries(batch, "response_id", ledger, _verdicts), name)
+        seen = logged_around(ledger, batch)
+        ledger.append(first_deliveries(_verdicts(batch), "response_id", seen), name)
         handle(ledger.read([name]), name)
 
     return runtime.start(responses, warehouse.checkpoint(monitor), enter, every)

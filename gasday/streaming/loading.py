@@ -80,7 +80,7 @@ def start_mart(
 
 def keep_mart_current(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> None:
     """Ingest `responses` until that stream ends, publishing the mart after each of its batches."""
-    mart = start_mart(warehouse, every="0 seconds")
+    mart = start_mart(warehouse, every="10 seconds" if every else "0 seconds")
     try:
         start_ingest(warehouse, responses, every, mart.processAllAvailable).awaitTermination()
         mart.processAllAvailable()

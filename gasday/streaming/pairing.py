@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gasday.feeds import PRICES, VOLUMES, Feed
 from gasday.functions.dates import shifted, time_slot
 from gasday.schemas import RUN, RUN_FEED, Schema
-from gasday.sources.deliveries import received_with
+from gasday.sources.deliveries import logged_around
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
 from gasday.streaming.ledger import ledger_of, start_monitor
@@ -55,11 +55,9 @@ def start_feed_pairing(
 
     def match(batch: DataFrame, name: str) -> None:
         new = batch.where("accepted")
-        earlier = ledger.read([load for load in ledger.loads() if load != name])
+        earlier = logged_around(ledger, new, reach, without_load=name).where("accepted")
         # New prices are left out as partners, or a pair of new responses would be found twice.
-        partners = earlier.where(F.col("accepted") & received_with(new, reach)).unionByName(
-            new.where(F.col("feed") == VOLUMES.name)
-        )
+        partners = earlier.unionByName(new.where(F.col("feed") == VOLUMES.name))
         _pairs(warehouse).append(_pair_up(new, partners, reach), name)
 
     return start_monitor(warehouse, _MONITOR, responses, match, every)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gasday.schemas import TABLES, Schema, ddl
+from gasday.session import defaults, is_local
 from gasday.sources.data_folder import read_table, table_path
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
@@ -77,11 +78,7 @@ def start(
         .foreachBatch(handle_named)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+    # Every partition of state is a store to open and commit in each batch, whatever its size.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaults(spark, STATE_SETTINGS | (one_per_core if is_local(spark) else {})):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

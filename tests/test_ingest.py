@@ -9,6 +9,8 @@ import pytest
 from gasday.feeds import PRICES, VOLUME, VOLUMES
 from gasday.jobs.ingest import append_raw, ingest_exports, ingest_responses, ingest_with_quarantine
 from gasday.operators.constraints import ConstraintError
+from gasday.session import FIT_TO_DATA
+from gasday.sources.warehouse import Warehouse
 from tests.support import (
     LOADED,
     Stopped,
@@ -63,6 +65,26 @@ def test_feeds_load_independently_and_a_rerun_adds_only_what_is_missing(warehous
     assert warehouse.raw(VOLUMES).read().count() == 2
 
 
+def test_responses_of_a_feed_that_is_declared_later_load_then(warehouse, responses):
+    ingest_responses(warehouse, responses, (PRICES,))
+    assert values(warehouse.response_log.read(), "reason").count("unknown_feed") == 2
+    for _ in range(2):
+        ingest_responses(warehouse, responses)
+    assert [warehouse.raw(feed).read().count() for feed in (PRICES, VOLUMES)] == [1, 2]
+
+
+def test_a_small_load_is_one_file_however_many_partitions_the_session_shuffles_into(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 500)
+    for name in FIT_TO_DATA:
+        session.conf.unset(name)
+    warehouse = Warehouse.at(session)
+    many = [GOOD | {"response_id": number} for number in range(50)]
+    ingest_responses(warehouse, frame(session, "feed_responses", many))
+    assert len(warehouse.raw(VOLUMES).read().inputFiles()) == 1
+    assert all(session.conf.get(name, None) is None for name in FIT_TO_DATA)
+
+
 def test_quarantine_splits_a_response(warehouse, responses):
     ingest_with_quarantine(warehouse, responses)
     assert values(warehouse.raw(VOLUMES).read(), VOLUME) == [None, 1, 2]

@@ -38,6 +38,15 @@ def test_appends_bind_by_name_and_are_plain_parquet(spark, tmp_path):
     assert values(spark.read.parquet(table.folder.uri), "key", "name") == [(1, "a")] * 2
 
 
+def test_a_table_may_gain_columns_but_not_change_their_types(spark, tmp_path):
+    AppendTable(spark, str(tmp_path), SCHEMA).append(rows(spark, (1, "a")))
+    wider = AppendTable(spark, str(tmp_path), SCHEMA | {"note": "string"})
+    wider.append(rows(spark, (2, "b")).withColumn("note", F.lit("new")))
+    assert values(wider.read(), "key", "note") == [(1, None), (2, "new")]
+    with pytest.raises(ValueError, match="stores key as bigint"):
+        AppendTable(spark, str(tmp_path), {"key": "string"}).append(rows(spark, (3, "c")))
+
+
 def test_a_named_load_is_added_once_and_only_when_complete(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     with pytest.raises(PySparkException, match="lost"):
