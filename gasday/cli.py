@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from gasday.feeds import PRICES, VOLUMES
 from gasday.jobs.daily import run_daily
 from gasday.jobs.dashboard import refresh_dashboard
+from gasday.jobs.ingest import copy_history, copy_markets
 from gasday.operators.load_windows import scheduled_runs
 from gasday.plans.catalog import named_queries
 from gasday.schemas import FEED_RESPONSES
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("warehouse")
     daily.add_argument("--day", type=date.fromisoformat, help="run all markets for this day")
     daily.add_argument("--backfill", action="store_true", help="with --day, reload 360 days too")
+    daily.add_argument("--with-history", action="store_true", help="start from its raw tables")
     daily.add_argument("--fetch", nargs=2, metavar=("PRICES_URL", "VOLUMES_URL"))
     daily.add_argument("--login", metavar="URL", help="log in instead of using GASDAY_TICKET")
     daily.set_defaults(command=_daily)
@@ -102,6 +104,9 @@ def _daily(arguments: argparse.Namespace) -> int:
         source = read_table(spark, data_dir, "feed_responses")
 
     warehouse = Warehouse(spark, arguments.warehouse)
+    if arguments.with_history:
+        copy_history(warehouse, data_dir)
+    copy_markets(warehouse, data_dir)
     outcomes = dict(run_daily(warehouse, runs, source).groupBy("status").count().collect())
     refresh_dashboard(warehouse)
     print(f"{outcomes.get('succeeded', 0)} runs succeeded, {outcomes.get('failed', 0)} failed")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,8 +37,14 @@ def utc_month(instant: Column | str) -> Column:
     return month_of(utc_date(instant))
 
 
-def utc_midnight(day: date) -> Column:
-    return F.lit(datetime.combine(day, time(), UTC))
+def utc_midnight(day: date | None) -> Column:
+    return F.timestamp_seconds(F.unix_date(F.lit(day)).cast("bigint") * 86_400)
+
+
+def on_utc_days(instant: str, first: date | None, last: date | None) -> Column:
+    """Whether an instant's date is in an inclusive range, in a form that Parquet scans can use."""
+    end = shifted(utc_midnight(last), timedelta(days=1))
+    return (F.col(instant) >= utc_midnight(first)) & (F.col(instant) < end)
 
 
 def whole_seconds(instant: Column | str) -> Column:

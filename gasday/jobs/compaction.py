@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,5 +31,8 @@ def compact_history(history: Mapping[Feed, DataFrame], target: Warehouse) -> Non
     """Start the raw tables of a new warehouse from compacted history, which is left untouched."""
     if any(target.raw(feed).loads() for feed in history):
         raise FileExistsError(f"{target.root} already has raw history")
-    compacted = {target.raw(feed): without_repeats(raw, feed) for feed, raw in history.items()}
-    concurrently(target.spark, (partial(table.append, rows) for table, rows in compacted.items()))
+
+    def compact(feed: Feed) -> None:
+        target.raw(feed).append(without_repeats(history[feed], feed))
+
+    concurrently(target.spark, compact, history)

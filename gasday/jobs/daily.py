@@ -45,7 +45,7 @@ def run_daily(warehouse: Warehouse, runs: DataFrame, source: DataFrame | FeedSer
     else:
         responses = source.join(windows.hint(join_strategy(windows)), RUN_FEED, "left_semi")
         answers_needed = F.lit(1)
-    ingest_responses(warehouse, responses, job=job)
+    ingest_responses(warehouse, responses, job=job, check_stored_ids=False)
 
     attempt = job + uuid.uuid4().hex
     warehouse.run_log.append(

@@ -7,7 +7,8 @@ the same input writes only what is still missing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -25,39 +26,54 @@ from gasday.operators.responses import (
     unnest_items,
 )
 from gasday.session import cached, concurrently
-from gasday.sources.data_folder import read_table
+from gasday.sources.data_folder import read_markets, read_table, table_path
 from gasday.sources.deliveries import fingerprint, first_deliveries, logged_around
+from gasday.sources.paths import SharedPath
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
 
 
-def append_raw(table: AppendTable, rows: DataFrame, load: str | None = None) -> None:
+def append_raw(
+    table: AppendTable, rows: DataFrame, load: str | None = None, check_stored_ids: bool = True
+) -> None:
     """Append all of `rows` or none, refusing a null `gas_day` and a repeated `id`.
 
-    Rows without ids get random UUIDs, which need only be checked among themselves. Ids that the
-    caller brings are also checked against the whole table.
+    Rows without ids get random UUIDs whose first digits are drawn once per load. Only stored ids
+    with those digits can clash, so the history is filtered for them rather than shuffled.
+    Recurring jobs turn `check_stored_ids` off, to keep their cost independent of the history.
     """
-    if "id" in rows.columns:
-        table.append(rows, load, partial(require_raw_keys, stored=table.read()))
-    else:
-        table.append(rows.withColumn("id", F.expr("uuid()")), load, require_raw_keys)
+    stored = table.read() if check_stored_ids else table.read([])
+    if "id" not in rows.columns:
+        head = uuid.uuid4().hex[:8]
+        rows = rows.withColumn("id", F.overlay(F.uuid(), F.lit(head), 1))
+        stored = stored.where(F.col("id").startswith(head))
+    table.append(rows, load, partial(require_raw_keys, stored=stored))
 
 
 def copy_history(warehouse: Warehouse, data_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> None:
     """Start the raw tables that have no loads yet as copies of those in a data folder."""
-    spark = warehouse.spark
-    concurrently(
-        spark,
-        (
-            partial(warehouse.raw(feed).append, read_table(spark, data_dir, feed.table))
-            for feed in feeds
-            if not warehouse.raw(feed).loads()
-        ),
-    )
+
+    def copy(feed: Feed) -> None:
+        if not warehouse.raw(feed).loads():
+            warehouse.raw(feed).append(read_table(warehouse.spark, data_dir, feed.table))
+
+    concurrently(warehouse.spark, copy, feeds)
+
+
+def copy_markets(warehouse: Warehouse, data_dir: str) -> None:
+    """Publish a data folder's market register, if it has one, for the reports that need it."""
+    spark, source = warehouse.spark, table_path(data_dir, "markets")
+    if source != warehouse.path("markets") and SharedPath(spark, source).exists():
+        warehouse.markets.replace(read_markets(spark, data_dir))
 
 
 def ingest_responses(
-    warehouse: Warehouse, responses: DataFrame, feeds: tuple[Feed, ...] = FEEDS, job: str = ""
+    warehouse: Warehouse,
+    responses: DataFrame,
+    feeds: tuple[Feed, ...] = FEEDS,
+    *,
+    job: str = "",
+    check_stored_ids: bool = True,
 ) -> None:
     """Append the items of accepted responses to their feed's raw table.
 
@@ -66,7 +82,7 @@ def ingest_responses(
     """
     new = _parse_new(warehouse, responses, feeds)
     with _logged_load(new, warehouse.response_log, "response_id", "body", job) as (parsed, load):
-        _append_by_feed(warehouse, feeds, accepted_rows(parsed), load)
+        _append_by_feed(warehouse, feeds, accepted_rows(parsed), load, check_stored_ids)
 
 
 def ingest_with_quarantine(
@@ -91,7 +107,7 @@ def ingest_with_quarantine(
             F.col("body").alias("content"),
         )
         warehouse.quarantine.append(bad_items.unionByName(bad_envelopes), load)
-        _append_by_feed(warehouse, feeds, valid, load)
+        _append_by_feed(warehouse, feeds, valid, load, check_stored_ids=True)
 
 
 def ingest_exports(warehouse: Warehouse, exports: DataFrame, delimiter: str = ";") -> None:
@@ -125,13 +141,12 @@ def _logged_load(
 
 
 def _append_by_feed(
-    warehouse: Warehouse, feeds: tuple[Feed, ...], rows: DataFrame, load: str
+    warehouse: Warehouse, feeds: Iterable[Feed], rows: DataFrame, load: str, check_stored_ids: bool
 ) -> None:
     """The feeds are written side by side, and the failure of one does not stop the other."""
-    concurrently(
-        rows.sparkSession,
-        (
-            partial(append_raw, warehouse.raw(feed), rows.where(F.col("feed") == feed.name), load)
-            for feed in feeds
-        ),
-    )
+
+    def append(feed: Feed) -> None:
+        own_rows = rows.where(F.col("feed") == feed.name)
+        append_raw(warehouse.raw(feed), own_rows, load, check_stored_ids)
+
+    concurrently(rows.sparkSession, append, feeds)

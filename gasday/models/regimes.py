@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasday.feeds import LIRA
@@ -33,11 +33,8 @@ def price_regimes(
     """
 
     @F.pandas_udf("array<int>")
-    def number_periods(series: pd.Series) -> pd.Series:
-        return series.map(lambda levels: _period_numbers(levels, min_days, penalty))
-
-    def before(column: str) -> Column:
-        return F.lag(column).over(whole_market().orderBy("regime_no"))
+    def period_starts(series: pd.Series) -> pd.Series:
+        return series.map(lambda levels: _period_starts(levels, min_days, penalty))
 
     usual = array_median(F.col("around"))
     level = F.when(F.abs(F.log(price) - usual) > MISPRINT, usual).otherwise(F.log(price))
@@ -45,35 +42,46 @@ def price_regimes(
         daily.where(F.col(price) > 0)
         .withColumn("around", F.collect_list(F.log(price)).over(in_day_order().rowsBetween(-2, 2)))
         .select(*MARKET_DAY, level.alias("level"))
+        .withColumns(
+            {
+                "place": F.row_number().over(in_day_order()) - 1,
+                "step": F.col("level") - F.lag("level").over(in_day_order()),
+            }
+        )
     )
-    step = F.col("level") - F.lag("level").over(whole_market("regime_no").orderBy("gas_day"))
-    return (
-        along_series(levels, "level", number_periods, "regime_no")
-        .withColumn("step", step)
-        .groupBy("market_id", "regime_no")
+    step_within = F.when(F.col("place") > F.col("start"), F.col("step"))
+    periods = (
+        along_series(levels, "level", period_starts, "start")
+        .groupBy("market_id", "start")
         .agg(
             F.min("gas_day").alias("start_day"),
             F.max("gas_day").alias("end_day"),
             F.count("*").alias("day_count"),
             F.exp(F.avg("level")).alias("mean_price"),
-            F.stddev_samp("step").alias("volatility"),
-        )
-        .withColumns(
-            {
-                "level_change_pct": 100 * (F.col("mean_price") / before("mean_price") - 1),
-                "volatility_ratio": F.try_divide("volatility", before("volatility")),
-            }
+            F.stddev_samp(step_within).alias("volatility"),
         )
     )
+    in_order = whole_market().orderBy("start")
+    level_change = F.col("mean_price") / F.lag("mean_price").over(in_order) - 1
+    return periods.select(
+        "market_id",
+        F.row_number().over(in_order).alias("regime_no"),
+        *periods.columns[2:],
+        (100 * level_change).alias("level_change_pct"),
+        F.try_divide("volatility", F.lag("volatility").over(in_order)).alias("volatility_ratio"),
+    )
+
 
+def _period_starts(levels: np.ndarray, min_days: int, penalty: float) -> np.ndarray:
+    """For each day, the place in the series at which its period starts.
 
-def _period_numbers(levels: np.ndarray, min_days: int, penalty: float) -> np.ndarray:
-    """Binary segmentation: cut at the strongest change for as long as one beats the penalty."""
+    Binary segmentation: cut at the strongest change, for as long as one beats the penalty.
+    """
     starts = np.zeros(len(levels), dtype=np.int32)
     pending = [(0, len(levels))]
     while pending:
         first, end = pending.pop()
-        starts[first] = 1
+        starts[first:end] = first
         cuts = np.arange(min_days, end - first - min_days + 1)
         if len(cuts) == 0:
             continue
@@ -81,7 +89,7 @@ def _period_numbers(levels: np.ndarray, min_days: int, penalty: float) -> np.nda
         if evidence.max() > penalty * np.log(len(levels)):
             cut = first + cuts[evidence.argmax()]
             pending += [(first, cut), (cut, end)]
-    return starts.cumsum(dtype=np.int32)
+    return starts
 
 
 def _evidence_of_change(levels: np.ndarray, cuts: np.ndarray) -> np.ndarray:

@@ -18,11 +18,11 @@ class ConstraintError(ValueError):
     """Rows break a constraint of the table they were meant for."""
 
 
-def require_raw_keys(rows: DataFrame, stored: DataFrame | None = None) -> None:
+def require_raw_keys(rows: DataFrame, stored: DataFrame) -> None:
     """Refuse raw rows without a day or an id, or whose id repeats, also among the `stored` rows."""
-    keys = rows.select("id", F.isnull("gas_day").alias("no_day"))
-    if stored is not None:
-        keys = keys.unionByName(stored.select("id"), allowMissingColumns=True)
+    keys = rows.select("id", F.isnull("gas_day").alias("no_day")).unionByName(
+        stored.select("id"), allowMissingColumns=True
+    )
     per_id = keys.groupBy("id").agg(F.count("*").alias("rows"), F.count_if("no_day").alias("nulls"))
     _raise_unless_zero(
         per_id.agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gasday.feeds import LIRA, MART_MEASURES, MART_PRICES, VOLUME
 from gasday.functions.basics import total
+from gasday.functions.dates import on_utc_days
 from gasday.functions.numbers import to_mart_scale
 from gasday.operators.skew import BROADCAST_ROWS
 from gasday.operators.versions import Keep, dated, load_order, one_load_per_day
@@ -59,11 +60,13 @@ def build_days(
 ) -> DataFrame:
     """The rows that `build_mart` gives for the listed market days only.
 
-    A short list is broadcast and thins the raw tables while they are scanned, so that only its
-    days are shuffled. A long one is applied after the reloads have collapsed.
+    Only raw rows between the first and last listed day are read. A short list is broadcast and
+    thins them during the scan; a long one is applied after the reloads have collapsed.
     """
     days = materialize(days.select(*MARKET_DAY))
-    if days.count() > max_days:
+    count, first, last = days.agg(F.count("*"), F.min("gas_day"), F.max("gas_day")).first()
+    prices, volumes = (raw.where(on_utc_days("gas_day", first, last)) for raw in (prices, volumes))
+    if count > max_days:
         return build_mart(prices, volumes).join(days, MARKET_DAY, "left_semi")
 
     def listed(raw: DataFrame) -> DataFrame:

@@ -56,22 +56,40 @@ def monthly_price_bars(daily: DataFrame, price: str = LIRA) -> DataFrame:
 
 
 def rolling_price_volume(daily: DataFrame, price: str = LIRA) -> DataFrame:
-    """Mean price, volume and volatility over the calendar days that end with each row's."""
-    week, month = calendar_days(-6, 0), calendar_days(-29, 0)
+    """Mean price, volume and volatility over the calendar days that end with each row's.
 
-    def volume_until(offset: int) -> Column:
-        return F.zeroifnull(F.sum(VOLUME).over(calendar_days(Window.unboundedPreceding, offset)))
+    Sums are differences of running sums. That keeps them exact at two decimal additions per row,
+    where a sliding sum would take one for every day in it.
+    """
+
+    def running(column: str, days_ago: int) -> Column:
+        so_far = calendar_days(Window.unboundedPreceding, -days_ago)
+        return F.struct(
+            F.sum(column).over(so_far).alias("sum"), F.count(column).over(so_far).alias("count")
+        )
+
+    def sum_and_count(name: str, days: int) -> tuple[Column, Column]:
+        now, before = F.col(f"{name}_0"), F.col(f"{name}_{days}")
+        difference = exact_difference(now["sum"], F.zeroifnull(before["sum"]))
+        return difference, now["count"] - before["count"]
+
+    def mean_price(days: int) -> Column:
+        amount, count = sum_and_count("price", days)
+        return F.try_divide(amount.cast("double"), count)
 
-    # Two running sums take two decimal additions per row; a sliding one would take thirty.
-    volume = exact_difference(volume_until(0), volume_until(-30))
+    volume, volume_days = sum_and_count("volume", 30)
     return daily.withColumns(
-        {"price": F.col(price).cast("double"), "return": log_return(positive(price))}
+        {
+            "return": log_return(positive(price)),
+            **{f"price_{days_ago}": running(price, days_ago) for days_ago in (0, 7, 30)},
+            **{f"volume_{days_ago}": running(VOLUME, days_ago) for days_ago in (0, 30)},
+        }
     ).select(
         *MARKET_DAY,
-        F.avg("price").over(week).alias("price_mean_7d"),
-        F.avg("price").over(month).alias("price_mean_30d"),
-        F.when(F.bool_or(F.isnotnull(VOLUME)).over(month), volume).alias("volume_30d"),
-        F.stddev_samp("return").over(month).alias("volatility_30d"),
+        mean_price(7).alias("price_mean_7d"),
+        mean_price(30).alias("price_mean_30d"),
+        F.when(volume_days > 0, volume).alias("volume_30d"),
+        F.stddev_samp("return").over(calendar_days(-29, 0)).alias("volatility_30d"),
     )
 
 

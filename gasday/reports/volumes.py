@@ -19,19 +19,18 @@ def monthly_volume_growth(daily: DataFrame) -> DataFrame:
     """Monthly volume against the calendar month before and a year before, and year to date."""
     month_no = 12 * F.year("month") + F.month("month")
 
-    def growth(months: int) -> Column:
-        then = whole_market().orderBy("month_no").rangeBetween(-months, -months)
-        return percent_change(F.col(VOLUME), F.max(VOLUME).over(then))
+    def volume_before(months: int) -> Column:
+        return F.max(VOLUME).over(whole_market().orderBy(month_no).rangeBetween(-months, -months))
 
-    year_to_date = whole_market(F.year("month")).orderBy("month_no")
+    year_to_date = whole_market(F.year("month")).orderBy("month")
     return (
         monthly_volume(daily)
-        .withColumn("month_no", month_no)
+        .withColumns({"month_before": volume_before(1), "year_before": volume_before(12)})
         .select(
             *MARKET_MONTH,
             VOLUME,
-            growth(1).alias("mom_pct"),
-            growth(12).alias("yoy_pct"),
+            percent_change(F.col(VOLUME), F.col("month_before")).alias("mom_pct"),
+            percent_change(F.col(VOLUME), F.col("year_before")).alias("yoy_pct"),
             F.sum(VOLUME).over(year_to_date).alias("ytd_volume"),
         )
     )

@@ -13,7 +13,7 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Result = TypeVar("Result")
+Item = TypeVar("Item")
 
 # Size tasks and files by the data, so a small load is neither one task nor thousands of files.
 # Validation costs far more per byte than a shuffle, hence the low minimum.
@@ -97,11 +97,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions together. All of them end before a failure is raised."""
+def concurrently(spark: SparkSession, step: Callable[[Item], None], items: Iterable[Item]) -> None:
+    """Run a Spark action for all items side by side. All end before a failure is raised."""
     with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in pending]
+        started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    for outcome in started:
+        outcome.result()
 
 
 def ship_with_tasks(module_name: str) -> None:

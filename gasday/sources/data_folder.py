@@ -16,7 +16,7 @@ from gasday.sources.tables import PublishedTable
 
 
 def table_path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

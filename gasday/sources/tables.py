@@ -11,7 +11,6 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,13 +194,11 @@ class PublishedSet:
 
     def replace(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
         before, parent = self.versions.current(), f"_data/{uuid.uuid4().hex}"
-        concurrently(
-            self.spark,
-            (
-                partial(rows.write.parquet, (self.folder / parent / name).uri)
-                for name, rows in tables.items()
-            ),
-        )
+
+        def write(name: str) -> None:
+            tables[name].write.parquet((self.folder / parent / name).uri)
+
+        concurrently(self.spark, write, tables)
         self.versions.commit(before, [f"{parent}/{name}" for name in tables], label)
 
     def read(self) -> dict[str, DataFrame]:

@@ -15,12 +15,14 @@ from gasday.schemas import (
     FEED_EXPORTS,
     FEED_RESPONSES,
     MARKET_DAY,
+    MARKETS,
     MART_ROWS,
     RAW_DECIMAL,
     Schema,
     raw_schema,
 )
 from gasday.session import scratch_folder
+from gasday.sources.data_folder import table_path
 from gasday.sources.tables import AppendTable, Check, PublishedSet, PublishedTable
 
 _ITEM_PLACE: Schema = {"response_id": "bigint", "item_index": "int"}
@@ -92,7 +94,7 @@ class Warehouse:
         return cls(spark, root or scratch_folder(spark))
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+        return table_path(self.root, table)
 
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/_checkpoints/{stream}"
@@ -104,6 +106,10 @@ class Warehouse:
     def mart(self) -> MartTable:
         return MartTable(self.spark, self.path("mart_rows"))
 
+    @property
+    def markets(self) -> PublishedTable:
+        return PublishedTable(self.spark, self.path("markets"), MARKETS)
+
     @property
     def dashboard(self) -> PublishedSet:
         return PublishedSet(self.spark, f"{self.root}/dashboard")

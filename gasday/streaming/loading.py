@@ -36,7 +36,7 @@ def start_ingest(
         warehouse.raw(feed).create()
 
     def load(batch: DataFrame, _: str) -> None:
-        ingest_responses(warehouse, batch)
+        ingest_responses(warehouse, batch, check_stored_ids=False)
         after_batch()
 
     return runtime.start(responses, warehouse.checkpoint("ingest"), load, every)

@@ -27,6 +27,9 @@ def test_from_landed_responses_to_a_report(spark, warehouse, tmp_path, capsys):
     assert cli.main(["run", "daily_price_volume", warehouse.root, *options]) == 0
     assert values(spark.read.parquet(options[-1]), VOLUME) == [2]
 
+    cli.main(["run", "volume_rollup", warehouse.root])
+    assert "|total|" in capsys.readouterr().out
+
     text = "SELECT count(*) AS loaded FROM raw_prices WHERE market_id = :market"
     cli.main(["sql", text, warehouse.root, "--set", "market=1"])
     assert "|2     |" in capsys.readouterr().out

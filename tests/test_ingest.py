@@ -3,8 +3,10 @@
 import uuid
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from gasday.feeds import PRICES, VOLUME, VOLUMES
 from gasday.jobs.ingest import append_raw, ingest_exports, ingest_responses, ingest_with_quarantine
@@ -112,6 +114,17 @@ def test_a_load_that_breaks_a_constraint_is_refused_whole(spark, warehouse, bad,
     assert values(table.read(), "id") == ["stored"]
 
 
+def test_a_generated_id_that_is_already_stored_is_refused(spark, warehouse):
+    table = warehouse.raw(VOLUMES)
+    rows = frame(spark, "raw_volumes", [volume_row("2025-01-29", 1)]).drop("id")
+    always_the_same = mock.Mock(uuid4=lambda: uuid.UUID(int=0))
+    with mock.patch("gasday.jobs.ingest.uuid", always_the_same):
+        with mock.patch.object(F, "uuid", lambda: F.lit(str(uuid.UUID(int=1)))):
+            append_raw(table, rows)
+            with pytest.raises(ConstraintError, match="repeated id: 1"):
+                append_raw(table, rows)
+
+
 def test_a_file_loads_whole_or_is_logged_with_its_reason(spark, warehouse):
     good = "gasDay;tradeVolume\n31.01.2025;12.345,67\n"
     files = {

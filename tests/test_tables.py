@@ -117,7 +117,7 @@ def test_sql_text_names_the_raw_tables_and_takes_parameters(spark, tmp_path):
 def test_a_failing_step_does_not_stop_its_neighbours(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
-        concurrently(spark, [lambda: 1 / 0, lambda: done.append(spark.range(3).count())])
+        concurrently(spark, lambda parts: done.append(spark.range(6 // parts).count()), [0, 2])
     assert done == [3]
 
 
