@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--with-history", action="store_true", help="start from its raw tables")
     daily.add_argument("--fetch", nargs=2, metavar=("PRICES_URL", "VOLUMES_URL"))
     daily.add_argument("--login", metavar="URL", help="log in instead of using GASDAY_TICKET")
+    daily.add_argument("--views", metavar="DATABASE", help="expose the dashboard as catalog views")
     daily.set_defaults(command=_daily)
 
     follow = commands.add_parser("follow", help="keep the mart current as responses land")
@@ -109,6 +110,8 @@ def _daily(arguments: argparse.Namespace) -> int:
     copy_markets(warehouse, data_dir)
     outcomes = dict(run_daily(warehouse, runs, source).groupBy("status").count().collect())
     refresh_dashboard(warehouse)
+    if arguments.views:
+        warehouse.dashboard.expose(arguments.views)
     print(f"{outcomes.get('succeeded', 0)} runs succeeded, {outcomes.get('failed', 0)} failed")
     return int("failed" in outcomes)
 

@@ -5,6 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from enum import Enum
 
+# The columns that ingest itself puts next to a feed's fields.
+RESERVED_COLUMNS = {
+    *("id", "market_id", "gas_day", "created_dt", "load"),
+    *("response_id", "feed", "received_at", "item", "item_index", "status", "content"),
+}
+
 
 class FieldType(Enum):
     """What a field may hold. The value is the type of its table column."""
@@ -35,9 +41,11 @@ class Feed:
     fields: tuple[Field, ...]
 
     def __post_init__(self) -> None:
-        columns = [column.lower() for column in ("gas_day", *self.columns)]
-        if len(set(columns)) < len(columns):
-            raise ValueError(f"feed {self.name!r} fills a column twice: {columns}")
+        columns = {column.lower() for column in self.columns}
+        if len(columns) < len(self.fields):
+            raise ValueError(f"feed {self.name!r} fills a column twice: {self.columns}")
+        if taken := columns & RESERVED_COLUMNS:
+            raise ValueError(f"feed {self.name!r} fills reserved columns: {sorted(taken)}")
 
     @property
     def keys(self) -> tuple[str, ...]:

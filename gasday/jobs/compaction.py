@@ -33,6 +33,7 @@ def compact_history(history: Mapping[Feed, DataFrame], target: Warehouse) -> Non
         raise FileExistsError(f"{target.root} already has raw history")
 
     def compact(feed: Feed) -> None:
-        target.raw(feed).append(without_repeats(history[feed], feed))
+        kept = without_repeats(history[feed], feed)
+        target.raw(feed).append(kept.sortWithinPartitions("gas_day"))
 
     concurrently(target.spark, compact, history)

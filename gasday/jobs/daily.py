@@ -49,7 +49,7 @@ def run_daily(warehouse: Warehouse, runs: DataFrame, source: DataFrame | FeedSer
 
     attempt = job + uuid.uuid4().hex
     warehouse.run_log.append(
-        judge_runs(windows, warehouse.response_log.read(), answers_needed), attempt
+        run_outcomes(windows, warehouse.response_log.read(), answers_needed), attempt
     )
     report = warehouse.run_log.read([attempt])
 
@@ -61,7 +61,7 @@ def run_daily(warehouse: Warehouse, runs: DataFrame, source: DataFrame | FeedSer
     return report
 
 
-def judge_runs(windows: DataFrame, verdicts: DataFrame, answers_needed: Column) -> DataFrame:
+def run_outcomes(windows: DataFrame, verdicts: DataFrame, answers_needed: Column) -> DataFrame:
     """Each run as succeeded or failed, from the `accepted` flags of its distinct responses.
 
     `loaded_until` is the time of a successful run's last accepted response.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ from gasday.operators.responses import (
 )
 from gasday.session import cached, concurrently
 from gasday.sources.data_folder import read_markets, read_table, table_path
-from gasday.sources.deliveries import fingerprint, first_deliveries, logged_around
+from gasday.sources.deliveries import Period, fingerprint, first_deliveries, logged_during
 from gasday.sources.paths import SharedPath
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
@@ -47,7 +47,9 @@ def append_raw(
         head = uuid.uuid4().hex[:8]
         rows = rows.withColumn("id", F.overlay(F.uuid(), F.lit(head), 1))
         stored = stored.where(F.col("id").startswith(head))
-    table.append(rows, load, partial(require_raw_keys, stored=stored))
+    # In day order, a scan for some days can skip most of a load that also holds backfills.
+    in_day_order = rows.sortWithinPartitions("gas_day")
+    table.append(in_day_order, load, partial(require_raw_keys, stored=stored))
 
 
 def copy_history(warehouse: Warehouse, data_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> None:
@@ -80,8 +82,7 @@ def ingest_responses(
     One bad item rejects its whole response, which the response log records with its reason and
     body; other responses still load. The names of the new loads start with `job`.
     """
-    new = _parse_new(warehouse, responses, feeds)
-    with _logged_load(new, warehouse.response_log, "response_id", "body", job) as (parsed, load):
+    with _response_load(warehouse, responses, feeds, job) as (parsed, load):
         _append_by_feed(warehouse, feeds, accepted_rows(parsed), load, check_stored_ids)
 
 
@@ -93,8 +94,7 @@ def ingest_with_quarantine(
     A response without an `items` array is quarantined whole, as bad_envelope at index -1.
     """
     origin = ("response_id", "market_id", "feed", "received_at")
-    new = _parse_new(warehouse, responses, feeds)
-    with _logged_load(new, warehouse.response_log, "response_id", "body") as (parsed, load):
+    with _response_load(warehouse, responses, feeds) as (parsed, load):
         items = unnest_items(parsed, *origin)
         valid = items.where(F.col("status") == VALID).withColumnRenamed("received_at", "created_dt")
         bad_items = items.where(F.col("status") != VALID).select(
@@ -112,23 +112,27 @@ def ingest_with_quarantine(
 
 def ingest_exports(warehouse: Warehouse, exports: DataFrame, delimiter: str = ";") -> None:
     """Append the lines of delimited files; one bad line sends its whole file to the log instead."""
-    log = warehouse.export_log
-    new = first_deliveries(exports, "export_id", logged_around(log, exports))
-    with _logged_load(parse_exports(new, delimiter), log, "export_id", "content") as (parsed, load):
+    log, period = warehouse.export_log, Period.of(exports)
+    unseen = first_deliveries(exports, "export_id", logged_during(log, period))
+    new = parse_exports(unseen, delimiter)
+    with _logged_load(new, log, period, "export_id", "content") as (parsed, load):
         warehouse.export_rows.append(valid_lines(parsed.where("accepted")), load)
 
 
-def _parse_new(warehouse: Warehouse, responses: DataFrame, feeds: tuple[Feed, ...]) -> DataFrame:
+def _response_load(
+    warehouse: Warehouse, responses: DataFrame, feeds: tuple[Feed, ...], job: str = ""
+) -> AbstractContextManager[tuple[DataFrame, str]]:
     """A response that was rejected only because its feed was not yet declared counts as new."""
+    log, period = warehouse.response_log, Period.of(responses)
     declared = F.col("feed").isin([feed.name for feed in feeds])
     settled = ~(declared & F.col("reason").eqNullSafe("unknown_feed"))
-    seen = logged_around(warehouse.response_log, responses).where(settled)
-    return parse_responses(first_deliveries(responses, "response_id", seen), feeds)
+    new = first_deliveries(responses, "response_id", logged_during(log, period).where(settled))
+    return _logged_load(parse_responses(new, feeds), log, period, "response_id", "body", job)
 
 
 @contextmanager
 def _logged_load(
-    parsed: DataFrame, log: AppendTable, key: str, text: str, job: str = ""
+    parsed: DataFrame, log: AppendTable, period: Period, key: str, text: str, job: str = ""
 ) -> Iterator[tuple[DataFrame, str]]:
     """Parse deliveries once for all of a load's writes, and log them when those have succeeded."""
     parsed = parsed.withColumns(
@@ -137,7 +141,7 @@ def _logged_load(
     with cached(parsed):
         load = job + fingerprint(parsed, key, "outcome")
         yield parsed, load
-        log.append(parsed, load)
+        log.append(parsed, period.name_load(load))
 
 
 def _append_by_feed(

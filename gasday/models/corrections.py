@@ -28,7 +28,7 @@ def correction_risk(prices: DataFrame, cutoff: date) -> DataFrame:
     """The `risk` of a corrected lira price, for the reloaded days first seen from `cutoff` on.
 
     Takes raw prices. A logistic regression learns from the table as it stood at the cutoff, and
-    judges a day by its first load and by its market's record up to the cutoff. `corrected` tells
+    scores a day by its first load and by its market's record up to the cutoff. `corrected` tells
     whether the latest load does differ from the first.
     """
     limit, loaded = utc_midnight(cutoff), F.col("created_dt")

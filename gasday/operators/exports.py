@@ -57,7 +57,7 @@ def _is_readable(feed: Feed) -> Column:
 
 
 def _items(feed: Feed, delimiter: str) -> Column:
-    def judge(line: Column, fields: Column, record: Column) -> Column:
+    def to_item(line: Column, fields: Column, record: Column) -> Column:
         status = (
             F.when(F.array_size(fields) != F.array_size("header"), "field_count")
             .when(record["gas_day"].isNull(), "bad_day")
@@ -67,7 +67,7 @@ def _items(feed: Feed, delimiter: str) -> Column:
         return F.struct(status.alias("status"), record.alias("record"), line.alias("content"))
 
     def read(line: Column, fields: Column) -> Column:
-        return let(_record(feed, fields), lambda record: judge(line, fields, record))
+        return let(_record(feed, fields), lambda record: to_item(line, fields, record))
 
     return F.transform(
         F.slice("lines", 2, F.array_size("lines")),

@@ -1,6 +1,6 @@
 """Validation of JSON feed responses against their declarations.
 
-A response is judged inside its own row, with array functions. That needs no shuffle, gives an
+A response is checked inside its own row, with array functions. That needs no shuffle, gives an
 all-or-nothing verdict before any item is unnested, and works the same in a batch and a stream.
 """
 
@@ -25,7 +25,7 @@ def open_envelopes(responses: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> Dat
     """Add `elements`, a body's `items` as variants, and `envelope_fault`, why there are none.
 
     The faults are unknown_feed, no_body, not_json and no_items. The HTTP status plays no role,
-    as the service sends good bodies with error codes and error pages with 200.
+    since it does not tell whether a body is good.
     """
     documents.allow_repeated_keys(responses.sparkSession)
     body, document = F.col("body"), F.col("document")
@@ -99,7 +99,7 @@ def _items_by_feed(feeds: tuple[Feed, ...], _context: SparkContext) -> Column:
 
 
 def _items(feed: Feed, layout: list[Field]) -> Column:
-    def judge(element: Column, sent: Column, record: Column) -> Column:
+    def to_item(element: Column, sent: Column, record: Column) -> Column:
         return let(
             _status(feed, sent, record),
             lambda status: F.struct(
@@ -111,7 +111,7 @@ def _items(feed: Feed, layout: list[Field]) -> Column:
 
     def read(element: Column, sent: Column) -> Column:
         values = _record(feed, layout, element, sent)
-        return let(values, lambda record: judge(element, sent, record))
+        return let(values, lambda record: to_item(element, sent, record))
 
     return F.transform(
         "elements",

@@ -1,7 +1,8 @@
 """The queries restated in plain DuckDB SQL, which the tests compare them with.
 
 `<query>.sql` states a query over the tables of a data folder. A name in braces stands for the
-subquery in `parts/<name>.sql`, which several statements share.
+subquery in `parts/<name>.sql`, which several statements share. For a query that estimates or
+predicts, `yardsticks/<query>.sql` states the exact figures that it is measured against.
 """
 
 from __future__ import annotations

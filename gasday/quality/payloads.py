@@ -14,7 +14,7 @@ from gasday.operators.responses import is_invalid, open_envelopes, parse_respons
 def audit_responses(responses: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
     """The outcome of each response of a declared feed, with its item counts and valid days.
 
-    Deliveries are judged where they are read and counted afterwards, so no body is shuffled.
+    Deliveries are checked where they are read and counted afterwards, so no body is shuffled.
     """
     origin = ["response_id", "market_id", "feed", "http_status"]
     findings = {

@@ -1,42 +1,63 @@
-"""Taking each delivery once, although responses and files may arrive any number of times."""
+"""Taking each delivery once, although responses and files may arrive any number of times.
+
+Copies share their `received_at`. So however late a copy comes, its original is in a part of the
+log from the same period, and the rest of the log need not be opened.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasday.functions.dates import shifted
 from gasday.sources.tables import AppendTable
 
 
+@dataclass(frozen=True)
+class Period:
+    """The first and last `received_at` of some deliveries, in microseconds since the epoch."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, deliveries: DataFrame) -> Period:
+        micros = F.unix_micros("received_at")
+        first, last = deliveries.agg(F.min(micros), F.max(micros)).first()
+        return cls(first or 0, last or 0)
+
+    @classmethod
+    def of_load(cls, load: str) -> Period:
+        first, last = load.split("_")[-2:]
+        return cls(int(first), int(last))
+
+    def name_load(self, name: str) -> str:
+        """The name under which to log deliveries of this period."""
+        return f"{name}_{self.first}_{self.last}"
+
+    def widened(self, margin: timedelta) -> Period:
+        micros = margin // timedelta(microseconds=1)
+        return Period(self.first - micros, self.last + micros)
+
+    def overlaps(self, other: Period) -> bool:
+        return self.first <= other.last and other.first <= self.last
+
+
+def logged_during(log: AppendTable, period: Period, without_load: str | None = None) -> DataFrame:
+    """The entries of a log that were received in a period."""
+    loads = [load for load in log.loads() if period.overlaps(Period.of_load(load))]
+    first, last = (F.timestamp_micros(F.lit(bound)) for bound in (period.first, period.last))
+    entries = log.read([load for load in loads if load != without_load])
+    return entries.where(F.col("received_at").between(first, last))
+
+
 def first_deliveries(deliveries: DataFrame, key: str, seen: DataFrame) -> DataFrame:
     """One copy of each delivery that is not among those `seen`."""
     return deliveries.dropDuplicates([key]).join(seen.select(key), key, "left_anti")
 
 
-def logged_around(
-    log: AppendTable,
-    deliveries: DataFrame,
-    margin: timedelta = timedelta(0),
-    without_load: str | None = None,
-) -> DataFrame:
-    """The entries of a log from the period in which `deliveries` were received.
-
-    Copies share their `received_at`, so this finds the original however late a copy comes, while
-    the scan skips the files of other periods.
-    """
-    loads = [load for load in log.loads() if load != without_load]
-    if not loads:
-        return log.read(loads)
-    micros = F.unix_micros("received_at")
-    bounds = deliveries.agg(F.min(micros), F.max(micros)).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
-    period = F.col("received_at").between(shifted(first, -margin), shifted(last, margin))
-    return log.read(loads).where(period)
-
-
 def fingerprint(rows: DataFrame, *columns: str) -> str:
     """A name for a set of distinct rows, so that a repeated job finds the loads it has made."""
     count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*columns)))).first()

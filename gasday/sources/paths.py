@@ -18,13 +18,23 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute URI, which means the same in every session."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def names(self, pattern: str) -> list[str]:
         """The entries of this folder that match a glob pattern, in order."""
-        found = self._files.globStatus((self / pattern)._path) or []
-        return sorted(entry.getPath().getName() for entry in found)
+        jvm = self.spark.sparkContext._jvm
+        found = self._files.globStatus((self / pattern)._path)
+        if not found:
+            return []
+        # Joined in the JVM, since fetching thousands of entries one by one takes seconds.
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        lines = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in lines.split("\n"))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -206,3 +206,12 @@ class PublishedSet:
             folder.rpartition("/")[2]: self.spark.read.parquet((self.folder / folder).uri)
             for folder in self.versions.current().folders
         }
+
+    def expose(self, database: str) -> None:
+        """Point a catalog view at each current table, for SQL clients and dashboard tools."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for folder in self.versions.current().folders:
+            name, files = folder.rpartition("/")[2], (self.folder / folder).qualified()
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`"
+            )

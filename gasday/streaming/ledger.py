@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gasday.operators.responses import parse_responses
 from gasday.schemas import FEED_RESPONSES, Schema
-from gasday.sources.deliveries import first_deliveries, logged_around
+from gasday.sources.deliveries import Period, first_deliveries, logged_during
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
 from gasday.streaming import runtime
@@ -35,13 +35,17 @@ def start_monitor(
     handle: runtime.BatchHandler,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Give `handle` the verdicts on each batch's new responses; the same ones again on a replay."""
+    """Give `handle` the verdicts on each batch's new responses, and their load in the ledger.
+
+    A replayed batch gets the same verdicts and load again.
+    """
     ledger = ledger_of(warehouse, monitor)
 
     def enter(batch: DataFrame, name: str) -> None:
-        seen = logged_around(ledger, batch)
-        ledger.append(first_deliveries(_verdicts(batch), "response_id", seen), name)
-        handle(ledger.read([name]), name)
+        period = Period.of(batch)
+        load, seen = period.name_load(name), logged_during(ledger, period)
+        ledger.append(first_deliveries(_verdicts(batch), "response_id", seen), load)
+        handle(ledger.read([load]), load)
 
     return runtime.start(responses, warehouse.checkpoint(monitor), enter, every)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gasday.feeds import PRICES, VOLUMES, Feed
 from gasday.functions.dates import shifted, time_slot
 from gasday.schemas import RUN, RUN_FEED, Schema
-from gasday.sources.deliveries import logged_around
+from gasday.sources.deliveries import Period, logged_during
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
 from gasday.streaming.ledger import ledger_of, start_monitor
@@ -53,12 +53,12 @@ def start_feed_pairing(
     """Pair the accepted price and volume responses of a run that lie at most `reach` apart."""
     ledger = ledger_of(warehouse, _MONITOR)
 
-    def match(batch: DataFrame, name: str) -> None:
-        new = batch.where("accepted")
-        earlier = logged_around(ledger, new, reach, without_load=name).where("accepted")
+    def match(batch: DataFrame, load: str) -> None:
+        new, nearby = batch.where("accepted"), Period.of_load(load).widened(reach)
+        earlier = logged_during(ledger, nearby, without_load=load).where("accepted")
         # New prices are left out as partners, or a pair of new responses would be found twice.
         partners = earlier.unionByName(new.where(F.col("feed") == VOLUMES.name))
-        _pairs(warehouse).append(_pair_up(new, partners, reach), name)
+        _pairs(warehouse).append(_pair_up(new, partners, reach), load)
 
     return start_monitor(warehouse, _MONITOR, responses, match, every)
 

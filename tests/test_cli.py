@@ -19,9 +19,9 @@ def shared_session(spark, monkeypatch):
 
 def test_from_landed_responses_to_a_report(spark, warehouse, tmp_path, capsys):
     data_dir = write_tables(tmp_path, load_runs=[run_row(1), run_row(2)], feed_responses=RESPONSES)
-    assert cli.main(["daily", data_dir, warehouse.root]) == 1
+    assert cli.main(["daily", data_dir, warehouse.root, "--views", "gas"]) == 1
     assert capsys.readouterr().out == "1 runs succeeded, 1 failed\n"
-    assert values(warehouse.dashboard.read()["monthly_volume"], VOLUME) == [3]
+    assert values(spark.table("gas.monthly_volume"), VOLUME) == [3]
 
     options = ["--set", "first_day=2025-02-04", "--out", str(tmp_path / "series")]
     assert cli.main(["run", "daily_price_volume", warehouse.root, *options]) == 0

@@ -12,6 +12,7 @@ from gasday.feeds import PRICES, VOLUME, VOLUMES
 from gasday.jobs.ingest import append_raw, ingest_exports, ingest_responses, ingest_with_quarantine
 from gasday.operators.constraints import ConstraintError
 from gasday.session import FIT_TO_DATA
+from gasday.sources.deliveries import Period, logged_during
 from gasday.sources.warehouse import Warehouse
 from tests.support import (
     LOADED,
@@ -57,6 +58,15 @@ def test_known_responses_are_skipped_but_a_reload_is_appended(spark, warehouse,
     assert values(warehouse.raw(VOLUMES).read(), "response_id") == [1, 1, 5, 5]
 
 
+def test_only_the_log_of_the_same_period_is_opened(spark, warehouse):
+    days = [GOOD | {"response_id": day, "received_at": later(days=day)} for day in (-30_000, 1)]
+    for response in days:
+        ingest_responses(warehouse, frame(spark, "feed_responses", [response]), (VOLUMES,))
+    late_copy = frame(spark, "feed_responses", days[:1])
+    seen = logged_during(warehouse.response_log, Period.of(late_copy))
+    assert len(seen.inputFiles()) == 1 and values(seen, "response_id") == [-30_000]
+
+
 def test_feeds_load_independently_and_a_rerun_adds_only_what_is_missing(warehouse, responses):
     with stop_before_publishing("raw_volumes"), pytest.raises(Stopped):
         ingest_responses(warehouse, responses)

@@ -20,39 +20,20 @@ from gasday.models.regimes import price_regimes
 from gasday.models.volumes import forecast_volumes, impute_volumes
 from gasday.plans import modelling, sql
 from gasday.sources.data_folder import read_daily, read_table
-from tests.support import assert_same_rows, at, frame, mart_row, records, run_sql, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    later,
+    mart_row,
+    price_row,
+    records,
+    run_sql,
+    values,
+)
 
 CUTOFF = date(2025, 2, 1)
-DAILY, HISTORY = sql.statement("parts/daily"), sql.statement("parts/history")
-
-# Everything that a model's query returns but the prediction itself.
-SCORED_ROWS = {
-    "price_forecast": f"""
-        SELECT market_id, gas_day, price,
-               lag(price) OVER (PARTITION BY market_id ORDER BY gas_day) AS last_price
-        FROM ({DAILY}) WHERE price > 0 QUALIFY gas_day >= '{CUTOFF}' AND last_price IS NOT NULL""",
-    "volume_forecast": f"""
-        WITH traded AS (FROM ({DAILY}) WHERE trade_volume > 0), active AS (
-            SELECT market_id, avg(trade_volume)::DOUBLE AS baseline,
-                   DATE '{CUTOFF}' + unnest(range(14))::INT AS gas_day
-            FROM traded WHERE DATE '{CUTOFF}' - traded.gas_day BETWEEN 1 AND 28
-            GROUP BY market_id HAVING count(*) >= 14)
-        SELECT market_id, gas_day, trade_volume AS actual, baseline
-        FROM active LEFT JOIN traded USING (market_id, gas_day)""",
-    "missing_volume_imputation": f"""
-        WITH marked AS (SELECT *, day(gas_day) IN (7, 17, 27) AS hidden FROM ({DAILY})), known AS (
-            SELECT market_id, avg(trade_volume)::DOUBLE AS baseline FROM marked
-            WHERE trade_volume > 0 AND NOT hidden GROUP BY ALL HAVING count(*) >= 14)
-        SELECT market_id, gas_day, trade_volume AS actual, baseline
-        FROM marked JOIN known USING (market_id)
-        WHERE trade_volume IS NULL OR trade_volume > 0 AND hidden""",
-    "correction_risk": f"""
-        SELECT market_id, gas_day,
-               first({LIRA} ORDER BY created_dt, instant, measures) IS DISTINCT FROM
-               first({LIRA} ORDER BY created_dt DESC, instant, measures) AS corrected
-        FROM ({HISTORY}) WHERE feed = 'prices' GROUP BY ALL
-        HAVING count(DISTINCT created_dt) > 1 AND min(created_dt) >= '2025-01-15 00:00:00Z'""",
-}
+PREDICTING = ["price_forecast", "volume_forecast", "missing_volume_imputation", "correction_risk"]
 
 
 def day(number):
@@ -69,11 +50,11 @@ def assert_same_predictions(before, after, column):
     assert_same_rows(records(after.select("market_id", "gas_day", column)), expected)
 
 
-@pytest.mark.parametrize("name", SCORED_ROWS)
+@pytest.mark.parametrize("name", PREDICTING)
 def test_the_right_rows_get_a_positive_finite_prediction(spark, awkward_dir, name):
     found = records(getattr(modelling, name)(spark, awkward_dir))
     assert found and all(0 < row.popitem()[1] < math.inf for row in found)
-    assert_same_rows(found, run_sql(awkward_dir, SCORED_ROWS[name]))
+    assert_same_rows(found, run_sql(awkward_dir, sql.statement(f"yardsticks/{name}")))
 
 
 def test_price_forecasts_beat_the_last_price_and_use_only_earlier_days(spark, sample_dir):
@@ -125,6 +106,14 @@ def test_risk_ranks_corrected_days_first_and_does_not_see_later_loads(spark, sam
     assert_same_predictions(risks, altered, "risk")
 
 
+def test_without_earlier_loads_a_missing_price_is_still_the_riskier(spark):
+    first = [price_row("2025-02-02", None), price_row("2025-02-03", 5)]
+    reloads = [price_row(row["gas_day"], 5, later(days=1)) for row in first]
+    risks = correction_risk(frame(spark, "raw_prices", first + reloads), CUTOFF)
+    (_, unchanged), (_, filled) = values(risks, "corrected", "risk")
+    assert 0 < unchanged < filled < 1
+
+
 def test_clusters_are_as_tight_as_the_best_of_all_partitions(spark):
     pick = random.Random(3)
     weeks = np.array([[pick.randint(1, 60) for _ in range(7)] for _ in range(8)])

@@ -61,7 +61,7 @@ def test_reloads_collapse_before_the_shuffle_and_ids_are_not_read(large, small_d
     assert "id:string" not in plan
 
 
-def test_bodies_are_parsed_once_and_judged_without_a_shuffle(large, small_dir, plan_of):
+def test_bodies_are_parsed_once_and_checked_without_a_shuffle(large, small_dir, plan_of):
     plan = plan_of(accepted_rows(parse_responses(read_table(large, small_dir, "feed_responses"))))
     assert plan.count("parseJson") == 1
     assert not re.search("Python|Exchange", plan)

@@ -134,6 +134,8 @@ def test_a_declaration_alone_decides_keys_types_and_required_flags(spark):
 def test_contradictory_declarations_are_refused(spark):
     with pytest.raises(ValueError, match="twice"):
         VOLUMES.extended(Field("other", "trade_volume"))
+    with pytest.raises(ValueError, match="reserved"):
+        VOLUMES.extended(Field("status", "status", FieldType.STRING))
     counted = Feed("counted", "day", (Field("n", "trade_volume", FieldType.INTEGER),))
     with pytest.raises(ValueError, match="disagree"):
         parse(spark, [], feeds=(VOLUMES, counted))

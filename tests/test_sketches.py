@@ -8,9 +8,6 @@ from gasday.plans import reporting, sql
 from gasday.reports.sketches import heavy_reloaders
 from tests.support import records, run_sql
 
-DAILY, HISTORY = sql.statement("parts/daily"), sql.statement("parts/history")
-LOAD_MONTH = "date_trunc('month', timezone('UTC', created_dt))::DATE"
-
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
 def data_dir(request):
@@ -30,11 +27,7 @@ def assert_is_quantile(estimate, ordered, level, rank_error):
 
 
 def test_price_bands(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        f"""SELECT area, month, list_sort(list(price::DOUBLE)) AS prices FROM ({DAILY})
-            LEFT JOIN markets USING (market_id) WHERE price IS NOT NULL GROUP BY ALL""",
-    )
+    exact = run_sql(data_dir, sql.statement("yardsticks/approx_price_bands"))
     found = records(reporting.approx_price_bands(spark, data_dir))
     for row, truth in side_by_side(found, exact, "area", "month"):
         assert row["price_count"] == len(truth["prices"])
@@ -43,19 +36,7 @@ def test_price_bands(spark, data_dir):
 
 
 def test_settling_time(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        f"""WITH seen AS (
-                SELECT feed, market_id, instant, gas_day, measures,
-                       min(epoch_us(created_dt) - epoch_us(instant)) / 3.6e9 AS hours
-                FROM ({HISTORY}) GROUP BY ALL
-            ), settled AS (
-                SELECT feed, market_id, instant, gas_day, max(hours) AS hours FROM seen GROUP BY ALL
-            )
-            SELECT feed, date_trunc('month', gas_day)::DATE AS month,
-                   list_sort(list(hours)) AS hours
-            FROM settled GROUP BY ALL""",
-    )
+    exact = run_sql(data_dir, sql.statement("yardsticks/approx_settling_time"))
     found = records(reporting.approx_settling_time(spark, data_dir))
     for row, truth in side_by_side(found, exact, "feed", "month"):
         assert row["day_count"] == len(truth["hours"])
@@ -64,13 +45,7 @@ def test_settling_time(spark, data_dir):
 
 
 def test_reload_ratio(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        f"""SELECT feed, load_month, count(*) AS total, count(DISTINCT (market_id, gas_day)) AS days
-            FROM (SELECT *, unnest([strftime({LOAD_MONTH}, '%Y-%m'), 'all']) AS load_month
-                  FROM ({HISTORY}))
-            GROUP BY ALL""",
-    )
+    exact = run_sql(data_dir, sql.statement("yardsticks/approx_reload_ratio"))
     found = records(reporting.approx_reload_ratio(spark, data_dir))
     for row, truth in side_by_side(found, exact, "feed", "load_month"):
         assert row["row_count"] == truth["total"]
@@ -79,13 +54,7 @@ def test_reload_ratio(spark, data_dir):
 
 
 def test_heavy_reloaders(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        f"""SELECT *, (sum(own) OVER (PARTITION BY feed, load_month))::BIGINT AS total
-            FROM (SELECT feed, {LOAD_MONTH} AS load_month, market_id, count(*) AS own
-                  FROM ({HISTORY}) GROUP BY ALL)
-            QUALIFY own >= 0.015::DOUBLE * total""",
-    )
+    exact = run_sql(data_dir, sql.statement("yardsticks/approx_heavy_reloaders"))
     found = records(reporting.approx_heavy_reloaders(spark, data_dir))
     for row, truth in side_by_side(found, exact, "feed", "load_month", "market_id"):
         assert (row["month_rows"], row["estimated_rows"]) == (truth["total"], truth["own"])
