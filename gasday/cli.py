@@ -141,13 +141,15 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _typed(text: str, kind: object) -> object:
-    if kind is datetime:
+def _typed(text: str, hint: object) -> object:
+    """A setting in the type that its parameter is annotated with. Instants default to UTC."""
+    kinds = typing.get_args(hint) or (hint,)
+    if datetime in kinds:
         instant = datetime.fromisoformat(text)
         return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
-    if kind is date:
+    if date in kinds:
         return date.fromisoformat(text)
-    return json.loads(text.lower()) if kind in (int, bool) else text
+    return json.loads(text.lower()) if int in kinds or bool in kinds else text
 
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:

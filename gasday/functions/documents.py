@@ -60,7 +60,7 @@ def member_texts(value: Column) -> Column:
 
 def written(texts: Column, key: Column | str) -> Column:
     """A member's decoded string or its JSON text; null if it is null or absent."""
-    return F.ltrim(texts[key], F.lit(_MARK))
+    return F.btrim(texts[key], F.lit(_MARK))
 
 
 def json_type(value: Column) -> Column:

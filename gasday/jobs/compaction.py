@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasday.feeds import Feed
-from gasday.operators.versions import Precedence
-from gasday.schemas import MARKET_DAY
+from gasday.operators.versions import Precedence, one_load_per_day, undated
+from gasday.schemas import MARKET_DAY, conform
 from gasday.session import concurrently
 from gasday.sources.warehouse import Warehouse
 
@@ -37,3 +38,24 @@ def compact_history(history: Mapping[Feed, DataFrame], target: Warehouse) -> Non
         target.raw(feed).append(kept.sortWithinPartitions("gas_day"))
 
     concurrently(target.spark, compact, history)
+
+
+def first_load_candidates(warehouse: Warehouse, feed: Feed, loads: Iterable[str]) -> DataFrame:
+    """Few enough raw rows to read daily, among which is every first load of a day in `loads`.
+
+    The winners so far are kept in a table that notes which loads it stands for. Further loads are
+    read next to it, and folded into it once there are two. So a refresh reads about one row per
+    day, however many times the history has reloaded it.
+    """
+    table, raw, loads = warehouse.first_loads(feed), warehouse.raw(feed), set(loads)
+    version = table.versions.current()
+    folded = set(json.loads(version.label or "[]"))
+    if not folded <= loads:
+        # An old job is being repeated, and must not take its own rows for stored ones.
+        return conform(raw.read(sorted(loads)), table.schema)
+    pending = sorted(loads - folded)
+    rows = table.read(version).unionByName(conform(raw.read(pending), table.schema))
+    if len(pending) < 2:
+        return rows
+    table.replace(undated(one_load_per_day(rows)), label=json.dumps(sorted(loads)))
+    return table.read()

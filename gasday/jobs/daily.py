@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasday.feeds import FEEDS, PRICES, VOLUMES, Feed
+from gasday.jobs.compaction import first_load_candidates
 from gasday.jobs.ingest import ingest_responses
 from gasday.jobs.mart import publish_mart
 from gasday.operators.load_windows import plan_windows
 from gasday.operators.mart import build_mart
 from gasday.operators.skew import join_strategy
-from gasday.operators.versions import one_load_per_day
+from gasday.operators.versions import one_load_per_day, undated
 from gasday.schemas import RUN, RUN_FEED
 from gasday.session import materialize
 from gasday.sources.data_folder import stack_feeds
-from gasday.sources.deliveries import job_name
+from gasday.sources.deliveries import Period, job_name, logged_during
 from gasday.sources.service import FeedService, fetch_windows
 from gasday.sources.warehouse import Warehouse
 
@@ -35,7 +36,7 @@ def run_daily(warehouse: Warehouse, runs: DataFrame, source: DataFrame | FeedSer
     for table in (*map(warehouse.raw, FEEDS), warehouse.mart):
         table.create()
     job = job_name(runs)
-    stored = {feed: warehouse.raw(feed).read_without(job) for feed in FEEDS}
+    stored = {feed: _stored_before(warehouse, feed, job) for feed in FEEDS}
     windows = materialize(plan_windows(runs, stack_feeds(stored.get)))
 
     if isinstance(source, FeedService):
@@ -48,14 +49,14 @@ def run_daily(warehouse: Warehouse, runs: DataFrame, source: DataFrame | FeedSer
     ingest_responses(warehouse, responses, job=job, check_stored_ids=False)
 
     attempt = job + uuid.uuid4().hex
-    warehouse.run_log.append(
-        run_outcomes(windows, warehouse.response_log.read(), answers_needed), attempt
-    )
+    verdicts = logged_during(warehouse.response_log, Period.of(responses))
+    warehouse.run_log.append(run_outcomes(windows, verdicts, answers_needed), attempt)
     report = warehouse.run_log.read([attempt])
 
     def usable(feed: Feed) -> DataFrame:
         table = warehouse.raw(feed)
-        return stored[feed].unionByName(_released(table.read(table.loads(job)), report))
+        new_rows = table.read(table.loads(job)).select(*stored[feed].columns)
+        return stored[feed].unionByName(_released(new_rows, report))
 
     publish_mart(warehouse.mart, build_mart(usable(PRICES), usable(VOLUMES)))
     return report
@@ -70,8 +71,10 @@ def run_outcomes(windows: DataFrame, verdicts: DataFrame, answers_needed: Column
     def feeds_where(condition: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("feed")))), ",")
 
-    answers = verdicts.where("accepted").groupBy(*RUN_FEED).agg(
-        F.count("*").alias("answers"), F.max("received_at").alias("answered_at")
+    answers = (
+        verdicts.where("accepted")
+        .groupBy(*RUN_FEED)
+        .agg(F.count("*").alias("answers"), F.max("received_at").alias("answered_at"))
     )
     succeeded = F.col("failed_feeds") == ""
     return (
@@ -92,6 +95,12 @@ def run_outcomes(windows: DataFrame, verdicts: DataFrame, answers_needed: Column
     )
 
 
+def _stored_before(warehouse: Warehouse, feed: Feed, job: str) -> DataFrame:
+    """What counts of a feed's history without the loads of `job` itself."""
+    loads = [load for load in warehouse.raw(feed).loads() if not load.startswith(job)]
+    return first_load_candidates(warehouse, feed, loads)
+
+
 def _released(new_rows: DataFrame, report: DataFrame) -> DataFrame:
     """The first new load of each day, unless it came after its market's last successful run.
 
@@ -100,9 +109,8 @@ def _released(new_rows: DataFrame, report: DataFrame) -> DataFrame:
     """
     limits = report.groupBy("market_id").agg(F.max("loaded_until").alias("loaded_until"))
     return (
-        one_load_per_day(new_rows)
+        undated(one_load_per_day(new_rows))
         .join(limits, "market_id")
         .where(F.col("created_dt") <= F.col("loaded_until"))
-        .withColumn("gas_day", F.col("instant"))
-        .select(*new_rows.columns)
+        .drop("loaded_until")
     )

@@ -38,9 +38,9 @@ def append_raw(
 ) -> None:
     """Append all of `rows` or none, refusing a null `gas_day` and a repeated `id`.
 
-    Rows without ids get random UUIDs whose first digits are drawn once per load. Only stored ids
-    with those digits can clash, so the history is filtered for them rather than shuffled.
-    Recurring jobs turn `check_stored_ids` off, to keep their cost independent of the history.
+    A missing table is created. Rows without ids get random UUIDs whose first digits are drawn once
+    per load. Only stored ids with those digits can clash, so the history is filtered for them
+    rather than shuffled. Recurring jobs turn `check_stored_ids` off, to save even that scan.
     """
     stored = table.read() if check_stored_ids else table.read([])
     if "id" not in rows.columns:

@@ -108,9 +108,7 @@ def compare_marts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     differing = F.concat_ws(
         ",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in MART_MEASURES)
     )
-    difference = (
-        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    )
+    difference = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
         stored.select(*MARKET_DAY, F.struct(*MART_MEASURES).alias("stored"))
         .join(

@@ -63,6 +63,11 @@ def dated(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"instant": F.col("gas_day"), "gas_day": utc_date("gas_day")})
 
 
+def undated(rows: DataFrame) -> DataFrame:
+    """`dated` rows as raw rows again."""
+    return rows.withColumn("gas_day", F.col("instant")).drop("instant")
+
+
 def load_order(raw: DataFrame, keep: Keep = "first", *last_ties: str) -> Precedence:
     """The precedence among `dated` raw rows: load time, then the instant, then the measures."""
     measures = [column for column in MEASURES if column in raw.columns]

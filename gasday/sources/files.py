@@ -1,7 +1,7 @@
 """Responses and exports that were saved as plain files, one file per delivery.
 
 What a file's content does not say comes from `name=value` folders above it. Its load time is its
-modification time, so copies of a folder must preserve that.
+modification time, so copies of a folder must preserve that. Files of zero bytes are skipped.
 """
 
 from __future__ import annotations

@@ -65,10 +65,6 @@ class AppendTable(ParquetTable):
         """The rows of the named loads, or of all that are there now."""
         return self._read([f"load={load}" for load in (self.loads() if loads is None else loads)])
 
-    def read_without(self, prefix: str) -> DataFrame:
-        """The rows of all loads but those whose name starts with `prefix`."""
-        return self.read([load for load in self.loads() if not load.startswith(prefix)])
-
     def is_empty(self) -> bool:
         return self.read().isEmpty()
 

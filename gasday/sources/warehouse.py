@@ -102,6 +102,10 @@ class Warehouse:
     def raw(self, feed: Feed) -> RawTable:
         return RawTable(self.spark, self.path(feed.table), feed)
 
+    def first_loads(self, feed: Feed) -> PublishedTable:
+        """The first raw row of each market day, which spares the daily job the whole history."""
+        return PublishedTable(self.spark, self.path(f"first_{feed.name}"), raw_schema(feed))
+
     @property
     def mart(self) -> MartTable:
         return MartTable(self.spark, self.path("mart_rows"))

@@ -5,13 +5,18 @@ from datetime import date
 import pytest
 
 from gasday.feeds import LIRA, PRICES
+from gasday.jobs.compaction import first_load_candidates
 from gasday.jobs.daily import run_daily
 from gasday.operators.load_windows import plan_windows, scan_windows, scheduled_runs, slice_requests
+from gasday.operators.versions import one_load_per_day
+from tests.awkward import awkward_tables
 from tests.support import (
     Stopped,
+    assert_same_rows,
     frame,
     later,
     price_body,
+    records,
     response_row,
     run_row,
     stop_before_publishing,
@@ -70,6 +75,23 @@ def test_rows_of_a_failed_run_wait_for_the_next_successful_one(warehouse):
     ]
     assert carry_out(warehouse, [run_row(3)], RESPONSES + nothing_new) == [(3, "succeeded", "", "")]
     assert values(warehouse.mart.read(), LIRA) == [10, 20]
+    assert carry_out(warehouse, [run_row(4)], []) == [(4, "failed", "", "prices,volumes")]
+    assert values(warehouse.mart.read(), LIRA) == [10, 20]
+
+
+def test_old_loads_are_not_read_again_and_every_day_keeps_its_first(spark, warehouse):
+    table, rows = warehouse.raw(PRICES), awkward_tables()["raw_prices"]
+    for number, load in enumerate("abcd"):
+        table.append(frame(spark, "raw_prices", rows[number::4]), load)
+
+    def loads_read_for(loads):
+        found = first_load_candidates(warehouse, PRICES, loads)
+        expected = one_load_per_day(table.read(loads).select(*found.columns))
+        assert_same_rows(records(one_load_per_day(found).drop("id")), records(expected.drop("id")))
+        return "".join(load for load in loads if f"load={load}" in str(found.inputFiles()))
+
+    asked = ["a", "ab", "abc", "abcd", "abcd", "acd"]
+    assert [loads_read_for(loads) for loads in asked] == ["a", "", "c", "", "", "acd"]
 
 
 @pytest.mark.parametrize("step", ["raw_volumes", "response_log", "mart_rows"])
