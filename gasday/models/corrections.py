@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasday.feeds import LIRA
-from gasday.functions.basics import total
 from gasday.functions.dates import shifted, utc_date, utc_midnight
 from gasday.models.regression import fit_linear_score
 from gasday.operators.series import whole_market
@@ -20,8 +19,8 @@ from gasday.session import materialize
 SETTLED_AFTER_DAYS = 10
 # A market's record starts from this rate of corrections, which counts like so many days.
 PRIOR_RATE, PRIOR_DAYS = 0.1, 10
-# Rules of thumb, for a table that has nothing to learn from before the cutoff.
-UNTRAINED_LOG_ODDS = {"is_missing": 2.0, "is_disputed": 1.0, "is_settled": -1.0}
+# The log odds that the model starts from, which matter while there is little to learn from.
+RULES_OF_THUMB = {"is_missing": 2.0, "is_disputed": 1.0, "is_settled": -1.0, "market_record": 1.0}
 
 
 def correction_risk(prices: DataFrame, cutoff: date) -> DataFrame:
@@ -69,10 +68,8 @@ def correction_risk(prices: DataFrame, cutoff: date) -> DataFrame:
         .withColumn("market_record", _market_record())
     )
     training = days.where(F.isnotnull("label"))
-    score = fit_linear_score(training, [*features, "market_record"], "label", "binomial", 1.0)
-    if score is None:
-        signs = total(F.col(name).cast("int") * odds for name, odds in UNTRAINED_LOG_ODDS.items())
-        score = F.col("market_record") + signs
+    prior = dict.fromkeys(features, 0.0) | RULES_OF_THUMB
+    score = fit_linear_score(training, prior, "label", "binomial", penalty=1.0)
     risk = 1 / (1 + F.exp(-score))
     return days.where("is_new").select(*MARKET_DAY, "corrected", risk.alias("risk"))
 

@@ -62,8 +62,8 @@ def forecast_prices(daily: DataFrame, cutoff: date, price: str = LIRA) -> DataFr
         .withColumn("step", F.log("price") - F.col("anchor"))
     )
     training = steps.where((F.col("gas_day") < cutoff) & is_ordinary(F.col("step")))
-    score = fit_linear_score(training, list(features), "step", "gaussian", penalty=0.1)
-    step = F.lit(0.0) if score is None else clamp(score, -JUMP, JUMP)
+    no_step = dict.fromkeys(features, 0.0)
+    step = clamp(fit_linear_score(training, no_step, "step", "gaussian", penalty=0.1), -JUMP, JUMP)
     return steps.where(F.col("gas_day") >= cutoff).select(
         *MARKET_DAY, "price", "last_price", F.exp(F.col("anchor") + step).alias("forecast")
     )

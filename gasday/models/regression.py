@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
@@ -15,23 +15,31 @@ from gasday.functions.basics import total
 
 def fit_linear_score(
     training: DataFrame,
-    features: Sequence[str],
+    prior: Mapping[str, float],
     label: str,
     family: Literal["gaussian", "binomial"],
     penalty: float,
-) -> Column | None:
-    """The fitted score as an expression over the features; None if the labels never vary.
+) -> Column:
+    """The fitted score, as an expression over the feature columns that `prior` names.
 
-    `penalty` is the ridge weight against the summed loss, so it fades as the data grow.
+    Weights start from `prior`, and stay there if the labels never vary. `penalty` is the ridge
+    weight that holds them back against the summed loss, so it fades as the data grow.
     """
-    inputs = [F.col(name).cast("double") for name in features]
+    features = [F.col(name).cast("double") for name in prior]
+
+    def score(weights: list[float]) -> Column:
+        return total(value * weight for value, weight in zip(features, weights))
+
+    start = list(prior.values())
     examples = training.select(
-        array_to_vector(F.array(*inputs)).alias("features"),
+        array_to_vector(F.array(*features)).alias("features"),
+        score(start).alias("offset"),
         F.col(label).cast("double").alias("label"),
     )
     count, varies = examples.agg(F.count("*"), F.min("label") < F.max("label")).first()
     if not varies:
-        return None
-    model = GeneralizedLinearRegression(family=family, regParam=penalty / count).fit(examples)
-    weights = model.coefficients.toArray().tolist()
-    return total(value * weight for value, weight in zip(inputs, weights)) + model.intercept
+        return score(start)
+    model = GeneralizedLinearRegression(
+        family=family, offsetCol="offset", regParam=penalty / count
+    ).fit(examples)
+    return score((model.coefficients.toArray() + start).tolist()) + model.intercept

@@ -46,10 +46,9 @@ class Precedence:
 
     def winner(self, among: Column | None = None) -> Column:
         """The same choice as an aggregate: a struct with the version and the tie columns."""
-        age = F.unix_micros(self.version)
         order = [F.col(self.version)]
         if self.keep == "last":
-            order.insert(0, (-age).alias("_age"))
+            order.insert(0, (-F.unix_micros(self.version)).alias("_age"))
         for column in self.ties:
             order += [F.isnull(column).alias(f"_no_{column}"), F.col(column)]
         return F.min(F.struct(*order) if among is None else F.when(among, F.struct(*order)))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasday.feeds import DOLLAR, DOLLAR_MMBTU, EURO, LIRA, VOLUME
+from gasday.functions.dates import utc_date
 from gasday.functions.numbers import positive
 from gasday.operators.exports import parse_exports, valid_lines
 from gasday.operators.medians import exact_medians
-from gasday.operators.skew import broadcast_if_small
+from gasday.operators.skew import BROADCAST_ROWS, broadcast_if_small
 from gasday.operators.versions import one_load_per_day
 from gasday.operators.zones import one_load_per_market_day
 from gasday.schemas import FEED_DAY, MARKET_DAY
@@ -22,6 +23,8 @@ IMPLIED_RATES = {
     "mmbtu_per_tcm": (DOLLAR, DOLLAR_MMBTU),
 }
 
+_SERIES = ["feed", "market_id"]
+
 
 def reconcile_exports(exports: DataFrame, history: DataFrame, markets: DataFrame) -> DataFrame:
     """Each day's newest exported lira price or volume against its latest raw load.
@@ -33,14 +36,15 @@ def reconcile_exports(exports: DataFrame, history: DataFrame, markets: DataFrame
     newest_first = Window.partitionBy(*FEED_DAY).orderBy(
         *map(F.desc, ("created_dt", "export_id", "line_no"))
     )
-    exported = (
+    exported = materialize(
         valid_lines(parse_exports(exports))
         .select(*FEED_DAY, "created_dt", "export_id", "line_no", amount.alias("export_amount"))
         .withColumn("place", F.row_number().over(newest_first))
         .where(F.col("place") == 1)
         .select(*FEED_DAY, "export_amount")
     )
-    stored = one_load_per_market_day(history, markets, "last", series=["feed", "market_id"]).select(
+    nearby = _near_exported_days(history, exported)
+    stored = one_load_per_market_day(nearby, markets, "last", _SERIES).select(
         *FEED_DAY, "created_dt", amount.alias("raw_amount")
     )
     status = (
@@ -48,7 +52,9 @@ def reconcile_exports(exports: DataFrame, history: DataFrame, markets: DataFrame
         .when(F.col("export_amount") == F.col("raw_amount"), "equal")
         .otherwise("different")
     )
-    return exported.join(stored, FEED_DAY, "left").withColumn("status", status).drop("created_dt")
+    return exported.join(stored, FEED_DAY, "left").select(
+        *FEED_DAY, "export_amount", "raw_amount", status.alias("status")
+    )
 
 
 def currency_outliers(
@@ -68,3 +74,14 @@ def currency_outliers(
         .where(F.abs(F.col("ratio") - median) > tolerance * median)
         .select(*ratios.columns, median.alias("median_ratio"), F.col("count").alias("market_count"))
     )
+
+
+def _near_exported_days(history: DataFrame, exported: DataFrame) -> DataFrame:
+    """Leave out raw rows that no exported day can match, if that can be done during the scan."""
+    # A market day is at most one day off the UTC date.
+    first, last = F.date_sub(F.min("gas_day"), 1), F.date_add(F.max("gas_day"), 1)
+    spans = materialize(exported.groupBy(*_SERIES).agg(first.alias("first"), last.alias("last")))
+    if spans.count() > BROADCAST_ROWS:
+        return history
+    is_near = utc_date("gas_day").between(F.col("first"), F.col("last"))
+    return history.join(F.broadcast(spans), _SERIES).where(is_near).select(*history.columns)
