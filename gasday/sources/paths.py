@@ -39,6 +39,10 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete this file or folder. Callers remove only what they made in the same run."""
+        self._files.delete(self._path, True)
+
     def rename(self, target: SharedPath) -> None:
         """Give this file or folder its final name, which must still be free."""
         if target.exists() or not self._files.rename(self._path, target._path):
