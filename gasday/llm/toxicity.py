@@ -25,9 +25,9 @@ GRAM_LENGTHS = (3, 4, 5, 6)
 BUCKETS = 1 << 20
 SAMPLE_BYTES = 3_000_000
 LEARNING_RATE = 0.1
-# Pulls the vectors of n-grams that say little to zero, so that a few texts cannot be memorized.
-SPARSITY = 2e-5
-OUTPUT_DECAY = 1e-5
+DECAY = 1e-5
+# By how many standard errors an n-gram must lean to one label before it gets a vector.
+DOUBT = 2.5
 
 
 @dataclass(frozen=True)
@@ -45,20 +45,17 @@ def fit_toxicity(
     labels: DataFrame,
     bytes_per_label: int = SAMPLE_BYTES,
     dimensions: int = 8,
-    steps: int = 100,
+    steps: int = 200,
 ) -> ToxicityModel:
     """Learn from (`doc_id`, `text`) and (`doc_id`, `toxic`), where `toxic` is 0 or 1.
 
     The model sees at most `bytes_per_label` of distinct whole texts of either label, and weighs
-    the two labels equally. Other labels, null ones and empty texts teach nothing. Without an
-    example of each label, the model finds nothing toxic.
+    the two labels equally. Other labels, null ones and empty texts teach nothing. If the examples
+    do not tell the two labels apart, as when one has none, the model finds nothing toxic.
     """
     known = labels.where(F.col("toxic").isin(0, 1))
     known = known.select("doc_id", F.col("toxic").cast("int").alias("label"))
     shards, targets = _featurize(labelled_sample(documents, known, bytes_per_label))
-    if len(np.unique(targets)) < 2:
-        nothing = np.zeros(0, np.int32), np.zeros((0, dimensions)), np.zeros((dimensions, 2))
-        return ToxicityModel(*nothing, bias=np.array([1.0, -1.0]))
     return _train(shards, targets, dimensions, steps)
 
 
@@ -112,7 +109,8 @@ def _means(bags: SubwordBags, effects: np.ndarray) -> np.ndarray:
 
 def _spread_back(bags: SubwordBags, errors: np.ndarray, size: int) -> np.ndarray:
     """The gradient of `_means`: each n-gram's share of the errors of the texts that have it."""
-    by_word = np.bincount(bags.words, np.repeat(errors, bags.sizes) * bags.times)
+    shares = np.repeat(errors, bags.sizes) * bags.times
+    by_word = np.bincount(bags.words, shares, len(bags.gram_sizes))
     return np.bincount(bags.grams, np.repeat(by_word, bags.gram_sizes), size)
 
 
@@ -120,53 +118,74 @@ def _softmax_of_two(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def _relevance(shards: Sequence[SubwordBags], labels: Sequence[np.ndarray]) -> np.ndarray:
+    """How much more one label uses each n-gram: the square of the log ratio that is certain."""
+    counts = np.ones((2, BUCKETS))
+    for shard, targets in zip(shards, labels):
+        for label in (0, 1):
+            counts[label] += _spread_back(replace(shard, times=1.0), targets == label, BUCKETS)
+    totals = np.maximum(counts.sum(axis=1) - BUCKETS, 1)
+    ratios = np.log(counts[1] / counts[0] * totals[0] / totals[1]) * (counts.sum(axis=0) > 2)
+    return np.maximum(np.abs(ratios) - DOUBT * np.sqrt((1 / counts).sum(axis=0)), 0) ** 2
+
+
+def _restricted(bags: SubwordBags, is_kept: np.ndarray) -> SubwordBags:
+    """The bags with only the kept n-grams, numbered from 0, and only the words that have some."""
+    gram_sizes = sums(is_kept[bags.grams].astype(np.int64), bags.gram_sizes)
+    counts = gram_sizes[bags.words] > 0
+    sizes = sums(counts.astype(np.int64), bags.sizes)
+    grams = (np.cumsum(is_kept) - 1)[bags.grams[is_kept[bags.grams]]]
+    return SubwordBags(sizes, bags.words[counts], bags.times[counts], gram_sizes, grams)
+
+
 def _train(
     shards: Sequence[SubwordBags], targets: np.ndarray, dimensions: int, steps: int
 ) -> ToxicityModel:
-    """Minimize the cross-entropy by Adam, with a group lasso on the vectors.
+    """Minimize the cross-entropy of the vectors and the softmax together, by Adam.
 
-    With two classes only the difference of the logits matters. The vectors are projected on it
-    before they are averaged, which gives the same gradients for a fraction of the work.
+    Each vector is learnt in units of its n-gram's relevance, so weight decay holds doubtful
+    n-grams near zero and a few texts cannot be memorized. With two classes only the difference of
+    the logits matters. The vectors are projected on it before they are averaged, which gives the
+    same gradients for a fraction of the work.
     """
-    is_used = sum(np.bincount(shard.grams, minlength=BUCKETS) for shard in shards) > 0
-    buckets, rows = np.flatnonzero(is_used), np.cumsum(is_used) - 1
-    shards = [replace(shard, grams=rows[shard.grams]) for shard in shards]
-    shard_ends = np.cumsum([len(shard.sizes) for shard in shards])[:-1]
-    importance = 0.5 / np.bincount(targets)[targets]
-
-    signs = np.array([-1, 1], np.float32)
-    vectors = _Adam(np.zeros((dimensions, len(buckets))))
-    weights = _Adam(np.random.default_rng(0).normal(size=(dimensions, 2)))
-    bias = _Adam(np.zeros(2))
+    shard_ends = np.cumsum([len(shard.sizes) for shard in shards], dtype=int)[:-1]
+    relevance = _relevance(shards, np.split(targets, shard_ends))
+    buckets = np.flatnonzero(relevance)
+    if len(buckets) == 0 or len(np.unique(targets)) < 2:
+        nothing = buckets[:0], np.zeros((0, dimensions)), np.zeros((dimensions, 2))
+        return ToxicityModel(*nothing, bias=np.array([1.0, -1.0]))
+    shards = [_restricted(shard, relevance > 0) for shard in shards]
+    scale, importance = relevance[buckets], 0.5 / np.bincount(targets)[targets]
+
+    signs, random = np.array([-1, 1]), np.random.default_rng(0)
+    vectors = _Adam(random.normal(scale=0.01, size=(len(buckets), dimensions)), DECAY)
+    weights, bias = _Adam(random.normal(size=(dimensions, 2)), DECAY), _Adam(np.zeros(2), 0)
     for _ in range(steps):
         direction = weights.values @ signs
-        effects = direction @ vectors.values
+        effects = scale * (vectors.values @ direction)
         margins = np.concatenate([_means(shard, effects) for shard in shards]) + bias.values @ signs
         errors = importance * (_softmax_of_two(margins) - targets)
-        by_gram = sum(
+        by_gram = scale * sum(
             _spread_back(shard, part, len(buckets))
             for shard, part in zip(shards, np.split(errors, shard_ends))
-        ).astype(np.float32)
-
-        weights.step(np.outer(vectors.values @ by_gram, signs) + OUTPUT_DECAY * weights.values)
+        )
+        weights.step(np.outer(by_gram @ vectors.values, signs))
+        vectors.step(np.outer(by_gram, direction))
         bias.step(errors.sum() * signs)
-        vectors.step(np.outer(direction, by_gram), SPARSITY)
-    return ToxicityModel(buckets, vectors.values.T, weights.values, bias.values.astype(float))
+    return ToxicityModel(buckets, scale[:, None] * vectors.values, weights.values, bias.values)
 
 
 class _Adam:
-    """Parameters and their optimizer. The entries of a column share one step size."""
+    """Parameters with the running moments of their gradient."""
 
-    def __init__(self, values: np.ndarray) -> None:
-        self.values = values.astype(np.float32)
-        self._mean, self._square, self._steps = np.zeros_like(self.values), 0.0, 0
+    def __init__(self, values: np.ndarray, decay: float) -> None:
+        self.values, self._decay = values, decay
+        self._mean, self._square, self._steps = 0.0, 0.0, 0
 
-    def step(self, gradient: np.ndarray, lasso: float = 0.0) -> None:
+    def step(self, gradient: np.ndarray) -> None:
+        gradient = gradient + self._decay * self.values
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (np.mean(gradient * gradient, axis=0) - self._square)
-        sizes = LEARNING_RATE / (np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-5)
-        self.values -= sizes / (1 - 0.9**self._steps) * self._mean
-        if lasso:
-            norms = np.linalg.norm(self.values, axis=0) + 1e-12
-            self.values *= np.maximum(1 - sizes * lasso / norms, 0)
+        self._mean = 0.9 * self._mean + 0.1 * gradient
+        self._square = 0.99 * self._square + 0.01 * gradient**2
+        spread = np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-9
+        self.values -= LEARNING_RATE * self._mean / (1 - 0.9**self._steps) / spread
