@@ -27,11 +27,12 @@ from tokenizers import Tokenizer
 from gasday.llm.arrays import Batches, as_bytes, pack, sums, text_slices
 from gasday.llm.frames import texts
 
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 600_000
 DECODED_ROWS = 256
-# A word with the white space before it. No supported pre-tokenizer looks across such chunks.
-# Python counts four control characters as white space that Unicode does not.
-_CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+# A word with the white space before it, and without a comma or full stop that follows a letter.
+# Byte-level pre-tokenizers split there anyway. Python counts four control characters as white
+# space that Unicode does not.
+_CHUNKS = re.compile(r"[^\S\x1c-\x1f]*+(?:[^\s,.]++(?<=[A-Za-z])|[\S\x1c-\x1f]++)|\s+")
 # A symbol that ends a word is spelled this much higher, beyond the byte-level alphabet.
 _WORD_END_SHIFT = 0x200
 _NEVER = 1 << 62
@@ -178,8 +179,14 @@ class TextEncoder:
         normalize = pipeline.normalizer.normalize_str if pipeline.normalizer else str
         split = pipeline.pre_tokenizer.pre_tokenize_str
         compatible = _Memo(lambda pair: vocabulary.compatible(*pair)).__getitem__
-        words = _Memo(lambda word: array("i", vocabulary.encode_word(word, compatible)).tobytes())
-        self._chunks = _Memo(lambda text: b"".join([words[w] for w, _ in split(normalize(text))]))
+
+        def encode_chunk(chunk: str) -> bytes:
+            ids = array("i")
+            for word, _ in split(normalize(chunk)):
+                ids.fromlist(vocabulary.encode_word(word, compatible))
+            return ids.tobytes()
+
+        self._chunks = _Memo(encode_chunk)
         self._added = {token: array("i", [n]).tobytes() for token, n in vocabulary.added.items()}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
