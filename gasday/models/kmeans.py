@@ -1,128 +1,124 @@
 """K-means that does not depend on the luck of one start.
 
-A single start often ends far from the best clustering, and every further one would cost as many
-passes over the data again. So the starts compete on a small weighted summary (Bachem et al.,
-"Scalable k-Means Clustering via Lightweight Coresets"), and only the winner is iterated over
-all rows.
+A single start often ends far from the best clustering, so many compete. They share their passes
+over the data: each pass is one aggregate by start and cluster over all points, and only the
+centres leave the executors.
 """
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_POINTS = 2_000
+from gasday.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
 STARTS = 40
-MAX_PASSES = 50
-TOLERANCE = 1e-4
+MAX_PASSES = 100
+# A start has settled when a pass lowers its sum of squares by less than this share.
+TOLERANCE = 1e-3
 
 
 def cluster(
-    rows: DataFrame,
-    point: str,
-    dimensions: int,
-    clusters: int,
-    summary_points: int = SUMMARY_POINTS,
+    rows: DataFrame, point: str, dimensions: int, clusters: int, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Add `cluster_no`, and the `distance` of the array `point` from the mean of its cluster.
 
     No cluster is empty. With fewer distinct points than `clusters`, each is a cluster of its own.
+    A `RuntimeWarning` tells if some start has not settled after `max_passes`.
     """
-    mean = _means(rows, point, dimensions, F.lit(0))
-    if len(mean) == 0:
+    points = materialize(rows.groupBy(F.col(point).alias("point")).count())
+    if not (clusters := min(clusters, points.count())):
         return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    points, weights = _summarise(rows, point, mean[0], summary_points)
-    centres = _best_start(points, weights, min(clusters, len(points)))
+    centres = np.array(sorted(_settle(points, _seed(points, clusters), max_passes).tolist()))
+
+    placed = rows.withColumn("cluster_no", _nearest(point, centres))
+    mean = F.array(*(F.avg(F.get(point, axis)) for axis in range(dimensions)))
+    means = [found for _, found in sorted(placed.groupBy("cluster_no").agg(mean).collect())]
+    squared = F.get(_squared_distances(point, _literal(means)), F.col("cluster_no"))
+    return placed.withColumn("distance", F.sqrt(squared))
 
-    means = _means(rows, point, dimensions, _nearest(point, centres))
-    for _ in range(MAX_PASSES):
-        if np.abs(means - centres).max() <= TOLERANCE * points.std():
-            break
-        moved = _means(rows, point, dimensions, _nearest(point, means))
-        if len(moved) < len(means):
-            break
-        centres, means = means, moved
-    distance = F.sqrt(F.get(_squared_distances(point, means), F.col("cluster_no")))
-    return rows.withColumn("cluster_no", _nearest(point, centres)).withColumn("distance", distance)
 
+def _literal(values: list) -> Column:
+    """Nested lists of doubles, built in one call instead of one per number."""
 
-def _squared_distances(point: str, centres: np.ndarray) -> Column:
+    def spell(value: list | float) -> str:
+        return f"array({', '.join(map(spell, value))})" if isinstance(value, list) else f"{value!r}D"
+
+    return F.expr(spell(values))
+
+
+def _squared_distances(point: str, centres: Column) -> Column:
     def from_centre(centre: Column) -> Column:
         gaps = F.zip_with(point, centre, lambda own, other: own - other)
         return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
 
-    return F.transform(F.lit(centres.tolist()), from_centre)
+    return F.transform(centres, from_centre)
 
 
 def _nearest(point: str, centres: np.ndarray) -> Column:
-    numbered = F.transform(
-        _squared_distances(point, centres), lambda gap, place: F.struct(gap, place.alias("place"))
-    )
-    return F.array_min(numbered)["place"]
-
-
-def _means(rows: DataFrame, point: str, dimensions: int, cluster_no: Column) -> np.ndarray:
-    """The mean of each non-empty cluster, in cluster order."""
-    mean = F.array(*(F.avg(F.get(point, axis)) for axis in range(dimensions)))
-    found = rows.withColumn("cluster_no", cluster_no).groupBy("cluster_no").agg(mean).collect()
-    return np.array([mean for _, mean in sorted(found)])
+    gaps = _squared_distances(point, _literal(centres.tolist()))
+    return F.array_min(F.transform(gaps, lambda gap, n: F.struct(gap, n.alias("place"))))["place"]
 
 
-def _summarise(
-    rows: DataFrame, point: str, mean: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most `size` distinct points, and weights with which they stand in for all rows.
+def _seed(points: DataFrame, clusters: int) -> np.ndarray:
+    """The k-means++ centres of all starts, each drawn by its squared distance from the others.
 
-    Half of a point's chance comes from its distance to the mean, so small remote clusters are
-    not missed. The draw is by hash, and so the same in every run.
+    The point whose odds are highest over an exponential variate wins a draw. The variate comes
+    from a hash, so every run draws the same.
     """
-    spread = F.col("count") * _squared_distances(point, mean[None])[0]
-    distinct = rows.groupBy(point).count().withColumn("spread", spread)
-    all_rows, all_spread = distinct.agg(F.sum("count"), F.sum("spread")).first()
-    chance = F.col("count") / all_rows + F.col("spread") / (all_spread or 1.0)
-    luck = (F.shiftrightunsigned(F.xxhash64(point), 11) + 1) / 2**53
-    drawn = (
-        distinct.select(point, "count", chance, (chance / luck).alias("priority"))
-        .orderBy(F.desc("priority"))
-        .take(size + 1)
-    )
-    points, counts, chances, _ = map(np.array, zip(*sorted(drawn[:size])))
-    threshold = drawn[size]["priority"] if len(drawn) > size else 0.0
-    return points, counts * np.maximum(1, threshold / chances)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    starts = (_seed(points, weights, clusters, random) for _ in range(STARTS))
-    settled = (_settle(points, weights, centres) for centres in starts)
-    best = min(settled, key=lambda centres: weights @ _gaps(points, centres).min(axis=1))
-    return np.array(sorted(best.tolist()))
-
-
-def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
-
-
-def _seed(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """The k-means++ start: each centre is drawn in proportion to its distance from the others."""
-    chosen, odds = [], weights
+    luck = (F.shiftrightunsigned(F.xxhash64("point", "start", "centres"), 12) + 0.5) / 2**52
+    chosen: list[list[list[float]]] = [[] for _ in range(STARTS)]
     for _ in range(clusters):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _gaps(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's passes on the summary, ended before any would empty a cluster."""
-    nearest = _gaps(points, centres).argmin(axis=1)
-    for _ in range(MAX_PASSES):
-        shares = np.eye(len(centres))[nearest].T * weights
-        moved = shares @ points / shares.sum(axis=1, keepdims=True)
-        nearest = _gaps(points, moved).argmin(axis=1)
-        if np.array_equal(moved, centres) or len(set(nearest)) < len(centres):
+        starts = F.posexplode(_literal(chosen).cast("array<array<array<double>>>"))
+        gap = F.coalesce(F.array_min(_squared_distances("point", F.col("centres"))), F.lit(1.0))
+        winner = F.max_by("point", F.col("count") * gap / -F.log(luck))
+        drawn = points.select("*", starts.alias("start", "centres")).groupBy("start").agg(winner)
+        for start, centre in drawn.collect():
+            chosen[start].append(centre)
+    return np.array(chosen)
+
+
+def _settle(points: DataFrame, seeds: np.ndarray, max_passes: int) -> np.ndarray:
+    """The best centres after Lloyd's passes. A start ends before a pass would empty a cluster."""
+    settled, costs, moving = seeds.copy(), np.full(len(seeds), np.inf), dict(enumerate(seeds))
+    for _ in range(max_passes):
+        for start, totals in _cluster_totals(points, moving).items():
+            centres, cost = moving.pop(start), totals[:, 1].sum()
+            if totals[:, 0].all():
+                if 0 < cost < (1 - TOLERANCE) * costs[start]:
+                    moving[start] = totals[:, 2:] / totals[:, :1]
+                settled[start], costs[start] = centres, cost
+        if not moving:
             break
-        centres = moved
-    return centres
+    else:
+        message = f"{len(moving)} k-means starts had not settled after {max_passes} passes"
+        warnings.warn(message, RuntimeWarning, stacklevel=3)
+    return settled[costs.argmin()]
+
+
+def _cluster_totals(points: DataFrame, starts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """For each start and cluster: its number of points, their squared distances, and their sum."""
+    clusters, dimensions = next(iter(starts.values())).shape
+    sums = ["size", "cost", *(f"axis_{axis}" for axis in range(dimensions))]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(starts), clusters, len(sums)))
+        for batch in batches:
+            found = batch["point"].flatten().to_numpy().reshape(-1, dimensions)
+            for own, centres in zip(totals, starts.values()):
+                gaps = ((found[:, None] - centres) ** 2).sum(axis=2)
+                members = np.eye(clusters)[gaps.argmin(axis=1)].T * batch["count"].to_numpy()
+                own += members @ np.column_stack([np.ones(len(found)), gaps.min(axis=1), found])
+        cells = totals.reshape(-1, len(sums))
+        yield pa.record_batch([np.arange(len(cells)), *cells.T], ["cell", *sums])
+
+    partial = points.mapInArrow(add_up, ", ".join(["cell long", *(f"{s} double" for s in sums)]))
+    cells = np.array(sorted(partial.groupBy("cell").sum(*sums).collect()))
+    return dict(zip(starts, cells[:, 1:].reshape(len(starts), clusters, -1)))

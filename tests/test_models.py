@@ -150,14 +150,24 @@ def test_markets_that_differ_only_in_size_share_a_cluster(spark):
     assert [number for _, number in found] == [1, 1, 0, 0, 0]
 
 
-def test_a_small_remote_cluster_survives_the_summary(spark):
+def test_a_small_remote_cluster_is_found_among_thousands_of_points(spark):
     centres = [(0, 0)] * 1500 + [(10, 0)] * 1000 + [(0, 10)] * 500 + [(500, 500)] * 3
     points = np.random.default_rng(0).normal(centres).tolist()
     rows = spark.createDataFrame([(point,) for point in points], ["point"])
-    found = cluster(rows, "point", dimensions=2, clusters=4, summary_points=60)
+    found = cluster(rows, "point", dimensions=2, clusters=4)
     assert values(found.groupBy("cluster_no").count(), "count") == [3, 500, 1000, 1500]
 
 
+def test_overlapping_clusters_come_near_the_optimum_or_report_that_they_did_not_settle(spark):
+    points = np.random.default_rng(0).random((10_000, 2)).tolist()
+    rows = spark.createDataFrame([(point,) for point in points], ["point"])
+    distances = np.array(values(cluster(rows, "point", dimensions=2, clusters=4), "distance"))
+    # The best cut of a unit square is into quarters, with a mean squared distance of 1/24.
+    assert (distances**2).mean() < 1.05 / 24
+    with pytest.warns(RuntimeWarning, match="not settled after 2 passes"):
+        cluster(rows, "point", dimensions=2, clusters=4, max_passes=2)
+
+
 def test_planted_faults_rank_first_and_moves_of_the_whole_hub_do_not(spark):
     pick, rows = random.Random(0), []
     # By day: the column that is scaled in the first market, the factor, and the signal to blame.
