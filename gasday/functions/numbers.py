@@ -47,9 +47,19 @@ def to_mart_scale(amount: Column) -> Column:
 
 
 def exact_difference(left: Column, right: Column) -> Column:
-    """`left - right` for mart decimals. Only amounts from 1e27 on fall back to nine decimals."""
+    """`left - right` for mart decimals, to the last one; null if that is too large for their type.
+
+    Amounts that leave no room for a carry are subtracted as whole numbers of the last decimal.
+    """
+
+    def in_units(amount: Column) -> Column:
+        whole = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
+        return whole * 10**MART_SCALE + (amount % 1 * 10**MART_SCALE).cast("bigint")
+
+    units = F.try_subtract(in_units(left), in_units(right)).cast("string")
     return F.coalesce(
-        left.try_cast(_ADDEND) - right.try_cast(_ADDEND), (left - right).try_cast(MART_DECIMAL)
+        left.try_cast(_ADDEND) - right.try_cast(_ADDEND),
+        F.concat(units, F.lit(f"e-{MART_SCALE}")).try_cast(MART_DECIMAL),
     )
 
 

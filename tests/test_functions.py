@@ -82,6 +82,10 @@ def test_mart_scale_cuts_toward_zero(spark):
 def test_differences_keep_the_last_decimal_and_survive_huge_amounts(spark):
     one = F.lit(1).cast("decimal(38,10)")
     cases = {"1.0000000001": Decimal("1e-10"), "5e27": 5 * 10**27 - 1, None: None}
+    nines = "9" * 27
+    cases[f"{nines}9.0000000001"] = Decimal(f"{nines}8.0000000001")
+    cases[f"-{nines}8.9999999999"] = Decimal(f"-{nines}9.9999999999")
+    cases[f"-{nines}9.5"] = None
     check(spark, lambda amount: numbers.exact_difference(amount, one), cases, "decimal(38,10)")
 
 
