@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from gasday.functions.basics import let
 
-# A Unicode noncharacter: reserved for use inside programs, so no feed sends it.
-_MARK = "\ufdd0"
+# A Unicode noncharacter, with a letter after it that tells a kept number from one that was sent.
+_MARK = "﷐"
+_NUMBER_MARK, _SENT_MARK = f"{_MARK}n", f"{_MARK}s"
+# The character itself, or its JSON escape unless that backslash is itself escaped.
+_ANY_MARK = rf"{_MARK}|(?<!\\)(?:\\\\)*+\\u[fF][dD][dD]0"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SHORT_NUMBER = r"[-\d.]{1,38}+(?![-+\d.eE])"
@@ -34,7 +37,9 @@ def parse_document(text: Column) -> Column:
     place if nothing trails the value. Numbers that would lose digits are kept as marked strings;
     `json_type`, `written` and `json_text` show them as the numbers they were.
     """
-    exact = F.regexp_replace(text, _NEXT_WIDE_NUMBER, f'$1"{_MARK}$2"')
+    suspect = text.contains(_MARK) | text.contains("\\u")
+    escaped = F.when(suspect, F.regexp_replace(text, _ANY_MARK, "$0s")).otherwise(text)
+    exact = F.regexp_replace(escaped, _NEXT_WIDE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     return F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_MARK}"]')))
 
 
@@ -60,12 +65,17 @@ def member_texts(value: Column) -> Column:
 
 def written(texts: Column, key: Column | str) -> Column:
     """A member's decoded string or its JSON text; null if it is null or absent."""
-    return F.btrim(texts[key], F.lit(_MARK))
+    return as_sent(texts[key])
+
+
+def as_sent(text: Column) -> Column:
+    """A string or key of a parsed document without the marks that parsing put into it."""
+    return F.replace(F.replace(text, F.lit(_NUMBER_MARK)), F.lit(_SENT_MARK), F.lit(_MARK))
 
 
 def json_type(value: Column) -> Column:
     """One of null, boolean, number, string, array and object."""
-    is_marked = F.try_variant_get(value, "$", "string").startswith(_MARK)
+    is_marked = F.try_variant_get(value, "$", "string").startswith(_NUMBER_MARK)
     return let(
         F.schema_of_variant(value),
         lambda kind: F.when(kind == "VOID", "null")
@@ -78,4 +88,4 @@ def json_type(value: Column) -> Column:
 
 
 def json_text(value: Column) -> Column:
-    return F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1")
+    return as_sent(F.regexp_replace(F.to_json(value), f'"{_NUMBER_MARK}([^"]*)"', "$1"))

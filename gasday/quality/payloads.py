@@ -52,4 +52,5 @@ def schema_drift(responses: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataF
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
+        .withColumn("key_name", documents.as_sent(F.col("key_name")))
     )

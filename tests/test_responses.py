@@ -139,3 +139,15 @@ def test_contradictory_declarations_are_refused(spark):
     counted = Feed("counted", "day", (Field("n", "trade_volume", FieldType.INTEGER),))
     with pytest.raises(ValueError, match="disagree"):
         parse(spark, [], feeds=(VOLUMES, counted))
+
+
+@pytest.mark.parametrize("as_escape", [False, True])
+def test_the_character_that_marks_numbers_is_ordinary_data(spark, as_escape):
+    noted = VOLUMES.extended(Field("note", "note", FieldType.STRING))
+    notes = ["﷐", "a﷐", "﷐n5", "﷐s﷐", "\\﷐", "\\ufdd0"]
+    sent = [{"gasDay": "2025-01-30", "tradeVolume": 1e-7, "note": note} for note in notes]
+    sent += [sent[0] | {"tradeVolume": text} for text in ("﷐5", "﷐n5")]
+    items = parse_items(spark, [json.dumps(item, ensure_ascii=as_escape) for item in sent], noted)
+    assert [item["record"]["note"] for item in items[:-2]] == notes
+    assert [item["status"] for item in items[-2:]] == ["not_number"] * 2
+    assert [json.loads(item["content"]) for item in items[-2:]] == sent[-2:]
