@@ -7,8 +7,8 @@ import inspect
 import json
 import os
 import typing
-from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +23,7 @@ from gasday.session import build_session
 from gasday.sources.data_folder import query_raw_tables, read_markets, read_table
 from gasday.sources.service import FeedService, request_ticket
 from gasday.sources.warehouse import Warehouse
-from gasday.streaming.loading import keep_mart_current
+from gasday.streaming.loading import start_mart
 from gasday.streaming.runtime import read_folder
 
 
@@ -40,6 +40,14 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--out", help="write the result to this new folder, instead of showing it")
     result.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE")
 
+    freeing = argparse.ArgumentParser(add_help=False)
+    freeing.add_argument(
+        "--keep",
+        type=lambda hours: timedelta(hours=float(hours)),
+        metavar="HOURS",
+        help="free the versions that were superseded at least this long ago",
+    )
+
     commands.add_parser("list", help="describe the named queries").set_defaults(command=_list)
 
     run = commands.add_parser("run", parents=[result], help="run a named query on a data folder")
@@ -52,7 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("data_dir")
     sql.set_defaults(command=_sql)
 
-    daily = commands.add_parser("daily", help="ingest both feeds, refresh the mart and dashboard")
+    daily = commands.add_parser(
+        "daily", parents=[freeing], help="ingest both feeds, refresh the mart and dashboard"
+    )
     daily.add_argument("data_dir", help="holds load_runs or markets, and any landed feed_responses")
     daily.add_argument("warehouse")
     daily.add_argument("--day", type=date.fromisoformat, help="run all markets for this day")
@@ -63,7 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--views", metavar="DATABASE", help="expose the dashboard as catalog views")
     daily.set_defaults(command=_daily)
 
-    follow = commands.add_parser("follow", help="keep the mart current as responses land")
+    follow = commands.add_parser(
+        "follow", parents=[freeing], help="keep the mart current as responses land"
+    )
     follow.add_argument("landing", help="a folder of Parquet files with responses")
     follow.add_argument("warehouse")
     follow.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
@@ -112,6 +124,10 @@ def _daily(arguments: argparse.Namespace) -> int:
     refresh_dashboard(warehouse)
     if arguments.views:
         warehouse.dashboard.expose(arguments.views)
+    if arguments.keep is not None:
+        for table in (warehouse.mart, warehouse.dashboard):
+            for folder in table.versions.free(arguments.keep):
+                print(f"no longer needed: {folder}")
     print(f"{outcomes.get('succeeded', 0)} runs succeeded, {outcomes.get('failed', 0)} failed")
     return int("failed" in outcomes)
 
@@ -119,7 +135,8 @@ def _daily(arguments: argparse.Namespace) -> int:
 def _follow(arguments: argparse.Namespace) -> None:
     spark = build_session()
     responses = read_folder(spark, arguments.landing, FEED_RESPONSES)
-    keep_mart_current(Warehouse(spark, arguments.warehouse), responses, arguments.every)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    start_mart(warehouse, responses, arguments.every, retention=arguments.keep).awaitTermination()
 
 
 def _ticket(login_url: str | None) -> str:
@@ -149,6 +166,8 @@ def _typed(text: str, hint: object) -> object:
         return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
     if date in kinds:
         return date.fromisoformat(text)
+    if any(typing.get_origin(kind) is Mapping for kind in kinds):
+        return json.loads(text)
     return json.loads(text.lower()) if int in kinds or bool in kinds else text
 
 

@@ -40,14 +40,16 @@ def compact_history(history: Mapping[Feed, DataFrame], target: Warehouse) -> Non
     concurrently(target.spark, compact, history)
 
 
-def first_load_candidates(warehouse: Warehouse, feed: Feed, loads: Iterable[str]) -> DataFrame:
+def first_load_candidates(
+    warehouse: Warehouse, feed: Feed, loads: Iterable[str], of_runs: bool = False
+) -> DataFrame:
     """Few enough raw rows to read daily, among which is every first load of a day in `loads`.
 
     The winners so far are kept in a table that notes which loads it stands for. Further loads are
     read next to it, and folded into it once there are two. So a refresh reads about one row per
     day, however many times the history has reloaded it.
     """
-    table, raw, loads = warehouse.first_loads(feed), warehouse.raw(feed), set(loads)
+    table, raw, loads = warehouse.first_loads(feed, of_runs), warehouse.raw(feed), set(loads)
     version = table.versions.current()
     folded = set(json.loads(version.label or "[]"))
     if not folded <= loads:

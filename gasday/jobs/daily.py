@@ -11,14 +11,15 @@ from gasday.feeds import FEEDS, PRICES, VOLUMES, Feed
 from gasday.jobs.compaction import first_load_candidates
 from gasday.jobs.ingest import ingest_responses
 from gasday.jobs.mart import publish_mart
-from gasday.operators.load_windows import plan_windows
+from gasday.operators.load_windows import catch_up_windows, plan_windows, slice_count
 from gasday.operators.mart import build_mart
 from gasday.operators.skew import join_strategy
 from gasday.operators.versions import one_load_per_day, undated
-from gasday.schemas import RUN, RUN_FEED
+from gasday.quality.coverage import uncovered
+from gasday.schemas import MARKET_FEED, RUN, RUN_FEED
 from gasday.session import materialize
 from gasday.sources.data_folder import stack_feeds
-from gasday.sources.deliveries import Period, job_name, logged_during
+from gasday.sources.deliveries import DAILY_JOBS, job_name, logged_during
 from gasday.sources.service import FeedService, fetch_windows
 from gasday.sources.warehouse import Warehouse
 
@@ -28,7 +29,8 @@ def run_daily(warehouse: Warehouse, runs: DataFrame, source: DataFrame | FeedSer
 
     A run succeeds if both of its feeds gave accepted answers. A failed run keeps the raw rows
     that it did get but refreshes nothing: a market's new rows reach the mart only up to the last
-    response of its successful runs.
+    response of its successful runs, in this job or any other. From the live service the job first
+    fetches what skipped runs and lost slices of earlier jobs have left uncovered.
 
     Loads are named after the runs, so a repeat of the job, even after a stop between steps,
     tells its own earlier rows from the stored history and comes to the same mart.
@@ -37,33 +39,50 @@ def run_daily(warehouse: Warehouse, runs: DataFrame, source: DataFrame | FeedSer
         table.create()
     job = job_name(runs)
     stored = {feed: _stored_before(warehouse, feed, job) for feed in FEEDS}
-    windows = materialize(plan_windows(runs, stack_feeds(stored.get)))
+    history = stack_feeds(lambda feed: DataFrame.unionByName(*stored[feed]))
+    windows = materialize(plan_windows(runs, history))
 
     if isinstance(source, FeedService):
-        responses = fetch_windows(windows, source, warehouse.landing, job)
-        length = F.unix_seconds("window_end") - F.unix_seconds("window_start")
-        answers_needed = F.ceil(length / source.slice_length.total_seconds())
+        missed = materialize(catch_up_windows(unfetched_time(warehouse, windows)))
+        caught_up = fetch_windows(missed, source, warehouse.landing)
+        responses = caught_up.unionByName(fetch_windows(windows, source, warehouse.landing))
+        answers_needed = slice_count(source.slice_length)
     else:
         responses = source.join(windows.hint(join_strategy(windows)), RUN_FEED, "left_semi")
         answers_needed = F.lit(1)
-    ingest_responses(warehouse, responses, job=job, check_stored_ids=False)
+    period = ingest_responses(warehouse, responses, job=job, check_stored_ids=False)
 
     attempt = job + uuid.uuid4().hex
-    verdicts = logged_during(warehouse.response_log, Period.of(responses))
-    warehouse.run_log.append(run_outcomes(windows, verdicts, answers_needed), attempt)
-    report = warehouse.run_log.read([attempt])
+    verdicts = logged_during(warehouse.response_log, period)
+    warehouse.window_log.append(_answered(windows, verdicts, answers_needed), attempt)
+    warehouse.run_log.append(run_outcomes(warehouse.window_log.read([attempt])), attempt)
 
     def usable(feed: Feed) -> DataFrame:
-        table = warehouse.raw(feed)
-        new_rows = table.read(table.loads(job)).select(*stored[feed].columns)
-        return stored[feed].unionByName(_released(new_rows, report))
+        table, (given, of_runs) = warehouse.raw(feed), stored[feed]
+        of_runs = of_runs.unionByName(table.read(table.loads(job)).select(*given.columns))
+        return given.unionByName(_released(of_runs, warehouse.run_log.read()))
 
     publish_mart(warehouse.mart, build_mart(usable(PRICES), usable(VOLUMES)))
-    return report
+    return warehouse.run_log.read([attempt])
 
 
-def run_outcomes(windows: DataFrame, verdicts: DataFrame, answers_needed: Column) -> DataFrame:
-    """Each run as succeeded or failed, from the `accepted` flags of its distinct responses.
+def unfetched_time(warehouse: Warehouse, upcoming: DataFrame | None = None) -> DataFrame:
+    """The gaps in all that a warehouse's jobs have asked for, slice by slice.
+
+    `upcoming` windows count as covered, so that the time before them shows as a gap.
+    """
+    bounds = {f"window_{end}": F.col(f"{end}_text").cast("timestamp") for end in ("start", "end")}
+    slices = warehouse.landing.read().withColumns({**bounds, "answered": F.col("accepted")})
+    columns = [*MARKET_FEED, *bounds, "answered"]
+    asked = warehouse.window_log.read().select(*columns).unionByName(slices.select(*columns))
+    if upcoming is not None:
+        asked = asked.unionByName(upcoming.withColumn("answered", F.lit(True)).select(*columns))
+    asked = asked.where(F.col("window_end") > F.col("window_start"))
+    return uncovered(asked, asked.where("answered"))
+
+
+def run_outcomes(windows: DataFrame) -> DataFrame:
+    """Each run as succeeded or failed, from whether its windows were answered.
 
     `loaded_until` is the time of a successful run's last accepted response.
     """
@@ -71,45 +90,45 @@ def run_outcomes(windows: DataFrame, verdicts: DataFrame, answers_needed: Column
     def feeds_where(condition: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("feed")))), ",")
 
+    succeeded = F.every("answered")
+    return windows.groupBy(*RUN).agg(
+        F.when(succeeded, "succeeded").otherwise("failed").alias("status"),
+        feeds_where(F.col("backfill")).alias("backfilled_feeds"),
+        feeds_where(~F.col("answered")).alias("failed_feeds"),
+        F.when(succeeded, F.max("answered_at")).alias("loaded_until"),
+    )
+
+
+def _answered(windows: DataFrame, verdicts: DataFrame, answers_needed: Column) -> DataFrame:
+    """Add whether each window has enough accepted responses, and the time of its last."""
     answers = (
         verdicts.where("accepted")
         .groupBy(*RUN_FEED)
         .agg(F.count("*").alias("answers"), F.max("received_at").alias("answered_at"))
     )
-    succeeded = F.col("failed_feeds") == ""
-    return (
-        windows.join(answers, RUN_FEED, "left")
-        .groupBy(*RUN)
-        .agg(
-            feeds_where(F.col("backfill")).alias("backfilled_feeds"),
-            feeds_where(F.zeroifnull("answers") < answers_needed).alias("failed_feeds"),
-            F.max("answered_at").alias("answered_at"),
-        )
-        .select(
-            *RUN,
-            F.when(succeeded, "succeeded").otherwise("failed").alias("status"),
-            "backfilled_feeds",
-            "failed_feeds",
-            F.when(succeeded, F.col("answered_at")).alias("loaded_until"),
-        )
-    )
+    answered = F.zeroifnull("answers") >= answers_needed
+    return windows.join(answers, RUN_FEED, "left").withColumn("answered", answered)
 
 
-def _stored_before(warehouse: Warehouse, feed: Feed, job: str) -> DataFrame:
-    """What counts of a feed's history without the loads of `job` itself."""
-    loads = [load for load in warehouse.raw(feed).loads() if not load.startswith(job)]
-    return first_load_candidates(warehouse, feed, loads)
+def _stored_before(warehouse: Warehouse, feed: Feed, job: str) -> tuple[DataFrame, DataFrame]:
+    """What counts of a feed's history: what it was given, and what other daily jobs loaded."""
+    table = warehouse.raw(feed)
+    of_runs = set(table.loads(DAILY_JOBS))
+    return (
+        first_load_candidates(warehouse, feed, set(table.loads()) - of_runs),
+        first_load_candidates(warehouse, feed, of_runs - set(table.loads(job)), of_runs=True),
+    )
 
 
-def _released(new_rows: DataFrame, report: DataFrame) -> DataFrame:
-    """The first new load of each day, unless it came after its market's last successful run.
+def _released(rows: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The first load of each day, unless it came after its market's last successful run.
 
     If a day's first load is too late then so are all its others, so the reloads can collapse
     before they meet the per-market limit.
     """
-    limits = report.groupBy("market_id").agg(F.max("loaded_until").alias("loaded_until"))
+    limits = run_log.groupBy("market_id").agg(F.max("loaded_until").alias("loaded_until"))
     return (
-        undated(one_load_per_day(new_rows))
+        undated(one_load_per_day(rows))
         .join(limits, "market_id")
         .where(F.col("created_dt") <= F.col("loaded_until"))
         .drop("loaded_until")

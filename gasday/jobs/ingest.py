@@ -1,8 +1,8 @@
 """Loading responses and downloaded files into the append-only tables.
 
 Every job logs the deliveries that it has handled, and skips them when they come again. The log
-is written last, and a load is named after its deliveries: a job that stopped midway and is given
-the same input writes only what is still missing.
+is written last, under the name of the load. So a load that the log lacks is one that a stopped job
+left behind, and the next job appends none of its deliveries again, whatever else it is given.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +23,20 @@ from gasday.operators.exports import parse_exports, valid_lines
 from gasday.operators.responses import (
     VALID,
     accepted_rows,
+    first_invalid_index,
     parse_responses,
     rejection_reason,
     unnest_items,
 )
 from gasday.session import cached, concurrently
 from gasday.sources.data_folder import read_markets, read_table, table_path
-from gasday.sources.deliveries import Period, fingerprint, first_deliveries, logged_during
+from gasday.sources.deliveries import (
+    Period,
+    first_deliveries,
+    has_period,
+    logged_during,
+    without_unlogged,
+)
 from gasday.sources.paths import SharedPath
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
@@ -38,15 +47,19 @@ def append_raw(
 ) -> None:
     """Append all of `rows` or none, refusing a null `gas_day` and a repeated `id`.
 
-    A missing table is created. Rows without ids get random UUIDs whose first digits are drawn once
-    per load. Only stored ids with those digits can clash, so the history is filtered for them
-    rather than shuffled. Recurring jobs turn `check_stored_ids` off, to save even that scan.
+    A missing table is created. Rows without ids get random UUIDs whose first digits follow from
+    the name of their load. Only stored ids with those digits can clash, so other ingested loads
+    are not opened, and copied history is filtered rather than shuffled. Recurring jobs turn
+    `check_stored_ids` off, to save even that scan.
     """
-    stored = table.read() if check_stored_ids else table.read([])
-    if "id" not in rows.columns:
-        head = uuid.uuid4().hex[:8]
+    loads = table.loads() if check_stored_ids else []
+    if "id" in rows.columns:
+        stored = table.read(loads)
+    else:
+        head = _id_head(load or uuid.uuid4().hex)
         rows = rows.withColumn("id", F.overlay(F.uuid(), F.lit(head), 1))
-        stored = stored.where(F.col("id").startswith(head))
+        rivals = [other for other in loads if not has_period(other) or _id_head(other) == head]
+        stored = table.read(rivals).where(F.col("id").startswith(head))
     # In day order, a scan for some days can skip most of a load that also holds backfills.
     in_day_order = rows.sortWithinPartitions("gas_day")
     table.append(in_day_order, load, partial(require_raw_keys, stored=stored))
@@ -76,14 +89,16 @@ def ingest_responses(
     *,
     job: str = "",
     check_stored_ids: bool = True,
-) -> None:
+) -> Period:
     """Append the items of accepted responses to their feed's raw table.
 
     One bad item rejects its whole response, which the response log records with its reason and
-    body; other responses still load. The names of the new loads start with `job`.
+    body; other responses still load. The names of the new loads start with `job`. The result is
+    the period in which the log has these responses.
     """
-    with _response_load(warehouse, responses, feeds, job) as (parsed, load):
-        _append_by_feed(warehouse, feeds, accepted_rows(parsed), load, check_stored_ids)
+    with _response_load(warehouse, responses, feeds, job) as load:
+        _append_by_feed(warehouse, feeds, accepted_rows(load.parsed), load, check_stored_ids)
+    return Period.of_load(load.name)
 
 
 def ingest_with_quarantine(
@@ -94,19 +109,20 @@ def ingest_with_quarantine(
     A response without an `items` array is quarantined whole, as bad_envelope at index -1.
     """
     origin = ("response_id", "market_id", "feed", "received_at")
-    with _response_load(warehouse, responses, feeds) as (parsed, load):
-        items = unnest_items(parsed, *origin)
+    with _response_load(warehouse, responses, feeds) as load:
+        items = unnest_items(load.parsed, *origin)
         valid = items.where(F.col("status") == VALID).withColumnRenamed("received_at", "created_dt")
         bad_items = items.where(F.col("status") != VALID).select(
             *origin, "item_index", F.col("status").alias("reason"), "content"
         )
-        bad_envelopes = parsed.where(F.isnull("items")).select(
+        bad_envelopes = load.parsed.where(F.isnull("items")).select(
             *origin,
             F.lit(-1).alias("item_index"),
             F.lit("bad_envelope").alias("reason"),
             F.col("body").alias("content"),
         )
-        warehouse.quarantine.append(bad_items.unionByName(bad_envelopes), load)
+        refused = load.missing_from(warehouse.quarantine, bad_items.unionByName(bad_envelopes))
+        warehouse.quarantine.append(refused, load.name)
         _append_by_feed(warehouse, feeds, valid, load, check_stored_ids=True)
 
 
@@ -115,42 +131,65 @@ def ingest_exports(warehouse: Warehouse, exports: DataFrame, delimiter: str = ";
     log, period = warehouse.export_log, Period.of(exports)
     unseen = first_deliveries(exports, "export_id", logged_during(log, period))
     new = parse_exports(unseen, delimiter)
-    with _logged_load(new, log, period, "export_id", "content") as (parsed, load):
-        warehouse.export_rows.append(valid_lines(parsed.where("accepted")), load)
+    with _logged_load(new, log, period, "export_id", "content") as load:
+        table, lines = warehouse.export_rows, valid_lines(load.parsed.where("accepted"))
+        table.append(load.missing_from(table, lines), load.name)
+
+
+@dataclass(frozen=True)
+class _Load:
+    """The `parsed` deliveries that a job is appending, each known by its `key`."""
+
+    name: str
+    parsed: DataFrame
+    key: str
+    log: AppendTable
+
+    def missing_from(self, table: AppendTable, rows: DataFrame) -> DataFrame:
+        return without_unlogged(rows, self.key, table, self.log, Period.of_load(self.name))
 
 
 def _response_load(
     warehouse: Warehouse, responses: DataFrame, feeds: tuple[Feed, ...], job: str = ""
-) -> AbstractContextManager[tuple[DataFrame, str]]:
+) -> AbstractContextManager[_Load]:
     """A response that was rejected only because its feed was not yet declared counts as new."""
     log, period = warehouse.response_log, Period.of(responses)
     declared = F.col("feed").isin([feed.name for feed in feeds])
     settled = ~(declared & F.col("reason").eqNullSafe("unknown_feed"))
     new = first_deliveries(responses, "response_id", logged_during(log, period).where(settled))
-    return _logged_load(parse_responses(new, feeds), log, period, "response_id", "body", job)
+    parsed = parse_responses(new, feeds).withColumns(
+        {"item_index": first_invalid_index(), "item_count": F.array_size("items")}
+    )
+    return _logged_load(parsed, log, period, "response_id", "body", job)
 
 
 @contextmanager
 def _logged_load(
     parsed: DataFrame, log: AppendTable, period: Period, key: str, text: str, job: str = ""
-) -> Iterator[tuple[DataFrame, str]]:
+) -> Iterator[_Load]:
     """Parse deliveries once for all of a load's writes, and log them when those have succeeded."""
     parsed = parsed.withColumns(
         {"reason": rejection_reason(), text: F.when(~F.col("accepted"), F.col(text))}
     )
+    load = _Load(period.name_load(job + uuid.uuid4().hex), parsed, key, log)
     with cached(parsed):
-        load = job + fingerprint(parsed, key, "outcome")
-        yield parsed, load
-        log.append(parsed, period.name_load(load))
+        # Writes that run side by side would each parse what is not cached yet.
+        parsed.count()
+        yield load
+        log.append(parsed, load.name)
 
 
 def _append_by_feed(
-    warehouse: Warehouse, feeds: Iterable[Feed], rows: DataFrame, load: str, check_stored_ids: bool
+    warehouse: Warehouse, feeds: Iterable[Feed], rows: DataFrame, load: _Load, check_stored_ids: bool
 ) -> None:
     """The feeds are written side by side, and the failure of one does not stop the other."""
 
     def append(feed: Feed) -> None:
-        own_rows = rows.where(F.col("feed") == feed.name)
-        append_raw(warehouse.raw(feed), own_rows, load, check_stored_ids)
+        table, own_rows = warehouse.raw(feed), rows.where(F.col("feed") == feed.name)
+        append_raw(table, load.missing_from(table, own_rows), load.name, check_stored_ids)
 
     concurrently(rows.sparkSession, append, feeds)
+
+
+def _id_head(load: str) -> str:
+    return sha256(load.encode()).hexdigest()[:8]

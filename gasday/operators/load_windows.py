@@ -95,7 +95,7 @@ def slice_requests(windows: DataFrame, length: timedelta = SLICE) -> DataFrame:
     """Cut each window into adjoining requests of at most `length`, with their JSON bodies."""
     step = int(length.total_seconds())
     start, end = F.unix_seconds("window_start"), F.unix_seconds("window_end")
-    body = F.struct(F.col("start_text").alias("startDate"), F.col("end_text").alias("endDate"))
+    bounds = F.timestamp_seconds("from"), F.timestamp_seconds(F.least(F.col("from") + step, end))
     return (
         windows.where(end > start)
         .select("*", F.posexplode(F.sequence(start, end - 1, F.lit(step))).alias("place", "from"))
@@ -104,13 +104,24 @@ def slice_requests(windows: DataFrame, length: timedelta = SLICE) -> DataFrame:
             "feed",
             (F.col("place") + 1).alias("slice_no"),
             "market_id",
-            iso_text(F.timestamp_seconds("from")).alias("start_text"),
-            iso_text(F.timestamp_seconds(F.least(F.col("from") + step, end))).alias("end_text"),
+            iso_text(bounds[0]).alias("start_text"),
+            iso_text(bounds[1]).alias("end_text"),
+            request_body(*bounds).alias("request_body"),
         )
-        .withColumn("request_body", F.to_json(body))
     )
 
 
+def slice_count(length: timedelta) -> Column:
+    """Into how many requests `slice_requests` cuts a window."""
+    seconds = F.unix_seconds("window_end") - F.unix_seconds("window_start")
+    return F.ceil(seconds / length.total_seconds())
+
+
+def request_body(start: Column | str, end: Column | str) -> Column:
+    """The JSON that asks the service for the time between two instants."""
+    return F.to_json(F.struct(iso_text(start).alias("startDate"), iso_text(end).alias("endDate")))
+
+
 def scan_windows(responses: DataFrame, windows: DataFrame) -> DataFrame:
     """The valid items that lie in their run's window, from its start up to but not at its end."""
     bounds, day = ["window_start", "window_end"], F.col("gas_day")

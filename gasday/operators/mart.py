@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasday.feeds import LIRA, MART_MEASURES, MART_PRICES, VOLUME
+from gasday.feeds import LIRA, MART_MEASURES, MART_PRICES, PRICES, VOLUME, VOLUMES
 from gasday.functions.basics import total
-from gasday.functions.dates import on_utc_days
 from gasday.functions.numbers import to_mart_scale
-from gasday.operators.skew import BROADCAST_ROWS
 from gasday.operators.versions import Keep, dated, load_order, one_load_per_day
 from gasday.operators.zones import one_load_per_market_day
 from gasday.schemas import MARKET_DAY, MART_DECIMAL
-from gasday.session import materialize
 
 
 def build_mart(
@@ -55,39 +52,35 @@ def build_instant_mart(prices: DataFrame, volumes: DataFrame) -> DataFrame:
     )
 
 
-def build_days(
-    prices: DataFrame, volumes: DataFrame, days: DataFrame, max_days: int = BROADCAST_ROWS
-) -> DataFrame:
-    """The rows that `build_mart` gives for the listed market days only.
+def day_winners(prices: DataFrame, volumes: DataFrame) -> DataFrame:
+    """In one pass, each market day's first load of either feed, and when it was last `loaded_at`.
 
-    Only raw rows between the first and last listed day are read. A short list is broadcast and
-    thins them during the scan; a long one is applied after the reloads have collapsed.
+    A winner is a struct under its feed's name, and of two winners the lower one wins.
     """
-    days = materialize(days.select(*MARKET_DAY))
-    count, first, last = days.agg(F.count("*"), F.min("gas_day"), F.max("gas_day")).first()
-    prices, volumes = (raw.where(on_utc_days("gas_day", first, last)) for raw in (prices, volumes))
-    if count > max_days:
-        return build_mart(prices, volumes).join(days, MARKET_DAY, "left_semi")
+    raw = {PRICES.name: prices, VOLUMES.name: volumes}
+    first, second = (dated(rows).withColumn("feed", F.lit(name)) for name, rows in raw.items())
+    winners = (
+        load_order(rows).winner(among=F.col("feed") == name).alias(name)
+        for name, rows in raw.items()
+    )
+    days = first.unionByName(second, allowMissingColumns=True).groupBy(*MARKET_DAY)
+    return days.agg(*winners, F.max("created_dt").alias("loaded_at"))
 
-    def listed(raw: DataFrame) -> DataFrame:
-        rows = dated(raw).join(F.broadcast(days), MARKET_DAY, "left_semi")
-        return load_order(raw).pick(rows, MARKET_DAY)
 
-    return _join_days(listed(prices), listed(volumes))
+def merge_winners(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The `day_winners` of two sets of loads together."""
+    winners = (F.min(feed.name).alias(feed.name) for feed in (PRICES, VOLUMES))
+    days = earlier.unionByName(later).groupBy(*MARKET_DAY)
+    return days.agg(*winners, F.max("loaded_at").alias("loaded_at"))
 
 
-def days_loaded_since(mart_rows: DataFrame, prices: DataFrame, volumes: DataFrame) -> DataFrame:
-    """The market days with a raw row that is newer than their market's last refresh."""
-    loads = [dated(raw).select(*MARKET_DAY, "created_dt") for raw in (prices, volumes)]
-    refreshed = mart_rows.groupBy("market_id").agg(F.max("ts").alias("refreshed_at"))
+def mart_of_winners(days: DataFrame) -> DataFrame:
+    """The rows that `build_mart` gives for the days of `day_winners`."""
+    price, volume = F.col(PRICES.name), F.col(VOLUMES.name)
     return (
-        loads[0]
-        .unionByName(loads[1])
-        .groupBy(*MARKET_DAY)
-        .agg(F.max("created_dt").alias("loaded_at"))
-        .join(refreshed, "market_id", "left")
-        .where(F.isnull("refreshed_at") | (F.col("loaded_at") > F.col("refreshed_at")))
-        .select(*MARKET_DAY)
+        days.where(price.isNotNull() & volume.isNotNull())
+        .withColumns({**{name: price[name] for name in MART_PRICES}, VOLUME: volume[VOLUME]})
+        .select(*MARKET_DAY, *mart_measures())
     )
 
 

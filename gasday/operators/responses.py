@@ -78,6 +78,11 @@ def rejection_reason() -> Column:
     return F.when(~F.col("accepted"), F.coalesce(first_fault, "outcome"))
 
 
+def first_invalid_index() -> Column:
+    """The position of a parsed response's first bad item, from 0; null if it has none."""
+    return F.nullif(F.array_position(F.transform("items", is_invalid), True), F.lit(0)) - 1
+
+
 def unnest_items(parsed: DataFrame, *carried: str | Column) -> DataFrame:
     """One row per item: the carried columns, `item_index`, `status`, `content` and its record."""
     rows = parsed.select(*carried, F.posexplode("items").alias("item_index", "item"))

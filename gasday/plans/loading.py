@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from gasday.feeds import FEEDS, MEASURES, PRICES, VOLUMES, Feed, Field, FieldType
 from gasday.jobs import ingest
+from gasday.jobs.backfill import backfill_empty_histories
 from gasday.jobs.compaction import compact_history
+from gasday.jobs.daily import unfetched_time
 from gasday.operators.load_windows import (
     catch_up_windows,
     plan_windows,
@@ -19,7 +22,6 @@ from gasday.operators.load_windows import (
 from gasday.operators.responses import VALID
 from gasday.plans import audits
 from gasday.sources.data_folder import query_raw_tables, read_history, read_table, stack_feeds
-from gasday.sources.deliveries import job_name
 from gasday.sources.service import FeedService, fetch_windows
 from gasday.sources.warehouse import Warehouse
 
@@ -50,7 +52,11 @@ def request_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catch_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that would fetch the time which skipped and failed runs have left uncovered."""
-    gaps = audits.unfetched_intervals(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.window_log.loads() or warehouse.landing.is_declared():
+        gaps = unfetched_time(warehouse)
+    else:
+        gaps = audits.unfetched_intervals(spark, data_dir)
     return slice_requests(catch_up_windows(gaps)).drop("run_id")
 
 
@@ -58,9 +64,8 @@ def live_feed_fetch(
     spark: SparkSession, data_dir: str, service: FeedService, output_dir: str | None = None
 ) -> DataFrame:
     """Fetch every run's windows from the service in parallel; return the landed responses."""
-    job = job_name(read_table(spark, data_dir, "load_runs"))
     landing = Warehouse.at(spark, output_dir).landing
-    return fetch_windows(load_window_plan(spark, data_dir), service, landing, job)
+    return fetch_windows(load_window_plan(spark, data_dir), service, landing)
 
 
 def feed_window_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +110,31 @@ def ingest_with_quarantine(
     )
 
 
+def rejected_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ingest both feeds; return the logged rejections with their reason, item and body."""
+    warehouse = Warehouse.at(spark, output_dir)
+    ingest.ingest_responses(warehouse, read_table(spark, data_dir, "feed_responses"))
+    rejected = warehouse.response_log.read().where(~F.col("accepted"))
+    return rejected.select(*rejected.drop("accepted", "body").columns, "body")
+
+
+def backfill_until_loaded(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    parameters: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Repeat each empty history's backfill, all or nothing, until it loads; return the attempts."""
+    warehouse = Warehouse.at(spark, output_dir)
+    ingest.copy_history(warehouse, data_dir)
+    runs, answers = (read_table(spark, data_dir, name) for name in ("load_runs", "feed_responses"))
+    attempts = backfill_empty_histories(warehouse, runs, answers, headers, parameters)
+    return attempts.drop("request_body", "request_query", "request_headers")
+
+
 def ingest_delimited_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from gasday.jobs.ingest import copy_history
 from gasday.jobs.mart import (
     collapse_versions,
     publish_mart,
+    refresh_nightly,
     replace_month,
     upsert_mart,
+    upsert_new_loads,
     zero_filled_mart,
 )
 from gasday.operators.mart import build_instant_mart, build_mart, compare_marts
@@ -108,7 +111,10 @@ def mart_collapse_versions(
 def mart_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the days that new loads touch into a copy of the stored mart; return the result."""
     mart = _copy_of_stored_mart(spark, data_dir, output_dir)
-    changes = upsert_mart(mart, *read_raw(spark, data_dir))
+    if output_dir == data_dir:
+        changes = upsert_new_loads(Warehouse(spark, data_dir))
+    else:
+        changes = upsert_mart(mart, *read_raw(spark, data_dir))
     action = (
         F.when(F.isnull("merged"), "kept")
         .when(F.col("rows_merged") > 1, "replaced")
@@ -135,6 +141,20 @@ def mart_replace_month(
     return daily_rows(mart.read()).drop("ts").withColumn("reloaded", reloaded)
 
 
+def mart_retention(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    nights: int = 3,
+    retention_hours: int = 24,
+) -> DataFrame:
+    """Refresh the mart night after night and free superseded versions; return those it holds."""
+    mart = Warehouse.at(spark, output_dir).mart
+    refresh_nightly(mart, *read_raw(spark, data_dir), nights, timedelta(hours=retention_hours))
+    held = reduce(DataFrame.unionByName, map(mart.read, mart.versions.held()), mart.read().limit(0))
+    return held.select("ts", *held.drop("ts").columns)
+
+
 def mart_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full refresh would add to, remove from and change in the stored mart."""
     return compare_marts(read_daily(spark, data_dir), build_mart(*read_raw(spark, data_dir)))

@@ -13,7 +13,8 @@ from gasday.operators.responses import parse_responses
 from gasday.operators.series import in_day_order
 from gasday.operators.skew import earlier_max
 from gasday.operators.versions import dated, one_load_per_day
-from gasday.schemas import MARKET_DAY, RUN, RUN_FEED
+from gasday.schemas import MARKET_DAY, MARKET_FEED, RUN, RUN_FEED
+from gasday.session import materialize
 
 
 def feed_coverage(prices: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -83,49 +84,52 @@ def feed_freshness(history: DataFrame, markets: DataFrame, max_days_behind: int
             F.max(F.when(own, F.col("created_dt"))).alias("last_loaded"),
         )
 
-    today = history.agg(utc_date(F.max("created_dt"))).scalar()
     status = (
         F.when(F.isnull("last_day"), "empty")
         .when(F.col("days_behind") > max_days_behind, "stale")
         .otherwise("current")
     )
     listed = markets.select("market_id", F.lit(True).alias("listed"))
-    return (
+    feeds = materialize(
         history.unionByName(listed, allowMissingColumns=True)
         .groupBy("market_id")
         .agg(F.count("listed").alias("listings"), F.array(*map(latest, FEEDS)).alias("feeds"))
         .select("market_id", (F.col("listings") > 0).alias("is_listed"), F.inline("feeds"))
         .select("feed", "market_id", "is_listed", "last_day", "last_loaded")
-        .withColumn("days_behind", F.datediff(today, "last_day"))
-        .withColumn("status", status)
     )
+    today = feeds.agg(utc_date(F.max("last_loaded"))).scalar()
+    behind = feeds.withColumn("days_behind", F.datediff(today, "last_day"))
+    return behind.withColumn("status", status)
 
 
 def unfetched_intervals(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """The time within each market's runs that no accepted response of a feed has covered.
-
-    A gap opens wherever a cover starts after all earlier ones have ended. Empty covers at both
-    ends of the market's span make the leading and trailing gaps come out the same way.
-    """
+    """The time within each market's runs that no accepted response of a feed has covered."""
     runs = runs.where(F.col("interval_end") > F.col("interval_start"))
+    runs = runs.withColumnRenamed("interval_end", "window_end")
     fetched = parse_responses(responses).where("accepted").select(*RUN_FEED).distinct()
-    covers = runs.join(fetched, RUN).select(
-        "market_id",
-        "feed",
-        window_start(is_forced()).alias("start"),
-        F.col("interval_end").alias("end"),
-    )
-    spans = runs.groupBy("market_id").agg(
-        F.array(F.min("interval_start"), F.max("interval_end")).alias("ends")
+    return uncovered(
+        per_feed(runs).withColumnRenamed("interval_start", "window_start"),
+        runs.join(fetched, RUN).withColumn("window_start", window_start(is_forced())),
     )
+
+
+def uncovered(wanted: DataFrame, covers: DataFrame) -> DataFrame:
+    """Per market and feed, the gaps that windows leave from the first `wanted` one to the last.
+
+    A gap opens wherever a cover starts after all earlier ones have ended. Empty covers at both
+    ends of the span make the leading and trailing gaps come out the same way.
+    """
+    span = F.array(F.min("window_start"), F.max("window_end")).alias("span")
     ends = (
-        per_feed(spans)
-        .select("market_id", "feed", F.explode("ends").alias("start"))
-        .withColumn("end", F.col("start"))
+        wanted.groupBy(*MARKET_FEED)
+        .agg(span)
+        .select(*MARKET_FEED, F.explode("span").alias("window_start"))
+        .withColumn("window_end", F.col("window_start"))
     )
+    windows = ends.unionByName(covers.select(*ends.columns))
     return (
-        earlier_max(covers.unionByName(ends), ["market_id", "feed"], "start", "end")
-        .withColumnsRenamed({"earlier_max": "gap_start", "start": "gap_end"})
+        earlier_max(windows, MARKET_FEED, "window_start", "window_end")
+        .withColumnsRenamed({"earlier_max": "gap_start", "window_start": "gap_end"})
         .where(F.col("gap_start") < F.col("gap_end"))
-        .select("market_id", "feed", "gap_start", "gap_end")
+        .select(*MARKET_FEED, "gap_start", "gap_end")
     )

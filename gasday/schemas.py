@@ -16,6 +16,7 @@ MART_DECIMAL = f"decimal(38,{MART_SCALE})"
 
 MARKET_DAY = ["market_id", "gas_day"]
 FEED_DAY = ["feed", *MARKET_DAY]
+MARKET_FEED = ["market_id", "feed"]
 MARKET_MONTH = ["market_id", "month"]
 RUN = ["run_id", "market_id"]
 RUN_FEED = [*RUN, "feed"]

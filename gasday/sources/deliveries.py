@@ -6,6 +6,7 @@ log from the same period, and the rest of the log need not be opened.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from gasday.sources.tables import AppendTable
 
+# What the names of the loads of all daily jobs start with.
+DAILY_JOBS = "runs-"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -45,6 +49,11 @@ class Period:
         return self.first <= other.last and other.first <= self.last
 
 
+def has_period(load: str) -> bool:
+    """Whether a load was made from deliveries, and so is named after their period."""
+    return re.search(r"_-?\d+_-?\d+$", load) is not None
+
+
 def logged_during(log: AppendTable, period: Period, without_load: str | None = None) -> DataFrame:
     """The entries of a log that were received in a period."""
     loads = [load for load in log.loads() if period.overlaps(Period.of_load(load))]
@@ -58,12 +67,17 @@ def first_deliveries(deliveries: DataFrame, key: str, seen: DataFrame) -> DataFr
     return deliveries.dropDuplicates([key]).join(seen.select(key), key, "left_anti")
 
 
-def fingerprint(rows: DataFrame, *columns: str) -> str:
-    """A name for a set of distinct rows, so that a repeated job finds the loads it has made."""
-    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*columns)))).first()
-    return f"{count}x{digest or 0}"
+def without_unlogged(
+    rows: DataFrame, key: str, table: AppendTable, log: AppendTable, period: Period
+) -> DataFrame:
+    """Leave out the deliveries that a stopped job appended to `table` but did not get to log."""
+    unlogged = filter(has_period, sorted(set(table.loads()) - set(log.loads())))
+    if loads := [load for load in unlogged if period.overlaps(Period.of_load(load))]:
+        return rows.join(table.read(loads).select(key).distinct(), key, "left_anti")
+    return rows
 
 
 def job_name(runs: DataFrame) -> str:
     """What the names of all loads that are made for these runs start with."""
-    return f"runs-{fingerprint(runs, 'run_id')}-"
+    count, digest = runs.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("run_id")))).first()
+    return f"{DAILY_JOBS}{count}x{digest or 0}-"

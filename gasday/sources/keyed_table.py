@@ -1,4 +1,4 @@
-"""The result table of a stream, in which a batch rewrites only the keys that it touches."""
+"""A table in which an update reads and rewrites only the keys that it touches."""
 
 from __future__ import annotations
 
@@ -7,17 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gasday.schemas import Schema, conform
-from gasday.sources.tables import PublishedTable
-
-MAX_PENDING_UPDATES = 20
+from gasday.schemas import Schema
+from gasday.sources.tables import MAX_PENDING_WRITES, MonthlyTable, PublishedTable
 
 
 class KeyedTable:
     """An update supersedes all earlier rows of its keys.
 
-    Updates are published next to the older rows and resolved on reading. When `max_pending` have
-    piled up, the next one rewrites the table without the superseded rows.
+    Updates are published next to the older rows and resolved on reading. When more than
+    `max_pending` have piled up, the superseded rows are dropped. If `by_month` names a key that is
+    a day or an instant, reading and dropping are confined to the months of the touched keys.
     """
 
     def __init__(
@@ -26,31 +25,35 @@ class KeyedTable:
         path: str,
         schema: Schema,
         keys: Sequence[str],
-        max_pending: int = MAX_PENDING_UPDATES,
+        max_pending: int = MAX_PENDING_WRITES,
+        by_month: str | None = None,
     ) -> None:
-        self.table = PublishedTable(spark, path, {**schema, "update_no": "bigint"})
+        layout = spark, path, {**schema, "update_no": "bigint"}
+        self.table = MonthlyTable(*layout, by_month, keys) if by_month else PublishedTable(*layout)
         self.keys = list(keys)
         self.max_pending = max_pending
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows of all keys, or of the keys that occur in `among`."""
-        rows = self.table.read()
-        if among is not None:
-            rows = rows.join(among.select(*self.keys).distinct(), self.keys, "left_semi")
+        if among is None:
+            rows = self.table.read()
+        else:
+            touched = among.select(*self.keys).distinct()
+            rows = self.table.read_near(among).join(touched, self.keys, "left_semi")
         return self._newest(rows).select(*self.table.schema).drop("update_no")
 
     def update(self, rows: DataFrame, batch: str) -> None:
         """Publish `rows` under their keys, noting the batch that they came from."""
-        version = self.table.versions.current()
-        rows = conform(rows.withColumn("update_no", F.lit(version.number + 1)), self.table.schema)
-        if len(version.writes) < self.max_pending:
-            self.table.add(rows, label=batch)
-        else:
-            self.table.replace(self._newest(self.table.read().unionByName(rows)), label=batch)
+        number = self.table.versions.current().number + 1
+        self.table.add(rows.withColumn("update_no", F.lit(number)), label=batch)
+        self.table.compact(self._newest, self.max_pending)
+
+    def last_batch(self) -> str | None:
+        return self.table.versions.current().label
 
     def has_batch(self, batch: str) -> bool:
         """Whether `batch` made the last update; a stream only ever replays its last batch."""
-        return self.table.versions.current().label == batch
+        return self.last_batch() == batch
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         place = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("update_no")))

@@ -9,6 +9,9 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What this process has named or written itself, which is all that it ever removes.
+_own: set[str] = set()
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -39,9 +42,17 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def remove(self) -> None:
-        """Delete this file or folder. Callers remove only what they made in the same run."""
-        self._files.delete(self._path, True)
+    def new_child(self) -> SharedPath:
+        """An unused name in this folder, for something that this process is about to write."""
+        child = self / uuid.uuid4().hex
+        _own.add(child.uri)
+        return child
+
+    def remove_if_own(self) -> None:
+        """Delete this if it is a `new_child` or a published text of this very process."""
+        if self.uri in _own:
+            self._files.delete(self._path, True)
+            _own.discard(self.uri)
 
     def rename(self, target: SharedPath) -> None:
         """Give this file or folder its final name, which must still be free."""
@@ -64,6 +75,7 @@ class SharedPath:
         finally:
             stream.close()
         draft.rename(self)
+        _own.add(self.uri)
 
     @cached_property
     def _path(self) -> JavaObject:

@@ -6,7 +6,6 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
@@ -38,7 +37,9 @@ DATA_HEADERS = {
 }
 TICKET_HEADER = "TGT"
 
-_REQUEST = [*RUN_FEED, "slice_no"]
+# A request is known by its bounds, since its number changes if its window is planned anew.
+_REQUEST = [*RUN_FEED, "start_text", "end_text"]
+_SLICE = [*_REQUEST, "slice_no"]
 _ANSWERS_IN_MEMORY = 500
 
 
@@ -72,7 +73,10 @@ def request_ticket(url: str, username: str, password: str, transport: Transport
 
 @dataclass(frozen=True)
 class FeedService:
-    """Where and how to fetch. `urls` has one URL per feed name, which may hold `{market_id}`."""
+    """Where and how to fetch. `urls` has one URL per feed name, which may hold `{market_id}`.
+
+    `headers` add to the usual ones or replace them, and `parameters` are added to every URL.
+    """
 
     urls: Mapping[str, str]
     ticket: str = field(repr=False)
@@ -82,11 +86,15 @@ class FeedService:
     backoff_seconds: float = 1.0
     timeout_seconds: float = 60.0
     transport: Transport = http_post
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    parameters: Mapping[str, str] = field(default_factory=dict)
 
     def ask(self, feed: str, market_id: int, body: str) -> Answer:
         """Send one request. Timeouts, throttling and server errors are retried with backoff."""
         url = self.urls[feed].format(market_id=market_id)
-        headers = {**DATA_HEADERS, TICKET_HEADER: self.ticket}
+        if self.parameters:
+            url += ("&" if "?" in url else "?") + urllib.parse.urlencode(self.parameters)
+        headers = {**DATA_HEADERS, TICKET_HEADER: self.ticket, **self.headers}
         attempt = 1
         while True:
             try:
@@ -99,41 +107,41 @@ class FeedService:
             attempt += 1
 
 
-def fetch_windows(
-    windows: DataFrame, service: FeedService, landing: AppendTable, job: str = ""
-) -> DataFrame:
-    """Fetch every window in slices, land the answers, and return all that `job` has landed.
+def fetch_windows(windows: DataFrame, service: FeedService, landing: AppendTable) -> DataFrame:
+    """Fetch every window in slices, land the answers, and return all that those slices have had.
 
     Answers are written before anything reads them, so no later step calls the service again.
-    Failures are landed too. Repeating a job asks only for the slices without an accepted answer.
+    Failures are landed too. A slice that has an accepted answer is not asked for again, whichever
+    job got it.
     """
     landing.create()
-    pending = slice_requests(windows, service.slice_length)
-    if earlier := landing.loads(job):
-        answered = parse_responses(landing.read(earlier)).where("accepted")
-        pending = pending.join(answered.select(*_REQUEST), _REQUEST, "left_anti")
-    highest_id = landing.read().agg(F.max("response_id")).first()[0] or 0
+    requests, landed = slice_requests(windows, service.slice_length), landing.read()
+    pending = requests.join(landed.where("accepted"), _REQUEST, "left_anti")
+    highest_id = landed.agg(F.max("response_id")).first()[0] or 0
+    earlier = landed.join(requests, _REQUEST, "left_semi")
+    lowest_id = earlier.agg(F.min("response_id")).first()[0] or highest_id + 1
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), _ANSWERS_IN_MEMORY):
                 yield _answer(service, batch.iloc[start : start + _ANSWERS_IN_MEMORY])
 
-    answered_columns = {name: landing.schema[name] for name in (*_REQUEST, *Answer._fields)}
+    answered_columns = {name: landing.schema[name] for name in (*_SLICE, *Answer._fields)}
     responses = (
-        pending.select(*_REQUEST, "request_body")
-        .repartition(service.connections, *_REQUEST)
+        pending.repartition(service.connections, *_REQUEST)
         .mapInPandas(send, ddl(answered_columns))
         .withColumn("response_id", F.monotonically_increasing_id() + highest_id + 1)
     )
-    landing.append(responses, job + uuid.uuid4().hex)
-    return landing.read(landing.loads(job))
+    landing.append(parse_responses(responses))
+    # Ids rise from load to load, so this spares the bodies of older ones.
+    recent = landing.read().where(F.col("response_id") >= lowest_id)
+    return recent.join(requests, _REQUEST, "left_semi").select(*landing.schema)
 
 
 def _answer(service: FeedService, requests: pd.DataFrame) -> pd.DataFrame:
     answers = map(service.ask, requests["feed"], requests["market_id"], requests["request_body"])
     frame = pd.DataFrame(answers, index=requests.index)
-    return requests[_REQUEST].join(frame.astype({"http_status": "Int32"}))
+    return requests[_SLICE].join(frame.astype({"http_status": "Int32"}))
 
 
 def _is_passing_failure(status: int | None) -> bool:

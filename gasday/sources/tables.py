@@ -2,23 +2,30 @@
 
 Spark's own append shows files as they are moved in, and its overwrite clears the target before
 the replacement exists. Here rows are written to a hidden folder, checked, and made visible by a
-single rename. Nothing is ever deleted. Each table expects one writer at a time.
+single rename. A process deletes nothing but what it has written itself. Each table expects one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gasday.functions.dates import month_of, utc_date
 from gasday.schemas import Schema, conform, ddl
 from gasday.session import SKIPPABLE_TIMESTAMPS, concurrently, defaults
 from gasday.sources.paths import SharedPath
 
+MAX_PENDING_WRITES = 20
+
 Check = Callable[[DataFrame], None]
 
 
@@ -39,6 +46,10 @@ class ParquetTable:
             if self.schema.get(name, kind) != kind:
                 raise ValueError(f"{self.folder.uri} stores {name} as {kind}")
 
+    def is_declared(self) -> bool:
+        """Whether the folder was created as such a table, and is not just Parquet files."""
+        return (self.folder / "_schema.json").exists()
+
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         self.create()
         with defaults(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
@@ -76,20 +87,24 @@ class AppendTable(ParquetTable):
         load = load or uuid.uuid4().hex
         if self.has_load(load):
             return
-        staged = f"_staging/{uuid.uuid4().hex}"
-        self._write(conform(rows, self.schema), staged)
-        if check:
-            check(self._read([staged]))
-        (self.folder / staged).rename(self.folder / f"load={load}")
+        staged = _new_folder(self.folder, "_staging")
+        try:
+            self._write(conform(rows, self.schema), staged)
+            if check:
+                check(self._read([staged]))
+            (self.folder / staged).rename(self.folder / f"load={load}")
+        finally:
+            (self.folder / staged).remove_if_own()
 
 
 @dataclass(frozen=True)
 class Version:
-    """The data folders that make up a table at one moment, and its writer's note on them."""
+    """The data folders that make up a table from the second `since` on, and its writer's note."""
 
     number: int = 0
     folders: Sequence[str] = ()
     label: str | None = None
+    since: float = 0
 
     @property
     def writes(self) -> set[str]:
@@ -101,20 +116,56 @@ class Versions:
     """Numbered pointer files. The highest tells readers which data folders are current."""
 
     def __init__(self, table_folder: SharedPath) -> None:
-        self.folder = table_folder / "_versions"
+        self.folder, self.data = table_folder / "_versions", table_folder / "_data"
 
     def current(self) -> Version:
         names = self.folder.names("*.json")
-        if not names:
-            return Version()
-        return Version(**json.loads((self.folder / names[-1]).read_text()))
+        return self._load(names[-1]) if names else Version()
 
-    def commit(self, after: Version, folders: Sequence[str], label: str | None = None) -> Version:
+    def held(self) -> list[Version]:
+        """The versions that have not been freed, oldest first."""
+        oldest = max(self.folder.names("*.first"), default="")
+        return [self._load(name) for name in self.folder.names("*.json") if name > oldest]
+
+    def commit(
+        self,
+        after: Version,
+        folders: Sequence[str],
+        label: str | None = None,
+        at: datetime | None = None,
+    ) -> Version:
         """Publish the successor of `after`; fails if another writer has done so meanwhile."""
-        version = Version(after.number + 1, list(folders), label)
+        since = at.timestamp() if at else time.time()
+        version = Version(after.number + 1, list(folders), label, since)
         (self.folder / f"{version.number:010d}.json").publish_text(json.dumps(vars(version)))
         return version
 
+    def unused_folders(self) -> list[str]:
+        """The data of freed versions and of abandoned writes that is still there."""
+        used = {write for version in self.held() for write in version.writes}
+        return [(self.data / write).uri for write in self.data.names("*") if write not in used]
+
+    def free(self, retention: timedelta) -> list[str]:
+        """Free the versions that were superseded `retention` or more before the current one began.
+
+        They are first struck off by one small file, so a stop leaves every held version whole.
+        Unused data that this process wrote is then deleted. What earlier processes wrote is
+        returned instead, for its owner to delete.
+        """
+        held = self.held()
+        due = [v.number for v in held if v.since <= held[-1].since - retention.total_seconds()]
+        if due and due[-1] > held[0].number:
+            first = f"{due[-1]:010d}.first"
+            (self.folder / first).publish_text("")
+            for name in filter(first.__gt__, self.folder.names("*")):
+                (self.folder / name).remove_if_own()
+        for folder in self.unused_folders():
+            SharedPath(self.data.spark, folder).remove_if_own()
+        return self.unused_folders()
+
+    def _load(self, name: str) -> Version:
+        return Version(**json.loads((self.folder / name).read_text()))
+
 
 class PublishedTable(ParquetTable):
     """A table whose readers see the previous version until the next one is complete."""
@@ -136,25 +187,42 @@ class PublishedTable(ParquetTable):
         """The current or a given version. The result is unaffected by later writes."""
         return self._read((version or self.versions.current()).folders)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of every partition that one of `rows` would be stored in."""
+        return self.read()
+
     def replace(
-        self, rows: DataFrame, *, check: Check | None = None, label: str | None = None
+        self,
+        rows: DataFrame,
+        *,
+        check: Check | None = None,
+        label: str | None = None,
+        at: datetime | None = None,
     ) -> None:
         """Publish `rows` in place of all earlier ones, unless `check` raises on seeing them."""
-        self._publish(rows, lambda folder: False, check, label)
+        self._publish(rows, lambda folder: False, check, label, at)
 
     def add(self, rows: DataFrame, *, label: str | None = None) -> None:
         """Publish `rows` next to the earlier ones, which are not rewritten."""
         self._publish(rows, lambda folder: True, None, label)
 
+    def compact(
+        self,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_pending: int = MAX_PENDING_WRITES,
+    ) -> None:
+        """Rewrite the partitions of more than `max_pending` writes as what `resolve` leaves."""
+        version = self.versions.current()
+        partitions = {folder: tuple(folder.split("/")[2:]) for folder in version.folders}
+        writes = Counter(partitions.values())
+        if crowded := {folder for folder, name in partitions.items() if writes[name] > max_pending}:
+            rows = resolve(self._read(sorted(crowded)))
+            self._publish(rows, lambda folder: folder not in crowded, None, version.label)
+
     def clear(self) -> None:
         """Remove all rows and keep the table."""
         self.versions.commit(self.versions.current(), [])
 
-    def unused_folders(self) -> list[str]:
-        """Data that the current version does not need, to be deleted when no job is running."""
-        data, used = self.folder / "_data", self.versions.current().writes
-        return [(data / write).uri for write in data.names("*") if write not in used]
-
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort rows into files, adding the `partition_by` columns."""
         return rows
@@ -165,9 +233,10 @@ class PublishedTable(ParquetTable):
         keeps: Callable[[str], bool],
         check: Check | None = None,
         label: str | None = None,
+        at: datetime | None = None,
     ) -> None:
         before = self.versions.current()
-        written = [f"_data/{uuid.uuid4().hex}"]
+        written = [_new_folder(self.folder, "_data")]
         self._write(self._lay_out(conform(rows, self.schema)), written[0], self.partition_by)
         for column in self.partition_by:
             written = [
@@ -177,7 +246,34 @@ class PublishedTable(ParquetTable):
             ]
         if check:
             check(self._read(written))
-        self.versions.commit(before, [*filter(keeps, before.folders), *written], label)
+        self.versions.commit(before, [*filter(keeps, before.folders), *written], label, at)
+
+
+class MonthlyTable(PublishedTable):
+    """A published table with a folder per UTC month of `time`, and files sorted by `sort_by`."""
+
+    partition_by = ("utc_month",)
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, time: str, sort_by: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.time, self.sort_by = time, sort_by
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        folders = self.versions.current().folders
+        touched = rows.select(self._month().cast("string")).distinct().collect() if folders else []
+        months = {month for (month,) in touched}
+        return self._read([folder for folder in folders if folder.rpartition("=")[2] in months])
+
+    def _month(self) -> Column:
+        return month_of(self.time if self.schema[self.time] == "date" else utc_date(self.time))
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing splits large months and merges small ones, without a pass to sample them."""
+        (month,) = self.partition_by
+        by_month = rows.withColumn(month, self._month()).hint("rebalance", month)
+        return by_month.sortWithinPartitions(month, *self.sort_by)
 
 
 class PublishedSet:
@@ -189,7 +285,7 @@ class PublishedSet:
         self.versions = Versions(self.folder)
 
     def replace(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
-        before, parent = self.versions.current(), f"_data/{uuid.uuid4().hex}"
+        before, parent = self.versions.current(), _new_folder(self.folder, "_data")
 
         def write(name: str) -> None:
             tables[name].write.parquet((self.folder / parent / name).uri)
@@ -211,3 +307,8 @@ class PublishedSet:
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`"
             )
+
+
+def _new_folder(table: SharedPath, parent: str) -> str:
+    """An unused folder under one of a table's own, relative to the table."""
+    return f"{parent}/{(table / parent).new_child().uri.rpartition('/')[2]}"

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasday.feeds import MEASURES, Feed
-from gasday.functions.dates import month_of
 from gasday.schemas import (
     FEED_EXPORTS,
     FEED_RESPONSES,
     MARKET_DAY,
+    MARKET_FEED,
     MARKETS,
     MART_ROWS,
     RAW_DECIMAL,
@@ -23,9 +23,11 @@ from gasday.schemas import (
 )
 from gasday.session import scratch_folder
 from gasday.sources.data_folder import table_path
-from gasday.sources.tables import AppendTable, Check, PublishedSet, PublishedTable
+from gasday.sources.keyed_table import KeyedTable
+from gasday.sources.tables import AppendTable, Check, MonthlyTable, PublishedSet, PublishedTable
 
 _ITEM_PLACE: Schema = {"response_id": "bigint", "item_index": "int"}
+_WINDOW: Schema = {"window_start": "timestamp", "window_end": "timestamp"}
 
 
 class RawTable(AppendTable):
@@ -39,10 +41,11 @@ class RawTable(AppendTable):
         super().append(rows.withColumns(untraced), load, check)
 
 
-class MartTable(PublishedTable):
+class MartTable(MonthlyTable):
     """The mart, with a folder per month and files in the order of `sort_by`.
 
-    A day may have several rows. The one with the highest `ts` supersedes the others.
+    A day may have several rows. The one with the highest `ts` supersedes the others. A writer that
+    knows the table's highest `ts` leaves it as the version's label.
     """
 
     partition_by = ("month",)
@@ -54,8 +57,7 @@ class MartTable(PublishedTable):
         schema: Schema = MART_ROWS,
         sort_by: Sequence[str] = MARKET_DAY,
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.sort_by = sort_by
+        super().__init__(spark, path, schema, "gas_day", sort_by)
 
     def widened(self, columns: Schema, sort_by: Sequence[str] = MARKET_DAY) -> MartTable:
         """The same table for a job that stores more columns. Other readers don't see them."""
@@ -67,12 +69,17 @@ class MartTable(PublishedTable):
 
     def next_ts(self) -> datetime:
         """A refresh time in whole seconds that supersedes every stored row."""
+        if label := self.versions.current().label:
+            return later_ts(datetime.fromisoformat(label))
         newest = self.read().agg(F.max(F.unix_seconds("ts"))).first()[0] or 0
         return later_ts(datetime.fromtimestamp(newest, UTC))
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
+        if self.sort_by[0] != "gas_day":
+            return super()._lay_out(rows)
+        # Laid out by day, each file gets a range of days of its own.
         order = ("month", *self.sort_by)
-        by_month = rows.withColumn("month", month_of("gas_day"))
+        by_month = rows.withColumn("month", self._month())
         return by_month.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -102,9 +109,13 @@ class Warehouse:
     def raw(self, feed: Feed) -> RawTable:
         return RawTable(self.spark, self.path(feed.table), feed)
 
-    def first_loads(self, feed: Feed) -> PublishedTable:
-        """The first raw row of each market day, which spares the daily job the whole history."""
-        return PublishedTable(self.spark, self.path(f"first_{feed.name}"), raw_schema(feed))
+    def first_loads(self, feed: Feed, of_runs: bool = False) -> PublishedTable:
+        """The first raw row of each market day, which spares the daily job the whole history.
+
+        What the daily runs loaded is kept apart from the rest, since it may have to wait.
+        """
+        name = f"first_{feed.name}_of_runs" if of_runs else f"first_{feed.name}"
+        return PublishedTable(self.spark, self.path(name), raw_schema(feed))
 
     @property
     def mart(self) -> MartTable:
@@ -120,14 +131,16 @@ class Warehouse:
 
     @property
     def landing(self) -> AppendTable:
-        """Fetched responses, as the service sent them."""
-        schema = {**FEED_RESPONSES, "slice_no": "int", "attempts": "int"}
+        """Fetched responses as the service sent them, each with the slice that it answers."""
+        schema = {**FEED_RESPONSES, "slice_no": "int", "attempts": "int", "accepted": "boolean"}
+        schema |= {"start_text": "string", "end_text": "string"}
         return AppendTable(self.spark, self.path("feed_responses"), schema)
 
     @property
     def response_log(self) -> AppendTable:
         """Every response that ingest has seen. Rejected ones keep their body and a reason."""
         schema = {**FEED_RESPONSES, "accepted": "boolean", "reason": "string"}
+        schema |= {"item_index": "int", "item_count": "bigint"}
         return AppendTable(self.spark, self.path("response_log"), schema)
 
     @property
@@ -172,3 +185,18 @@ class Warehouse:
             "loaded_until": "timestamp",
         }
         return AppendTable(self.spark, self.path("run_log"), schema)
+
+    @property
+    def window_log(self) -> AppendTable:
+        """The window that each run asked of each feed, and whether all of it was `answered`."""
+        schema = {"run_id": "bigint", "market_id": "bigint", "feed": "string", **_WINDOW}
+        schema |= {"backfill": "boolean", "answered": "boolean", "answered_at": "timestamp"}
+        return AppendTable(self.spark, self.path("window_log"), schema)
+
+    @property
+    def backfill_log(self) -> KeyedTable:
+        """The attempts to fill each empty history, from the last job that found it empty."""
+        schema = {"market_id": "bigint", "feed": "string", "attempt_no": "int", "run_id": "bigint"}
+        schema |= {**_WINDOW, "outcome": "string"}
+        schema |= dict.fromkeys(["request_body", "request_query", "request_headers"], "string")
+        return KeyedTable(self.spark, self.path("backfill_log"), schema, MARKET_FEED)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,20 +13,13 @@ from gasday.operators.responses import accepted_rows, parse_responses
 from gasday.operators.skew import broadcast_if_small
 from gasday.operators.versions import dated, one_load_per_day
 from gasday.schemas import MARKET_DAY, RAW_DECIMAL
-from gasday.session import materialize
-from gasday.sources.tables import AppendTable
+from gasday.sources.tables import MonthlyTable
 from gasday.sources.warehouse import Warehouse
 from gasday.streaming import runtime
 
 
-def correction_alerts(warehouse: Warehouse) -> AppendTable:
-    schema = {
-        "market_id": "bigint",
-        "gas_day": "date",
-        "new_price": RAW_DECIMAL,
-        "stored_price": RAW_DECIMAL,
-    }
-    return AppendTable(warehouse.spark, warehouse.path("correction_alerts"), schema)
+def correction_alerts(warehouse: Warehouse) -> MonthlyTable:
+    return _daily_prices(warehouse, "correction_alerts", "new_price", "stored_price")
 
 
 def start_correction_alerts(
@@ -33,19 +28,32 @@ def start_correction_alerts(
     """Alert once for each new lira price that is reported for a day of `stored_prices`.
 
     The alert table is also the memory of what has been raised, so neither reloads of a value nor
-    repeated deliveries nor replayed batches raise it again. A batch of ordinary size is
-    broadcast to the stored days, which then never move.
+    repeated deliveries nor replayed batches raise it again. The alerts and the stored days are
+    kept by month, and a batch opens only its own. One of ordinary size is broadcast to them.
     """
-    alerts = correction_alerts(warehouse)
-    stored = materialize(
-        one_load_per_day(stored_prices).select(*MARKET_DAY, F.col(LIRA).alias("stored_price"))
-    )
+    alerts, stored = correction_alerts(warehouse), _stored_days(warehouse, stored_prices)
     parsed = parse_responses(responses.where(F.col("feed") == PRICES.name), (PRICES,))
     reported = dated(accepted_rows(parsed)).select(*MARKET_DAY, F.col(LIRA).alias("new_price"))
 
     def raise_alerts(batch: DataFrame, name: str) -> None:
-        compared = broadcast_if_small(batch.distinct()).join(stored, MARKET_DAY)
+        prices = broadcast_if_small(batch.distinct())
+        compared = prices.join(stored.read_near(prices), MARKET_DAY)
         differing = compared.where(~F.col("new_price").eqNullSafe(F.col("stored_price")))
-        alerts.append(differing.subtract(alerts.read()), name)
+        alerts.add(differing.subtract(alerts.read_near(prices)), label=name)
+        alerts.compact()
 
     return runtime.start(reported, warehouse.checkpoint("correction_alerts"), raise_alerts, every)
+
+
+def _stored_days(warehouse: Warehouse, prices: DataFrame) -> MonthlyTable:
+    """Each day's first lira price. A restart on the same files does not work it out again."""
+    table, files = _daily_prices(warehouse, "alert_baseline", "stored_price"), prices.inputFiles()
+    label = sha256("\n".join(sorted(files)).encode()).hexdigest()
+    if not files or table.versions.current().label != label:
+        table.replace(one_load_per_day(prices).withColumnRenamed(LIRA, "stored_price"), label=label)
+    return table
+
+
+def _daily_prices(warehouse: Warehouse, name: str, *prices: str) -> MonthlyTable:
+    schema = {"market_id": "bigint", "gas_day": "date", **dict.fromkeys(prices, RAW_DECIMAL)}
+    return MonthlyTable(warehouse.spark, warehouse.path(name), schema, "gas_day", MARKET_DAY)

@@ -12,9 +12,9 @@ from gasday.functions.numbers import exact_array_sum, percent_change, to_mart_sc
 from gasday.operators.versions import dated, load_order
 from gasday.reports.cards import latest_days
 from gasday.schemas import MARKET_DAY, MARKET_MONTH, MART_DECIMAL, RAW_DECIMAL, ddl
+from gasday.sources.keyed_table import KeyedTable
 from gasday.sources.warehouse import Warehouse
 from gasday.streaming import runtime
-from gasday.streaming.keyed_table import KeyedTable
 
 _PRICE_DAY = {
     "gas_day": "date",
@@ -66,7 +66,8 @@ def start_price_cards(
 
 def monthly_volumes(warehouse: Warehouse) -> KeyedTable:
     schema = {"market_id": "bigint", "month": "date", "day_count": "bigint", VOLUME: MART_DECIMAL}
-    return KeyedTable(warehouse.spark, warehouse.path("live_monthly_volume"), schema, MARKET_MONTH)
+    path = warehouse.path("live_monthly_volume")
+    return KeyedTable(warehouse.spark, path, schema, MARKET_MONTH, by_month="month")
 
 
 def start_monthly_volumes(

@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gasday.feeds import FEEDS, MART_PRICES, PRICES, VOLUME, VOLUMES
+from gasday.feeds import FEEDS
 from gasday.jobs.ingest import ingest_responses
-from gasday.jobs.mart import collapse_versions, stamped
-from gasday.operators.mart import mart_measures
-from gasday.operators.versions import dated, load_order
-from gasday.schemas import MARKET_DAY
-from gasday.session import materialize
-from gasday.sources.data_folder import stack_feeds
-from gasday.sources.warehouse import Warehouse, later_ts
+from gasday.jobs.mart import upsert_new_loads
+from gasday.sources.tables import MAX_PENDING_WRITES
+from gasday.sources.warehouse import Warehouse
 from gasday.streaming import runtime
-from gasday.streaming.keyed_table import MAX_PENDING_UPDATES
 
 
 def start_ingest(
@@ -43,46 +38,20 @@ def start_ingest(
 
 
 def start_mart(
-    warehouse: Warehouse, every: str | None = None, max_pending: int = MAX_PENDING_UPDATES
+    warehouse: Warehouse,
+    responses: DataFrame,
+    every: str | None = None,
+    max_pending: int = MAX_PENDING_WRITES,
+    retention: timedelta | None = None,
 ) -> StreamingQuery:
-    """Follow both raw tables, and publish the days that each batch touches as new mart versions.
+    """Ingest each batch, then publish the days that it touches as new versions of the mart.
 
-    Each day's winning price row and volume row are kept in state, so a batch costs as much as its
-    own rows, however long the history. Superseded versions are dropped every `max_pending` batches.
+    The stored history is merged first. From then on a batch costs as much as its own rows and
+    months, however long the history.
     """
-    mart, raw = warehouse.mart, {feed: runtime.read_loads(warehouse.raw(feed)) for feed in FEEDS}
-    mart.create()
-    ts = mart.next_ts()
-    first_loads = [
-        load_order(rows).winner(among=F.col("feed") == feed.name).alias(feed.name)
-        for feed, rows in raw.items()
-    ]
-    price, volume = F.col(PRICES.name), F.col(VOLUMES.name)
-    days = (
-        dated(stack_feeds(raw.get))
-        .groupBy(*MARKET_DAY)
-        .agg(*first_loads)
-        .where(price.isNotNull() & volume.isNotNull())
-        .withColumns({**{name: price[name] for name in MART_PRICES}, VOLUME: volume[VOLUME]})
-        .select(*MARKET_DAY, *mart_measures())
-    )
-
-    def publish(touched: DataFrame, _: str) -> None:
-        nonlocal ts
-        ts = later_ts(ts)
-        # The sorted write reads its input twice, and the state must advance only once.
-        mart.add(stamped(materialize(touched), ts))
-        if len(mart.versions.current().writes) > max_pending:
-            collapse_versions(mart)
-
-    return runtime.start(days, warehouse.checkpoint("mart"), publish, every, output_mode="update")
 
+    def publish() -> None:
+        upsert_new_loads(warehouse, max_pending, retention)
 
-def keep_mart_current(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> None:
-    """Ingest `responses` until that stream ends, publishing the mart after each of its batches."""
-    mart = start_mart(warehouse, every="10 seconds" if every else "0 seconds")
-    try:
-        start_ingest(warehouse, responses, every, mart.processAllAvailable).awaitTermination()
-        mart.processAllAvailable()
-    finally:
-        mart.stop()
+    publish()
+    return start_ingest(warehouse, responses, every, publish)

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gasday.feeds import PRICES
-from gasday.functions.dates import shifted, time_slot
-from gasday.operators.series import whole_market
+from gasday.functions.dates import shifted, time_slot, utc_date
+from gasday.sources.keyed_table import KeyedTable
 from gasday.sources.warehouse import Warehouse
-from gasday.streaming.keyed_table import KeyedTable
 from gasday.streaming.ledger import start_monitor
 from gasday.streaming.runtime import BatchHandler
 
@@ -21,13 +21,15 @@ HEALTH_WINDOW, HEALTH_STEP = "1 hour", "15 minutes"
 INCIDENT_GAP = timedelta(minutes=30)
 
 _HEALTH_KEYS = ["feed", "window_start"]
+_INCIDENT_KEYS = ["market_id", "day"]
 _HEALTH_COUNTS = ["response_count", "rejected_count", "http_error_count", "item_count"]
 
 
 def feed_health(warehouse: Warehouse) -> KeyedTable:
     schema = {"feed": "string", "window_start": "timestamp"}
     schema |= dict.fromkeys(_HEALTH_COUNTS, "bigint")
-    return KeyedTable(warehouse.spark, warehouse.path("feed_health"), schema, _HEALTH_KEYS)
+    path = warehouse.path("feed_health")
+    return KeyedTable(warehouse.spark, path, schema, _HEALTH_KEYS, by_month="window_start")
 
 
 def start_feed_health(
@@ -53,15 +55,28 @@ def start_feed_health(
     return start_monitor(warehouse, "feed_health", responses, handle, every)
 
 
-def failure_incidents(warehouse: Warehouse) -> KeyedTable:
+@dataclass(frozen=True)
+class Incidents:
+    """Incidents are stored cut at UTC midnights, so that a batch rewrites only its own days."""
+
+    days: KeyedTable
+    gap: timedelta
+
+    def read(self) -> DataFrame:
+        return _join_up(self.days.read(), ["market_id"], self.gap)
+
+
+def failure_incidents(warehouse: Warehouse, gap: timedelta = INCIDENT_GAP) -> Incidents:
     schema = {
         "market_id": "bigint",
+        "day": "date",
         "started_at": "timestamp",
         "ended_at": "timestamp",
         "failure_count": "bigint",
         "price_failures": "bigint",
     }
-    return KeyedTable(warehouse.spark, warehouse.path("failure_incidents"), schema, ["market_id"])
+    path = warehouse.path("failure_incidents")
+    return Incidents(KeyedTable(warehouse.spark, path, schema, _INCIDENT_KEYS, by_month="day"), gap)
 
 
 def start_failure_incidents(
@@ -74,40 +89,47 @@ def start_failure_incidents(
 
     Failures within one time slot as long as `gap` always share an incident, so they collapse
     first, and the calendar bounds what a market sends through its window. They are then merged
-    with the stored incidents, two of which a late failure may join.
+    with the stored incidents of their day, two of which a late failure may join.
     """
-    extent = [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("failure_count").alias("failure_count"),
-        F.sum("price_failures").alias("price_failures"),
-    ]
 
     def bursts(new: DataFrame) -> DataFrame:
         failures = new.where(~F.col("accepted")).select(
             "market_id",
+            utc_date("received_at").alias("day"),
             time_slot("received_at", gap).alias("slot"),
             F.col("received_at").alias("started_at"),
             F.col("received_at").alias("ended_at"),
             F.lit(1).alias("failure_count"),
             (F.col("feed") == PRICES.name).cast("int").alias("price_failures"),
         )
-        return failures.groupBy("market_id", "slot").agg(*extent).drop("slot")
-
-    def join_up(pieces: DataFrame) -> DataFrame:
-        in_time_order = whole_market().orderBy("started_at")
-        reach = F.max("ended_at").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            pieces.withColumn("is_new", F.col("started_at") > shifted(reach, gap))
-            .withColumn("incident", F.count_if("is_new").over(in_time_order))
-            .groupBy("market_id", "incident")
-            .agg(*extent)
-        )
+        return failures.groupBy(*_INCIDENT_KEYS, "slot").agg(*_extent()).drop("slot")
 
-    handle = _fold_into(failure_incidents(warehouse), bursts, join_up)
+    days = failure_incidents(warehouse).days
+    handle = _fold_into(days, bursts, lambda pieces: _join_up(pieces, _INCIDENT_KEYS, gap))
     return start_monitor(warehouse, "failure_incidents", responses, handle, every)
 
 
+def _join_up(pieces: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
+    in_time_order = Window.partitionBy(*keys).orderBy("started_at")
+    reach = F.max("ended_at").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("is_new", F.col("started_at") > shifted(reach, gap))
+        .withColumn("incident", F.count_if("is_new").over(in_time_order))
+        .groupBy(*keys, "incident")
+        .agg(*_extent())
+        .drop("incident")
+    )
+
+
+def _extent() -> list[Column]:
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("failure_count").alias("failure_count"),
+        F.sum("price_failures").alias("price_failures"),
+    ]
+
+
 def _fold_into(
     table: KeyedTable,
     summarise: Callable[[DataFrame], DataFrame],

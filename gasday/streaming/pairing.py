@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gasday.feeds import PRICES, VOLUMES, Feed
 from gasday.functions.dates import shifted, time_slot
+from gasday.operators.skew import split_hot_keys
 from gasday.schemas import RUN, RUN_FEED, Schema
 from gasday.sources.deliveries import Period, logged_during
 from gasday.sources.tables import AppendTable
@@ -17,6 +18,9 @@ from gasday.sources.warehouse import Warehouse
 from gasday.streaming.ledger import ledger_of, start_monitor
 
 REACH = timedelta(minutes=30)
+# More responses of one run in one time slot are a retry storm, whose pairs many tasks must share.
+STORM_RESPONSES = 1_000
+STORM_TASKS = 64
 
 _MONITOR = "feed_pairing"
 _PAIRS: Schema = {
@@ -74,9 +78,14 @@ def _pair_up(responses: DataFrame, partners: DataFrame, reach: timedelta) -> Dat
         F.struct("response_id", "received_at").alias("partner"),
     )
     in_reach = F.col("received_at").between(shifted(partner_at, -reach), shifted(partner_at, reach))
+    keys = [*RUN_FEED, "slot"]
+    calm, storm = split_hot_keys(responses.withColumn("slot", slot), keys, STORM_RESPONSES)
+    storm = storm.withColumn("salt", F.pmod(F.hash("response_id"), F.lit(STORM_TASKS)))
+    copies = offers.join(storm.select(*keys, "salt").distinct(), keys)
+    salted = storm.join(copies, [*keys, "salt"])
     return (
-        responses.withColumn("slot", slot)
-        .join(offers, [*RUN_FEED, "slot"])
+        calm.join(offers, keys)
+        .unionByName(salted.drop("salt"))
         .where(in_reach)
         .select(
             *RUN,

@@ -79,6 +79,15 @@ def test_rows_of_a_failed_run_wait_for_the_next_successful_one(warehouse):
     assert values(warehouse.mart.read(), LIRA) == [10, 20]
 
 
+def test_other_jobs_do_not_release_the_rows_of_a_failed_run(warehouse):
+    carry_out(warehouse)
+    unrelated = run_row(9, market=2)
+    assert carry_out(warehouse, [*RUNS, unrelated])[1][:2] == (2, "failed")
+    assert values(warehouse.mart.read(), LIRA) == [10]
+    carry_out(warehouse, [run_row(3)], [])
+    assert values(warehouse.mart.read(), LIRA) == [10]
+
+
 def test_old_loads_are_not_read_again_and_every_day_keeps_its_first(spark, warehouse):
     table, rows = warehouse.raw(PRICES), awkward_tables()["raw_prices"]
     for number, load in enumerate("abcd"):

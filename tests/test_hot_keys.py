@@ -8,12 +8,14 @@ import pytest
 from gasday.models.coupling import coupled_groups
 from gasday.models.hub_index import hub_price_index
 from gasday.operators.components import lowest_connected
-from gasday.operators.mart import build_days, days_loaded_since
+from gasday.operators.mart import day_winners, mart_of_winners, merge_winners
 from gasday.operators.medians import exact_medians
 from gasday.operators.skew import join_strategy, split_hot_keys
-from gasday.plans import sql
+from gasday.plans import audits, sql, streams
+from gasday.quality import consistency
 from gasday.quality.revisions import load_change_audit, price_revision_history
 from gasday.sources.data_folder import read_daily, read_history, read_markets, read_raw, read_table
+from gasday.streaming import pairing
 from tests.support import assert_same_rows, records, run_sql, values
 
 
@@ -59,10 +61,22 @@ def test_hubs_that_are_cut_into_blocks(spark, request, folder):
     assert_matches(groups, data_dir, "coupled_market_groups")
 
 
-def test_touched_days_that_are_too_many_to_broadcast(spark, awkward_dir):
+def test_winners_of_separate_loads_merge_into_those_of_all(spark, awkward_dir):
     raw = read_raw(spark, awkward_dir)
-    days = days_loaded_since(read_table(spark, awkward_dir, "mart_rows"), *raw)
-    assert_same_rows(records(build_days(*raw, days, max_days=0)), records(build_days(*raw, days)))
+    halves = (day_winners(*(rows.where(f"id {side} '8'") for rows in raw)) for side in ("<", ">="))
+    assert_matches(mart_of_winners(merge_winners(*halves)), awkward_dir, "mart_rebuild")
+
+
+def test_exported_series_that_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(consistency, "BROADCAST_ROWS", 0)
+    found = audits.export_reconciliation(spark, awkward_dir)
+    assert_matches(found, awkward_dir, "export_reconciliation")
+
+
+def test_a_retry_storm_is_paired_by_many_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(pairing, "STORM_RESPONSES", 0)
+    found = streams.stream_feed_pairing(spark, awkward_dir)
+    assert_matches(found, awkward_dir, "stream_feed_pairing")
 
 
 def test_components_of_long_shuffled_chains(spark):

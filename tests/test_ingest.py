@@ -77,6 +77,41 @@ def test_feeds_load_independently_and_a_rerun_adds_only_what_is_missing(warehous
     assert warehouse.raw(VOLUMES).read().count() == 2
 
 
+@pytest.mark.parametrize("step", ["quarantine", "raw_prices", "raw_volumes", "response_log"])
+def test_each_item_is_stored_once_though_more_lands_after_a_stop(spark, warehouse, responses, step):
+    with stop_before_publishing(step), pytest.raises(Stopped):
+        ingest_with_quarantine(warehouse, responses)
+    landed = frame(spark, "feed_responses", [MIXED | {"response_id": 5, "received_at": later(days=1)}])
+    ingest_with_quarantine(warehouse, responses.union(landed))
+    tables = warehouse.raw(PRICES), warehouse.raw(VOLUMES), warehouse.quarantine
+    assert [values(table.read(), "response_id", "item_index") for table in tables] == [
+        [(4, 0)],
+        [(1, 0), (1, 1), (2, 0), (5, 0)],
+        [(2, 1), (3, -1), (5, 1)],
+    ]
+
+
+def test_a_stopped_load_is_not_repeated_after_other_jobs_in_between(spark, warehouse, responses):
+    with stop_before_publishing("response_log"), pytest.raises(Stopped):
+        ingest_responses(warehouse, responses)
+    ingest_responses(warehouse, frame(spark, "feed_responses", [PRICED | {"response_id": 5}]))
+    ingest_responses(warehouse, responses)
+    assert values(warehouse.raw(PRICES).read(), "response_id") == [4, 5]
+    assert values(warehouse.raw(VOLUMES).read(), "response_id") == [1, 1]
+    rejected = warehouse.response_log.read().where("NOT accepted")
+    assert values(rejected, "response_id", "item_index", "item_count") == [(2, 1, 2), (3, None, None)]
+
+
+@pytest.mark.parametrize("step", ["export_rows", "export_log"])
+def test_each_line_is_stored_once_though_more_lands_after_a_stop(spark, warehouse, step):
+    file = {"market_id": 1, "feed": "volumes", "content": "gasDay;tradeVolume\n31.01.2025;1"}
+    files = [file | {"export_id": number, "received_at": later(days=number)} for number in (1, 2)]
+    with stop_before_publishing(step), pytest.raises(Stopped):
+        ingest_exports(warehouse, frame(spark, "feed_exports", files[:1]))
+    ingest_exports(warehouse, frame(spark, "feed_exports", files))
+    assert values(warehouse.export_rows.read(), "export_id") == [1, 2]
+
+
 def test_responses_of_a_feed_that_is_declared_later_load_then(warehouse, responses):
     ingest_responses(warehouse, responses, (PRICES,))
     assert values(warehouse.response_log.read(), "reason").count("unknown_feed") == 2

@@ -1,6 +1,6 @@
 """The mart and its cards, on two loads that were worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,12 +10,19 @@ import pytest
 from gasday.feeds import EURO, FEEDS, LIRA, PRICES, VOLUME, VOLUMES
 from gasday.jobs.compaction import compact_history, without_repeats
 from gasday.jobs.dashboard import refresh_dashboard
-from gasday.jobs.mart import collapse_versions, publish_mart, replace_month, upsert_mart
+from gasday.jobs.mart import (
+    collapse_versions,
+    publish_mart,
+    refresh_nightly,
+    replace_month,
+    upsert_mart,
+    upsert_new_loads,
+)
 from gasday.operators.constraints import ConstraintError
 from gasday.operators.mart import build_instant_mart, build_mart
 from gasday.operators.versions import daily_rows, one_load_per_day
 from gasday.operators.zones import market_zones
-from gasday.plans import reporting
+from gasday.plans import marts, reporting
 from gasday.reports import cards
 from gasday.sources.data_folder import read_raw, read_table
 from tests.support import (
@@ -186,6 +193,30 @@ def test_an_upsert_writes_only_touched_days_and_can_be_repeated(spark, warehouse
     assert values(daily_rows(mart.read()), LIRA) == [7, 8, 13500, 13891.5]
 
 
+def test_an_upsert_after_one_new_load_opens_no_older_load(spark, warehouse, raw):
+    for feed, rows in zip(FEEDS, raw):
+        warehouse.raw(feed).append(rows, "old")
+    assert shown(upsert_new_loads(warehouse)) == MART
+    for feed in FEEDS:
+        for file in files_of(warehouse.raw(feed)):
+            file.write_text("spoiled for this test, so that opening it fails")
+    new = [volume_row("2025-02-01", 6, later(days=2)), volume_row("2025-01-30", 7, later(days=-1))]
+    warehouse.raw(VOLUMES).append(frame(spark, "raw_volumes", new))
+    merged = marts.mart_upsert(spark, warehouse.root, warehouse.root).where("action <> 'kept'")
+    assert values(merged, LIRA, VOLUME, "action") == [(13200, 6, "inserted"), (13500, 7, "replaced")]
+    assert upsert_new_loads(warehouse).isEmpty()
+
+
+@pytest.mark.parametrize(("hours", "sizes"), [(0, [4]), (24, [3, 4]), (25, [0, 3, 4])])
+def test_nightly_refreshes_hold_the_versions_within_the_retention(warehouse, raw, hours, sizes):
+    mart = warehouse.mart
+    for _ in range(2):
+        refresh_nightly(mart, *raw, 3, timedelta(hours=hours))
+        assert [mart.read(version).count() for version in mart.versions.held()] == sizes
+    assert values(mart.read(), "ts") == [at("2025-02-05")] * 4
+    assert mart.versions.unused_folders() == []
+
+
 def test_compaction_changes_no_mart_and_leaves_nothing_to_drop(spark, warehouse, awkward_dir):
     history = dict(zip(FEEDS, read_raw(spark, awkward_dir)))
     compact_history(history, warehouse)

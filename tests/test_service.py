@@ -9,9 +9,10 @@ import pytest
 
 from gasday.feeds import LIRA, VOLUMES
 from gasday.jobs.daily import run_daily
+from gasday.plans.loading import catch_up_requests, live_feed_fetch
 from gasday.session import ship_with_tasks
 from gasday.sources.service import FeedService, http_post, request_ticket
-from tests.support import frame, run_row, values
+from tests.support import frame, later, run_row, values, write_tables
 
 ship_with_tasks(__name__)
 
@@ -51,6 +52,28 @@ def test_a_repeated_job_fetches_only_the_slices_that_failed(spark, warehouse):
     assert values(warehouse.mart.read(), LIRA) == [7] * 13 + [8] * 13
 
 
+def test_the_next_job_fetches_a_lost_slice_and_a_skipped_day(spark, warehouse):
+    def carry_out(run, transport):
+        service = FeedService(URLS, "made-up", 2, max_attempts=1, transport=transport)
+        run_daily(warehouse, frame(spark, "load_runs", [run]), service)
+        return values(catch_up_requests(spark, warehouse.root), "feed", "start_text", "end_text")
+
+    lost = ("volumes", "2024-02-09T09:00:00+00:00", "2024-03-10T09:00:00+00:00")
+    assert carry_out(run_row(1, market=8), one_slice_times_out) == [lost]
+    two_days_on = run_row(3, market=8, interval_start=later(days=2), interval_end=later(days=3))
+    assert carry_out(two_days_on, healthy) == []
+    assert warehouse.landing.read().count() == 2 * 13 + 1 + 2 + 2
+    assert values(warehouse.mart.read(), LIRA) == [8] * 15
+
+
+def test_a_further_run_sends_only_its_own_requests(spark, warehouse, tmp_path):
+    service = FeedService(URLS, "made-up", 2, transport=healthy)
+    for count in (3, 4):
+        data_dir = write_tables(tmp_path, load_runs=[run_row(run) for run in range(count)])
+        landed = live_feed_fetch(spark, data_dir, service, warehouse.root)
+        assert landed.count() == warehouse.landing.read().count() == 2 * (12 + count)
+
+
 @pytest.mark.parametrize(
     ("statuses", "outcome", "pauses"),
     [([503, 429, 200], (200, 3), [1, 2]), ([401], (401, 1), []), ([500] * 3, (500, 3), [1, 2])],

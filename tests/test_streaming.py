@@ -1,19 +1,23 @@
 """Streams come to the batch result across restarts, crashes and late arrivals."""
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 from os import utime
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gasday.feeds import LIRA, MEASURES, VOLUME
+from gasday.feeds import FEEDS, LIRA, MEASURES, VOLUME
+from gasday.jobs.ingest import copy_history
 from gasday.operators.versions import daily_rows
 from gasday.plans import sql, streams
 from gasday.schemas import TABLES
 from gasday.sources.data_folder import read_table, stack_feeds
+from gasday.sources.tables import ParquetTable
 from gasday.streaming import alerts, cards, loading, monitors, pairing, runtime
 from gasday.streaming.runtime import start
 from tests.awkward import awkward_tables
@@ -22,14 +26,17 @@ from tests.support import (
     Stopped,
     arrow_table,
     assert_same_rows,
+    frame,
     later,
     price_body,
+    price_row,
     records,
     response_row,
     run_sql,
     stop_before_publishing,
     values,
     volume_body,
+    volume_row,
 )
 
 
@@ -63,6 +70,12 @@ def raw_rows(warehouse):
 
 JOBS = {
     "stream_ingest": Job("feed_responses", loading.start_ingest, raw_rows, "response_log"),
+    "stream_mart": Job(
+        "feed_responses",
+        loading.start_mart,
+        lambda warehouse: daily_rows(warehouse.mart.read()).drop("ts"),
+        "day_winners",
+    ),
     "stream_current_price": Job(
         "raw_prices",
         cards.start_price_cards,
@@ -114,6 +127,8 @@ def test_a_batch_that_crashes_before_and_after_its_last_write_counts_once(
     job = JOBS[name]
     rows, landing = awkward_tables()[job.table], Landing(spark, tmp_path, job.table)
     stored = [read_table(spark, awkward_dir, "raw_prices")] if "alerts" in name else []
+    if name == "stream_mart":
+        copy_history(warehouse, awkward_dir)
 
     def catch_up():
         job.start(warehouse, landing.stream, *stored).awaitTermination()
@@ -139,7 +154,7 @@ def test_the_mart_takes_an_earlier_load_that_arrives_last_and_very_late_days(
 
     def mart_after(*responses):
         landing.land(responses)
-        loading.keep_mart_current(warehouse, landing.stream)
+        loading.start_mart(warehouse, landing.stream).awaitTermination()
         return values(daily_rows(warehouse.mart.read()), LIRA, VOLUME)
 
     prices = response_row(1, "prices", price_body(("2025-02-01", 5), ("2024-03-01", 6)))
@@ -151,10 +166,55 @@ def test_the_mart_takes_an_earlier_load_that_arrives_last_and_very_late_days(
 
     landing.land([response_row(5, "volumes", volume_body(("2025-02-01", 0)))])
     loading.start_ingest(warehouse, landing.stream).awaitTermination()
-    loading.start_mart(warehouse, max_pending=1).awaitTermination()
+    loading.start_mart(warehouse, landing.stream, max_pending=1).awaitTermination()
     assert values(warehouse.mart.read(), LIRA, VOLUME) == [(6, 2), (9, 0)]
 
 
+@contextmanager
+def only_february_is_touched(*tables):
+    """Within the block, no month but February 2025 is opened, or changed in the given tables."""
+
+    def other_months(folders):
+        return {name for name in folders if "month=" in name and not name.endswith("2025-02-01")}
+
+    before = [other_months(table.versions.current().folders) for table in tables]
+    with mock.patch.object(ParquetTable, "_read", autospec=True, side_effect=ParquetTable._read) as read:
+        yield
+    assert not other_months(name for call in read.call_args_list for name in call.args[1])
+    assert [other_months(table.versions.current().folders) for table in tables] == before
+    assert all(before)
+
+
+def test_a_batch_of_one_day_leaves_other_months_of_the_mart_alone(spark, warehouse, tmp_path):
+    for feed, row in zip(FEEDS, (price_row, volume_row)):
+        stored = [row(day, 7, later(days=1)) for day in ("2024-12-05", "2025-02-01")]
+        warehouse.raw(feed).append(frame(spark, feed.table, stored))
+    landing = Landing(spark, tmp_path, "feed_responses")
+    loading.start_mart(warehouse, landing.stream).awaitTermination()
+    landing.land([response_row(1, "prices", price_body(("2025-02-01", 5)))])
+    with only_february_is_touched(warehouse.mart):
+        loading.start_mart(warehouse, landing.stream, max_pending=1).awaitTermination()
+    assert values(warehouse.mart.read(), LIRA) == [5, 7]
+
+
+def test_alerts_and_incidents_leave_other_months_alone(spark, warehouse, tmp_path):
+    landing, days = Landing(spark, tmp_path, "feed_responses"), ("2024-12-05", "2025-02-01")
+    history = warehouse.raw(FEEDS[0])
+    history.append(frame(spark, "raw_prices", [price_row(day, 7) for day in days]))
+    raised, incidents = alerts.correction_alerts(warehouse), monitors.failure_incidents(warehouse)
+
+    def report(number, day):
+        bodies = {number: price_body((day, number)), -number: None}
+        landing.land([response_row(n, "prices", bodies[n], received_at=day) for n in bodies])
+        alerts.start_correction_alerts(warehouse, landing.stream, history.read()).awaitTermination()
+        monitors.start_failure_incidents(warehouse, landing.stream).awaitTermination()
+
+    report(1, days[0])
+    with only_february_is_touched(raised, incidents.days.table):
+        report(2, days[1])
+    assert values(raised.read(), "new_price") == [1, 2] and incidents.read().count() == 2
+
+
 def test_a_late_failure_joins_two_incidents_of_a_running_query(spark, warehouse, tmp_path):
     landing = Landing(spark, tmp_path, "feed_responses")
     query = monitors.start_failure_incidents(warehouse, landing.stream, every="100 milliseconds")
@@ -167,6 +227,8 @@ def test_a_late_failure_joins_two_incidents_of_a_running_query(spark, warehouse,
     try:
         assert incidents_after(0, 60) == [(LOADED, 1), (later(minutes=60), 1)]
         assert incidents_after(30, 60) == [(later(minutes=60), 3)]
+        midnight = 15 * 60
+        assert incidents_after(midnight - 15, midnight + 15)[1:] == [(later(minutes=915), 2)]
     finally:
         query.stop()
 

@@ -1,17 +1,19 @@
 """All-or-nothing appends and publishing."""
 
-from datetime import date
+from datetime import date, timedelta
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gasday.session import concurrently, shared_folder
+from gasday.sources import paths
 from gasday.sources.data_folder import query_raw_tables
+from gasday.sources.keyed_table import KeyedTable
 from gasday.sources.tables import AppendTable, PublishedSet, PublishedTable
-from gasday.streaming.keyed_table import KeyedTable
-from tests.support import price_row, values, volume_row, write_tables
+from tests.support import Stopped, later, price_row, values, volume_row, write_tables
 
 SCHEMA = {"key": "bigint", "name": "string"}
 
@@ -65,11 +67,46 @@ def test_readers_keep_their_version_and_a_failed_refresh_changes_nothing(spark,
         table.replace(failing(spark))
     table.replace(table.read().withColumn("key", F.col("key") + 1))
     assert values(before, "key") == [1]
-    unused = table.unused_folders()
-    assert len(unused) == 2 and not any(path in table.read().inputFiles()[0] for path in unused)
+    (abandoned,) = table.versions.unused_folders()
+    assert abandoned not in str([*before.inputFiles(), *table.read().inputFiles()])
     assert values(PublishedTable(spark.newSession(), str(tmp_path), SCHEMA).read(), "key") == [2]
 
 
+def test_freeing_bounds_the_size_and_keeps_what_held_versions_need(spark, tmp_path):
+    table, sizes = PublishedTable(spark, str(tmp_path), SCHEMA), []
+    for day in range(5):
+        with pytest.raises(Stopped):
+            table.replace(rows(spark, (-1, "abandoned")), check=mock.Mock(side_effect=Stopped))
+        table.replace(rows(spark, (day, "a")), at=later(days=day))
+        assert table.versions.free(timedelta(hours=24)) == []
+        sizes.append(len(list(tmp_path.rglob("*"))))
+    assert sizes[2] == sizes[3] == sizes[4]
+    assert [values(table.read(version), "key") for version in table.versions.held()] == [[3], [4]]
+    table.add(rows(spark, (5, "b")))
+    table.versions.free(timedelta(0))
+    assert [values(table.read(version), "key") for version in table.versions.held()] == [[4, 5]]
+
+
+def test_data_of_an_earlier_process_is_reported_and_not_deleted(spark, tmp_path, monkeypatch):
+    table = PublishedTable(spark, str(tmp_path), SCHEMA)
+    table.replace(rows(spark, (1, "a")))
+    monkeypatch.setattr(paths, "_own", set())
+    table.replace(rows(spark, (2, "b")))
+    (left,) = table.versions.free(timedelta(0))
+    assert values(spark.read.parquet(left), "key") == [1] and len(table.versions.held()) == 1
+
+
+def test_a_stopped_clean_up_leaves_the_held_versions_whole(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), SCHEMA)
+    for key in (1, 2):
+        table.replace(rows(spark, (key, "a")))
+    with mock.patch.object(paths.SharedPath, "remove_if_own", side_effect=Stopped):
+        with pytest.raises(Stopped):
+            table.versions.free(timedelta(0))
+    assert [values(table.read(version), "key") for version in table.versions.held()] == [[2]]
+    assert table.versions.free(timedelta(0)) == [] and len(list(tmp_path.glob("_data/*"))) == 1
+
+
 def test_clearing_keeps_the_table(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path), SCHEMA)
     table.add(rows(spark, (1, "a")))
