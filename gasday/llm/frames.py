@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gasday.session import defaults, scratch_folder
+from gasday.session import defaults, shared_folder
 from gasday.sources.data_folder import table_path
 from gasday.sources.paths import SharedPath
 
@@ -51,7 +51,7 @@ def work_tables(spark: SparkSession) -> Iterator[Store]:
     The tables outlive any executor, and unlike checkpoints they are read by column. They lie in
     a new folder, which is removed when the block ends, so results must be materialized by then.
     """
-    folder, numbers = SharedPath(spark, scratch_folder(spark)), itertools.count()
+    folder, numbers = SharedPath(spark, shared_folder(spark)).new_child(), itertools.count()
 
     def store(rows: DataFrame) -> DataFrame:
         path = (folder / f"table-{next(numbers)}").uri
@@ -59,11 +59,10 @@ def work_tables(spark: SparkSession) -> Iterator[Store]:
             rows.write.parquet(path, compression="zstd")
         return spark.read.schema(rows.schema).parquet(path)
 
-    folder.make_folder()
     try:
         yield store
     finally:
-        folder.remove()
+        folder.remove_if_own()
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
