@@ -35,7 +35,7 @@ class SuffixSorter:
         # After any shift, a sample's rank must not depend on bytes beyond the depth.
         self._ranked = (depth - period + 1) // period * period
         padded = data + bytes(2 * depth)
-        self._leads = np.ndarray(len(data), ">u2", padded, strides=(1,))
+        self._leads = np.ndarray(len(data), f">u{min(depth, 2)}", padded, strides=(1,))
         self._heads = np.ndarray(len(data), f"S{period}", padded, strides=(1,))
         tail = max(depth - self._ranked, 1)
         self._tails = np.ndarray(len(data), f"S{tail}", padded, depth - tail, strides=(1,))
