@@ -26,6 +26,44 @@ from gasday.sources.paths import SharedPath
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# Two of the results restated in DuckDB SQL, which the tests compare them with.
+BENCHMARK_OVERLAP_SQL = r"""
+    WITH split AS (
+        SELECT kind, id, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM (SELECT 'document' AS kind, doc_id AS id, text FROM documents
+              UNION ALL SELECT 'item', item_id, text FROM benchmark)),
+    windows AS (
+        SELECT id AS item_id, least(len(words), 10) AS size, words[start : start + 9] AS passage
+        FROM split, unnest(range(1, greatest(len(words) - 8, 2))) AS starts(start)
+        WHERE kind = 'item' AND len(words) > 0),
+    hits AS (
+        SELECT id, item_id, unnest(range(start, start + size)) AS place
+        FROM (SELECT id, start, size, words[start : start + size - 1] AS passage
+              FROM split, (SELECT DISTINCT size FROM windows),
+                   unnest(range(1, len(words) + 1)) AS starts(start)
+              WHERE kind = 'document')
+        JOIN windows USING (size, passage))
+    SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
+           count(DISTINCT item_id) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item_id::text, ',' ORDER BY item_id::text), ''))
+               AS items_sha256,
+           count(place) > 0 AS contaminated
+    FROM split LEFT JOIN hits USING (id) WHERE kind = 'document' GROUP BY id
+"""
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+               sha256(coalesce(html, '')) AS payload_digest,
+               min(page_id) OVER (PARTITION BY html) AS original
+        FROM pages)
+    SELECT page_id, payload_bytes, payload_digest,
+           if(payload_bytes >= 100 AND original < page_id, 'revisit', 'response') AS record_type,
+           if(record_type = 'revisit', original, NULL) AS refers_to
+    FROM payloads
+"""
+
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
