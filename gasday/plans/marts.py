@@ -26,6 +26,7 @@ from gasday.operators.versions import daily_rows, daily_rows_with_counts
 from gasday.reports.cards import headlines
 from gasday.schemas import MARKET_DAY
 from gasday.sources.data_folder import read_daily, read_markets, read_raw, read_table
+from gasday.sources.tables import Version
 from gasday.sources.warehouse import MartTable, Warehouse
 
 
@@ -151,7 +152,7 @@ def mart_retention(
     """Refresh the mart night after night and free superseded versions; return those it holds."""
     mart = Warehouse.at(spark, output_dir).mart
     refresh_nightly(mart, *read_raw(spark, data_dir), nights, timedelta(hours=retention_hours))
-    held = reduce(DataFrame.unionByName, map(mart.read, mart.versions.held()), mart.read().limit(0))
+    held = reduce(DataFrame.unionByName, map(mart.read, [Version(), *mart.versions.held()]))
     return held.select("ts", *held.drop("ts").columns)
 
 
