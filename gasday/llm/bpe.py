@@ -21,7 +21,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from gasday.llm.arrays import Batches, as_bytes, pack, sums, text_slices
@@ -36,6 +36,8 @@ _CHUNKS = re.compile(r"[^\S\x1c-\x1f]*+(?:[^\s,.]++(?<=[A-Za-z])|[\S\x1c-\x1f]++
 # A symbol that ends a word is spelled this much higher, beyond the byte-level alphabet.
 _WORD_END_SHIFT = 0x200
 _NEVER = 1 << 62
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,27 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     string of a special token in a text becomes that token. A null or empty text has no ids, and
     repeated rows each get a row. There is no shuffle, and each task remembers recent words.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    return texts(documents).mapInArrow(_encoder(documents.sparkSession, vocabulary), _ENCODED)
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each row of (`doc_id`, `ids`) with the `text` that the tokenizer's own decoder gives.
+
+    A tokenizer without one joins its tokens by spaces. Special tokens are kept. Null and unknown
+    ids are skipped, so a null or empty list gives an empty text.
+    """
+    rows = encoded.selectExpr("bigint(doc_id)", "cast(ids AS array<int>)").dropna(subset="doc_id")
+    return rows.mapInArrow(_decoder(encoded.sparkSession, vocabulary), _DECODED)
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+    there, back = (step(documents.sparkSession, vocabulary) for step in (_encoder, _decoder))
+    return texts(documents).mapInArrow(lambda batches: back(there(batches)), _DECODED)
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    shared = spark.sparkContext.broadcast(vars(vocabulary))
 
     def run(batches: Batches) -> Batches:
         encoder = TextEncoder(Vocabulary(**shared.value))
@@ -140,16 +162,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = pack(np.frombuffer(b"".join(rows), np.int32), [len(row) // 4 for row in rows])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return texts(documents).mapInArrow(run, "doc_id long, ids array<int>")
+    return run
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row of (`doc_id`, `ids`) with the `text` that the tokenizer's own decoder gives.
-
-    A tokenizer without one joins its tokens by spaces. Special tokens are kept. Null and unknown
-    ids are skipped, so a null or empty list gives an empty text.
-    """
-    shared = encoded.sparkSession.sparkContext.broadcast((vocabulary.pipeline, vocabulary.tokens))
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    shared = spark.sparkContext.broadcast((vocabulary.pipeline, vocabulary.tokens))
 
     def run(batches: Batches) -> Batches:
         decoder, tokens = Tokenizer.from_str(shared.value[0]).decoder, pa.array(shared.value[1])
@@ -167,8 +184,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     decoded = pa.array(map(decoder.decode, rows.to_pylist()), pa.string())
                 yield part.append_column("text", decoded)
 
-    rows = encoded.selectExpr("bigint(doc_id)", "cast(ids AS array<int>)").dropna(subset="doc_id")
-    return rows.mapInArrow(run, "doc_id long, ids array<int>, text string")
+    return run
 
 
 class TextEncoder:
