@@ -54,8 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token `ids`, their number, and the text that they decode to."""
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, load_vocabulary())
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", n_tokens, "ids", F.col("text").alias("decoded"))
 
