@@ -20,6 +20,9 @@ from gasday.llm.simhash import group_near_copies
 from gasday.operators.skew import broadcast_if_small
 from gasday.session import scratch_folder
 
+# Over fifty words of prose take more than this, even where the words are short.
+PASSAGE_BYTES = 250
+
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and empty texts."""
@@ -41,8 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages of 400 bytes, and drop the documents that had nothing else."""
-    cut = without_repeats(docs, min_bytes=400)
+    """Cut out the passages that occur more than once, and drop documents with nothing else."""
+    cut = without_repeats(docs, PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
