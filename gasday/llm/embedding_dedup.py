@@ -6,8 +6,10 @@ that reach a calibrated number of collisions have their cosine computed.
 
 Spark keeps that work local. Further lines cut a large group into *cells* by the sign of the
 projection, and a vector is also a guest in the cells that its window reaches below zero. A cell
-that stays large, as a group of near copies does, is worked through in *tiles* of bounded size.
-Tasks return counts and a spanning forest, never the pairs.
+stays large if it holds a crowd of near copies. Those within half the linking distance of its
+centre form a *core*: they all link with each other, so they are counted instead of compared. The
+rest is worked through in *tiles* of bounded size. Tasks return counts and a spanning forest,
+never the pairs.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gasday.functions.basics import let
 from gasday.llm.arrays import Batches, unpack
-from gasday.llm.frames import work_tables
+from gasday.llm.frames import Store, work_tables
 from gasday.operators.components import lowest_connected
 from gasday.operators.skew import broadcast_if_small
 from gasday.session import materialize
@@ -33,6 +36,7 @@ MAX_CUTS = 40
 # Half the width of a window, in standard deviations of the gap of a pair at the threshold.
 WINDOW = 1.6
 _GROUP = ["label", "dimensions"]
+_CELL = [*_GROUP, "cell"]
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,10 @@ def link_embeddings(
             .withColumn("dimensions", F.size("embedding"))
         )
         cells = store(_in_cells(distinct, calibration, tile_vectors))
+        cores = store(_cores(cells, calibration, tile_vectors, store))
+        cells = cells.join(cores.select("node", F.col("lower").alias("core")), "node", "left")
         found = store(_link_tiles(_in_tile_pairs(cells, tile_vectors), calibration))
+        found = found.unionByName(cores)
 
         neighbours = found.groupBy("node").agg(F.sum("linked").alias("linked"))
         groups = lowest_connected(found.where(F.col("node") != F.col("lower")))
@@ -169,16 +176,58 @@ def _in_cells(distinct: DataFrame, calibration: Calibration, tile_vectors: int)
     return sized.mapInArrow(place, placed.schema).drop("cuts")
 
 
+def _cores(cells: DataFrame, calibration: Calibration, tile_vectors: int, store: Store) -> DataFrame:
+    """Each `node` of a core, how many vectors of it the node is `linked` to, and its lowest node.
+
+    A vector that is near the centre of several large cells joins the core of the largest.
+    """
+    large = cells.groupBy(*_CELL).count().where(F.col("count") > tile_vectors)
+    members = cells.join(broadcast_if_small(large), _CELL)
+    members = members.withColumn("unit", _unit(F.col("embedding").cast("array<double>")))
+    axes = members.select(*_CELL, F.posexplode("unit")).groupBy(*_CELL, "pos")
+    totals = axes.agg(F.sum("col").alias("total")).groupBy(*_CELL)
+    centre = _unit(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
+    distance = _length(F.zip_with("unit", "centre", lambda own, other: own - other))
+    inside = store(
+        members.join(store(totals.agg(centre.alias("centre"))), _CELL)
+        .where(distance < calibration.radius / 2 - 1e-9)
+        .groupBy(*_GROUP, "node", "copies")
+        .agg(F.max(F.struct("count", "cell"))["cell"].alias("cell"))
+    )
+    cores = inside.groupBy(*_CELL).agg(F.sum("copies").alias("size"), F.min("node").alias("lower"))
+    joined = inside.join(broadcast_if_small(cores), _CELL)
+    return joined.select("node", (F.col("size") - F.col("copies")).alias("linked"), "lower")
+
+
+def _length(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+
+
+def _unit(vector: Column) -> Column:
+    return let(_length(vector), lambda norm: F.transform(vector, lambda x: F.try_divide(x, norm)))
+
+
 def _in_tile_pairs(cells: DataFrame, tile_vectors: int) -> DataFrame:
-    """Each vector once for every tile of its cell, which is once in all but the crowded ones."""
-    sizes = cells.groupBy(*_GROUP, "cell").count().where(F.col("count") > tile_vectors)
-    tiles = F.coalesce(F.ceil(F.col("count") / tile_vectors), F.lit(1))
+    """Each vector once for every tile that it must meet, which is once unless its cell is large.
+
+    There the tiles of the largest core come last, and do not meet each other.
+    """
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("count", "core"))).alias("largest")
+    parts = cells.groupBy(*_CELL, "core").count().groupBy(*_CELL)
+    large = parts.agg(F.sum("count").alias("size"), largest).where(F.col("size") > tile_vectors)
+
+    in_core, core_size = F.col("core") == F.col("largest.core"), F.zeroifnull("largest.count")
+    tiles = F.coalesce(F.ceil((F.col("size") - core_size) / tile_vectors), F.lit(1))
+    core_tiles, draw = F.ceil(core_size / tile_vectors), F.xxhash64("node")
+    tile = F.when(in_core, tiles + F.pmod(draw, core_tiles)).otherwise(F.pmod(draw, tiles))
+    met = F.when(in_core, tiles).otherwise(tiles + core_tiles)
     return (
-        cells.join(broadcast_if_small(sizes), [*_GROUP, "cell"], "left")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        cells.join(broadcast_if_small(large), _CELL, "left")
+        .withColumns({"tile": tile, "other": F.when(met > 0, F.sequence(F.lit(0), met - 1))})
+        .withColumn("other", F.explode("other"))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .drop("count", "other")
+        .withColumn("core", F.coalesce("core", "node"))
+        .drop("size", "largest", "other")
     )
 
 
@@ -186,16 +235,17 @@ def _link_tiles(tiled: DataFrame, calibration: Calibration) -> DataFrame:
     """Per pair of tiles, how many vectors each `node` is `linked` to, and the lowest it reaches."""
 
     def link(rows: pa.Table) -> pa.Table:
-        nodes, copies, homes, tiles = (
-            rows[name].to_numpy() for name in ("node", "copies", "home", "tile")
+        nodes, copies, homes, tiles, cores = (
+            rows[name].to_numpy() for name in ("node", "copies", "home", "tile", "core")
         )
         cell, low, high = (rows[name][0].as_py() for name in ("cell", "low", "high"))
         units = _unit_vectors(rows["embedding"])
         one, other = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
 
         heights = calibration.directions(units.shape[1])[0] @ units.T
-        collisions = count_collisions(heights[:, one], heights[:, other], WINDOW * calibration.radius)
-        links = collisions >= calibration.least_collisions()
+        half_width = WINDOW * calibration.radius
+        collisions = count_collisions(heights[:, one], heights[:, other], half_width)
+        links = (collisions >= calibration.least_collisions()) & (cores[one, None] != cores[other])
         # Of the cells in which a pair meets, it counts in the one that needs the fewest guests.
         links &= (homes[one, None] & homes[other]) == cell
         if low == high:

@@ -1,11 +1,12 @@
 """Embedding links against the cosines of all pairs."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from gasday.llm import queries
+from gasday.llm import embedding_dedup, queries
 from gasday.llm.embedding_dedup import WINDOW, Calibration, count_collisions, link_embeddings
 from tests.llm.corpus import components, with_clashes
 from tests.support import values
@@ -66,6 +67,19 @@ def test_links_and_groups_are_those_of_all_pairs(spark, tile_vectors):
     assert values(found, *COLUMNS) == [(n, links[n].sum(), g, n == g) for n, g in groups.items()]
 
 
+def test_a_crowd_of_near_copies_is_counted_without_pairing_its_tiles(spark):
+    random = np.random.default_rng(2)
+    others = units(random.normal(size=(40, 16)))
+    crowd = turned(random, np.repeat(others[:1], 3_000, axis=0), 0.9995)
+    rows = [(n, vector, 1) for n, vector in enumerate(np.vstack([others, crowd]).tolist())]
+    with mock.patch.object(embedding_dedup, "_link_tiles", wraps=embedding_dedup._link_tiles) as link:
+        sent = []
+        link.side_effect = lambda tiled, _: sent.append(tiled.count()) or mock.DEFAULT
+        found = link_embeddings(embeddings(spark, rows), tile_vectors=30)
+    assert values(found, "n_links") == [0] * 39 + [3_000] * 3_001
+    assert sent[0] < 20 * len(rows)
+
+
 def test_pairs_at_the_threshold_reach_the_recall_across_many_cells(spark):
     random = np.random.default_rng(1)
     base = units(random.normal(size=(600, 32)))
