@@ -69,7 +69,7 @@ def backfill_empty_histories(
 
 
 def _plan_attempts(runs: DataFrame) -> DataFrame:
-    """Number the runs within each day, on from the earlier days, so no task sorts a whole market."""
+    """Number the runs by day, on from the earlier days, so that no task sorts a whole market."""
     runs = runs.withColumn("day", utc_date("interval_start"))
     so_far = F.sum("count").over(Window.partitionBy(*MARKET_FEED).orderBy("day"))
     days = runs.groupBy(*MARKET_FEED, "day").count().withColumn("before", so_far - F.col("count"))

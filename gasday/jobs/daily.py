@@ -43,7 +43,7 @@ def run_daily(warehouse: Warehouse, runs: DataFrame, source: DataFrame | FeedSer
     windows = materialize(plan_windows(runs, history))
 
     if isinstance(source, FeedService):
-        missed = materialize(catch_up_windows(unfetched_time(warehouse, windows)))
+        missed = catch_up_windows(unfetched_time(warehouse, windows))
         caught_up = fetch_windows(missed, source, warehouse.landing)
         responses = caught_up.unionByName(fetch_windows(windows, source, warehouse.landing))
         answers_needed = slice_count(source.slice_length)

@@ -174,13 +174,17 @@ def _logged_load(
     load = _Load(period.name_load(job + uuid.uuid4().hex), parsed, key, log)
     with cached(parsed):
         # Writes that run side by side would each parse what is not cached yet.
-        parsed.count()
+        parsed.select(key).write.format("noop").mode("append").save()
         yield load
         log.append(parsed, load.name)
 
 
 def _append_by_feed(
-    warehouse: Warehouse, feeds: Iterable[Feed], rows: DataFrame, load: _Load, check_stored_ids: bool
+    warehouse: Warehouse,
+    feeds: Iterable[Feed],
+    rows: DataFrame,
+    load: _Load,
+    check_stored_ids: bool,
 ) -> None:
     """The feeds are written side by side, and the failure of one does not stop the other."""
 

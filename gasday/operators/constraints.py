@@ -24,6 +24,8 @@ def require_raw_keys(rows: DataFrame, stored: DataFrame) -> None:
         stored.select("id"), allowMissingColumns=True
     )
     per_id = keys.groupBy("id").agg(F.count("*").alias("rows"), F.count_if("no_day").alias("nulls"))
+    if per_id.where("id IS NULL OR rows > 1 OR nulls > 0").isEmpty():
+        return
     _raise_unless_zero(
         per_id.agg(
             F.sum("nulls").alias("null gas_day"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gasday.operators.load_windows import SLICE, slice_requests
 from gasday.operators.responses import parse_responses
 from gasday.schemas import RUN_FEED, ddl
-from gasday.session import ship_with_tasks
+from gasday.session import materialize, ship_with_tasks
 from gasday.sources.tables import AppendTable
 
 ship_with_tasks(__name__)
@@ -115,7 +115,7 @@ def fetch_windows(windows: DataFrame, service: FeedService, landing: AppendTable
     job got it.
     """
     landing.create()
-    requests, landed = slice_requests(windows, service.slice_length), landing.read()
+    requests, landed = materialize(slice_requests(windows, service.slice_length)), landing.read()
     pending = requests.join(landed.where("accepted"), _REQUEST, "left_anti")
     highest_id = landed.agg(F.max("response_id")).first()[0] or 0
     earlier = landed.join(requests, _REQUEST, "left_semi")
