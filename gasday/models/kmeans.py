@@ -49,7 +49,9 @@ def _literal(values: list) -> Column:
     """Nested lists of doubles, built in one call instead of one per number."""
 
     def spell(value: list | float) -> str:
-        return f"array({', '.join(map(spell, value))})" if isinstance(value, list) else f"{value!r}D"
+        if isinstance(value, list):
+            return f"array({', '.join(map(spell, value))})"
+        return f"{value!r}D"
 
     return F.expr(spell(values))
 

@@ -35,7 +35,8 @@ def attempt(spark, warehouse):
     warehouse.raw(PRICES).append(frame(spark, "raw_prices", [price_row("2025-01-01", 1)]))
 
     def run(runs, source=frame(spark, "feed_responses", ANSWERS), **request):
-        made = backfill_empty_histories(warehouse, frame(spark, "load_runs", runs), source, **request)
+        runs = frame(spark, "load_runs", runs)
+        made = backfill_empty_histories(warehouse, runs, source, **request)
         return values(made, "attempt_no", "run_id", "outcome", "row_count")
 
     return run
@@ -53,7 +54,9 @@ def test_later_jobs_repeat_only_what_is_unfinished_or_was_stopped(warehouse, att
 def test_one_lost_slice_fails_the_whole_attempt(warehouse, attempt):
     def transport(url, headers, body, timeout):
         assert url.endswith("/1/volumes?unit=m+3") and headers["X-Desk"] == "made-up"
-        return (500, "") if '"startDate":"2024-03-10' in body else healthy(url, headers, body, timeout)
+        if '"startDate":"2024-03-10' in body:
+            return 500, ""
+        return healthy(url, headers, body, timeout)
 
     service = FeedService(URLS, "made-up", 2, max_attempts=1, transport=transport)
     request = {"headers": {"X-Desk": "made-up"}, "parameters": {"unit": "m 3"}}

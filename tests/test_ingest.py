@@ -81,8 +81,8 @@ def test_feeds_load_independently_and_a_rerun_adds_only_what_is_missing(warehous
 def test_each_item_is_stored_once_though_more_lands_after_a_stop(spark, warehouse, responses, step):
     with stop_before_publishing(step), pytest.raises(Stopped):
         ingest_with_quarantine(warehouse, responses)
-    landed = frame(spark, "feed_responses", [MIXED | {"response_id": 5, "received_at": later(days=1)}])
-    ingest_with_quarantine(warehouse, responses.union(landed))
+    landed = MIXED | {"response_id": 5, "received_at": later(days=1)}
+    ingest_with_quarantine(warehouse, responses.union(frame(spark, "feed_responses", [landed])))
     tables = warehouse.raw(PRICES), warehouse.raw(VOLUMES), warehouse.quarantine
     assert [values(table.read(), "response_id", "item_index") for table in tables] == [
         [(4, 0)],
@@ -99,7 +99,8 @@ def test_a_stopped_load_is_not_repeated_after_other_jobs_in_between(spark, wareh
     assert values(warehouse.raw(PRICES).read(), "response_id") == [4, 5]
     assert values(warehouse.raw(VOLUMES).read(), "response_id") == [1, 1]
     rejected = warehouse.response_log.read().where("NOT accepted")
-    assert values(rejected, "response_id", "item_index", "item_count") == [(2, 1, 2), (3, None, None)]
+    found = values(rejected, "response_id", "item_index", "item_count")
+    assert found == [(2, 1, 2), (3, None, None)]
 
 
 @pytest.mark.parametrize("step", ["export_rows", "export_log"])

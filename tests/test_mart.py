@@ -203,7 +203,8 @@ def test_an_upsert_after_one_new_load_opens_no_older_load(spark, warehouse, raw)
     new = [volume_row("2025-02-01", 6, later(days=2)), volume_row("2025-01-30", 7, later(days=-1))]
     warehouse.raw(VOLUMES).append(frame(spark, "raw_volumes", new))
     merged = marts.mart_upsert(spark, warehouse.root, warehouse.root).where("action <> 'kept'")
-    assert values(merged, LIRA, VOLUME, "action") == [(13200, 6, "inserted"), (13500, 7, "replaced")]
+    found = values(merged, LIRA, VOLUME, "action")
+    assert found == [(13200, 6, "inserted"), (13500, 7, "replaced")]
     assert upsert_new_loads(warehouse).isEmpty()
 
 

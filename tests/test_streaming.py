@@ -178,7 +178,8 @@ def only_february_is_touched(*tables):
         return {name for name in folders if "month=" in name and not name.endswith("2025-02-01")}
 
     before = [other_months(table.versions.current().folders) for table in tables]
-    with mock.patch.object(ParquetTable, "_read", autospec=True, side_effect=ParquetTable._read) as read:
+    spy = mock.patch.object(ParquetTable, "_read", autospec=True, side_effect=ParquetTable._read)
+    with spy as read:
         yield
     assert not other_months(name for call in read.call_args_list for name in call.args[1])
     assert [other_months(table.versions.current().folders) for table in tables] == before

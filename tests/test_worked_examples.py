@@ -93,7 +93,8 @@ def test_prices_are_carried_over_gaps_and_volumes_are_not(ask):
 
 def test_a_change_spans_gaps_and_has_no_percentage_from_zero(ask):
     rows = [mart_row(day(n), price) for n, price in ((0, 0), (1, 8), (9, 6), (10, None))]
-    found = ask("daily_price_changes", "gas_day change change_pct", "currency = 'tl'", mart_rows=rows)
+    columns = "gas_day change change_pct"
+    found = ask("daily_price_changes", columns, "currency = 'tl'", mart_rows=rows)
     assert [row[1:] for row in found] == [(None, None), (8, None), (-2, -25), (None, None)]
 
 
@@ -162,7 +163,8 @@ RELOADS = [
 
 
 def test_a_correction_that_was_taken_back_is_not_ignored(ask):
-    found = ask("ignored_corrections", "gas_day measure first_amount last_amount", raw_prices=RELOADS)
+    columns = "gas_day measure first_amount last_amount"
+    found = ask("ignored_corrections", columns, raw_prices=RELOADS)
     assert found == [(day(1), LIRA, None, 7)]
 
 
@@ -193,7 +195,8 @@ UNEVEN = {
 
 def test_coverage_counts_the_volume_that_the_join_drops(ask):
     columns = "month both_days price_only_days volume_only_days dropped_volume"
-    assert ask("feed_coverage", columns, **UNEVEN) == [(JANUARY, 1, 1, 1, 4), (FEBRUARY, 0, 0, 1, 4)]
+    found = ask("feed_coverage", columns, **UNEVEN)
+    assert found == [(JANUARY, 1, 1, 1, 4), (FEBRUARY, 0, 0, 1, 4)]
 
 
 def test_a_gap_knows_how_many_of_its_days_the_other_feed_has(ask):
@@ -213,8 +216,9 @@ def test_two_days_behind_is_current_and_three_is_stale(ask):
 
 def test_touching_covers_leave_no_gap_and_a_catch_up_rounds_outward(ask):
     ends = [LOADED, later(days=1), later(days=2, seconds=0.5), later(days=33, seconds=0.5)]
+    runs = [run_row(n, interval_start=ends[n], interval_end=ends[n + 1]) for n in range(3)]
     tables = {
-        "load_runs": [run_row(n, interval_start=ends[n], interval_end=ends[n + 1]) for n in range(3)],
+        "load_runs": runs,
         "feed_responses": [response_row(n, "prices", '{"items":[]}', run_id=n) for n in (0, 1)],
     }
     gaps = ask("unfetched_intervals", "feed gap_start gap_end", **tables)
