@@ -194,7 +194,7 @@ def _sum_scores(
 
 
 def _at_occurrences(totals: np.ndarray, keys: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
-    """Give each key its total, from those of the distinct keys. With `rows`, less its own text's."""
+    """Each key's total, from those of the distinct keys. With `rows`, less its own text's."""
     order = np.argsort(keys, kind="stable")
     is_new = changes(keys[order])
     ordered = totals[np.cumsum(is_new) - 1]

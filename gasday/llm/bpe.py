@@ -238,7 +238,7 @@ def _ending_word(symbols: str) -> str:
 def _check_supported(definition: dict[str, Any]) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in definition["added_tokens"]:
         options += [token["single_word"], token["lstrip"], token["rstrip"]]
         options.append(token["normalized"] and definition["normalizer"])

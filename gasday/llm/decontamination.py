@@ -115,8 +115,9 @@ def _frequencies(corpus: DataFrame, cells: np.ndarray, lengths: Sequence[int]) -
 def _rarest(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The prefix of each window. A window with a shingle that no document has is ruled out."""
     ranked = shingles.join(frequencies, "key", "left").fillna(0, "frequency")
-    first = ranked.groupBy("window_id").agg(F.min(F.struct("frequency", "key", "offset")).alias("s"))
-    return first.where(F.col("s.frequency") > 0).select("window_id", "s.key", "s.offset")
+    rarest = F.min(F.struct("frequency", "key", "offset")).alias("rarest")
+    first = ranked.groupBy("window_id").agg(rarest).select("window_id", "rarest.*")
+    return first.where(F.col("frequency") > 0).drop("frequency")
 
 
 def _probes(

@@ -176,7 +176,9 @@ def _in_cells(distinct: DataFrame, calibration: Calibration, tile_vectors: int)
     return sized.mapInArrow(place, placed.schema).drop("cuts")
 
 
-def _cores(cells: DataFrame, calibration: Calibration, tile_vectors: int, store: Store) -> DataFrame:
+def _cores(
+    cells: DataFrame, calibration: Calibration, tile_vectors: int, store: Store
+) -> DataFrame:
     """Each `node` of a core, how many vectors of it the node is `linked` to, and its lowest node.
 
     A vector that is near the centre of several large cells joins the core of the largest.

@@ -41,7 +41,7 @@ class LanguageModel:
 
 
 def fit_languages(examples: DataFrame) -> LanguageModel:
-    """Count the n-grams of all rows of (`text`, `lang`). Nulls and texts without letters are skipped.
+    """Count the n-grams of all rows of (`text`, `lang`) that have a letter and a language.
 
     Tasks add up their own counts, so the shuffle has no row per document or per occurrence.
     """

@@ -30,7 +30,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 BENCHMARK_OVERLAP_SQL = r"""
     WITH split AS (
         SELECT kind, id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
         FROM (SELECT 'document' AS kind, doc_id AS id, text FROM documents
               UNION ALL SELECT 'item', item_id, text FROM benchmark)),

@@ -192,8 +192,12 @@ def _page_record(page: Row, date: str) -> bytes:
     block += b"Content-Length: %d\r\n\r\n" % len(payload)
     if page["original"] is None:
         return format_record(fields, block + payload)
-    original = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<{PAGE_URN}{page['original']}>"}
-    return format_record(fields | {"WARC-Type": "revisit"} | original, block)
+    revisit = {
+        "WARC-Type": "revisit",
+        "WARC-Profile": REVISIT_PROFILE,
+        "WARC-Refers-To": f"<{PAGE_URN}{page['original']}>",
+    }
+    return format_record(fields | revisit, block)
 
 
 def _rewrite(source: str, path: str, level: int) -> Row:

@@ -18,7 +18,8 @@ from tests.support import values
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TRICKY = [
     *"aeinst .,'!1\n\t\x1c\x85\xa0 ̸́İΣßक़🙂=",
-    *["'ll", "'S", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "the", "aaaa", "....", "  "],
+    *["'ll", "'S", "the", "aaaa", "....", "  "],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
 

@@ -1,7 +1,6 @@
 """Embedding links against the cosines of all pairs."""
 
 import math
-from unittest import mock
 
 import numpy as np
 import pytest
@@ -15,8 +14,8 @@ COLUMNS = "vec_id", "n_links", "component_id", "kept"
 
 
 def embeddings(spark, rows):
-    rows = [(n, vector if vector is None else list(vector), label) for n, vector, label in rows]
-    return with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    schema = "vec_id long, embedding array<double>, label int"
+    return with_clashes(spark.createDataFrame(rows, schema))
 
 
 def units(vectors):
@@ -60,22 +59,27 @@ def test_links_and_groups_are_those_of_all_pairs(spark, tile_vectors):
     labels = (random.random(len(vectors)) < 0.15).astype(int)
 
     scaled = units(vectors / np.abs(vectors).max(axis=1, keepdims=True))
-    links = (scaled @ scaled.T >= 0.98) & (labels == labels[:, None]) & ~np.eye(len(labels), dtype=bool)
+    links = (scaled @ scaled.T >= 0.98) & (labels == labels[:, None])
+    np.fill_diagonal(links, False)
     groups = components(range(len(labels)), np.argwhere(links).tolist())
     rows = list(zip(range(len(labels)), vectors.tolist(), labels.tolist()))
     found = link_embeddings(embeddings(spark, rows), tile_vectors=tile_vectors)
     assert values(found, *COLUMNS) == [(n, links[n].sum(), g, n == g) for n, g in groups.items()]
 
 
-def test_a_crowd_of_near_copies_is_counted_without_pairing_its_tiles(spark):
+def test_a_crowd_of_near_copies_is_counted_without_pairing_its_tiles(spark, monkeypatch):
     random = np.random.default_rng(2)
     others = units(random.normal(size=(40, 16)))
     crowd = turned(random, np.repeat(others[:1], 3_000, axis=0), 0.9995)
     rows = [(n, vector, 1) for n, vector in enumerate(np.vstack([others, crowd]).tolist())]
-    with mock.patch.object(embedding_dedup, "_link_tiles", wraps=embedding_dedup._link_tiles) as link:
-        sent = []
-        link.side_effect = lambda tiled, _: sent.append(tiled.count()) or mock.DEFAULT
-        found = link_embeddings(embeddings(spark, rows), tile_vectors=30)
+    link_tiles, sent = embedding_dedup._link_tiles, []
+
+    def count_and_link(tiled, calibration):
+        sent.append(tiled.count())
+        return link_tiles(tiled, calibration)
+
+    monkeypatch.setattr(embedding_dedup, "_link_tiles", count_and_link)
+    found = link_embeddings(embeddings(spark, rows), tile_vectors=30)
     assert values(found, "n_links") == [0] * 39 + [3_000] * 3_001
     assert sent[0] < 20 * len(rows)
 

@@ -17,7 +17,8 @@ def written(language, words, seed=1_000):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, written(name, 200, n), name) for n, name in enumerate([*SYLLABLES] * 5 + ["aa"] * 40)]
+    names = [*SYLLABLES] * 5 + ["aa"] * 40
+    rows = [(n, written(name, 200, n), name) for n, name in enumerate(names)]
     return fit_languages(documents(spark, [*rows, (90, None, "dd"), (91, "12", "ee"), (92, "ta")]))
 
 
@@ -50,7 +51,8 @@ def test_one_foreign_word_does_not_pay_the_penalty(spark, model):
 
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = [*enumerate([*ODD_TEXTS, "12 € 🙂"]), (0, None)]
-    found = values(identify_languages(documents(spark, rows), model), "doc_id", "lang_pred", "score")
+    identified = identify_languages(documents(spark, rows), model)
+    found = values(identified, "doc_id", "lang_pred", "score")
     assert [row for row in found if row[1] == "und"] == [(n, "und", 0) for n in (0, 0, 1, 2, 3, 8)]
     assert len(found) == len(rows) and all(0 <= score <= 1 for _, _, score in found)
 

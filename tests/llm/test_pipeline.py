@@ -1,7 +1,5 @@
 """The whole pipeline on a made-up corpus with a planted case for each stage."""
 
-from pathlib import Path
-
 import pytest
 
 import corpus_pipeline
@@ -45,11 +43,12 @@ def test_each_stage_acts_though_executors_are_lost(spark, data_dir, tmp_path, mo
 
         return run
 
-    for owner, step in ((type(spark.range(1)), "checkpoint"), (type(spark.range(1).write), "parquet")):
+    frame = spark.range(1)
+    for owner, step in ((type(frame), "checkpoint"), (type(frame.write), "parquet")):
         monkeypatch.setattr(owner, step, then_lose(getattr(owner, step)))
     tokens = by_id(corpus_pipeline.run(spark, data_dir, str(tmp_path)))
 
-    kept = [spark.read.parquet(str(Path(tmp_path, name))) for name, _ in corpus_pipeline.STAGES[:-1]]
+    kept = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     clean = [row[0] for row in CLEAN]
     assert [values(stage, "doc_id") for stage in kept] == [
         sorted([*clean, 2, 102, 103, 104, 105, 106]),
@@ -58,7 +57,8 @@ def test_each_stage_acts_though_executors_are_lost(spark, data_dir, tmp_path, mo
         [*clean, 104, 105],
     ]
     assert all(stage.dtypes == documents(spark, []).dtypes for stage in kept)
-    left = [row[:2] for row in CLEAN] + [(104, prose(104, 100) + "\n"), (105, "\n" + prose(105, 100))]
+    left = [row[:2] for row in CLEAN]
+    left += [(104, prose(104, 100) + "\n"), (105, "\n" + prose(105, 100))]
     assert values(kept[-1], "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in left]
     assert sorted(tokens) == [*clean, 104, 105]
     assert all(row["n_tokens"] == len(row["ids"]) > 0 for row in tokens.values())

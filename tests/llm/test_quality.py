@@ -34,7 +34,8 @@ class Textbook:
             t = Counter(times for ngram, times in adjusted.items() if len(ngram) == n)
             found = [0]
             if t[1] and t[2] and t[3] and t[4]:
-                found = [k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k] for k in (1, 2, 3)]
+                ratio = t[1] / (t[1] + 2 * t[2])
+                found = [k - (k + 1) * ratio * t[k + 1] / t[k] for k in (1, 2, 3)]
             self.discounts[n] = (0, *(found if min(found) > 0 else FALLBACK_DISCOUNTS))
 
     def probability(self, context, word):

@@ -76,12 +76,11 @@ def test_exactly_the_repeated_windows_go(spark, size, crowded):
 
 def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     passage = prose(1, 100)
-    corpus = documents(spark, [f"aé{passage}ñb", f"cǩ{passage}öd", f"\t{passage}\n", None, "", "ok"])
-    cut = without_repeats(corpus)
+    texts = [f"aé{passage}ñb", f"cǩ{passage}öd", f"\t{passage}\n", None, "", "ok"]
+    corpus = documents(spark, texts)
+    cut, left = without_repeats(corpus), [(0, "ab"), (1, "cd"), (3, None), (4, ""), (5, "ok")]
     assert cut.dtypes == corpus.dtypes
-    assert values(cut, "doc_id", "text", "spans") == [
-        (doc_id, text, "x") for doc_id, text in [(0, "ab"), (1, "cd"), (3, None), (4, ""), (5, "ok")]
-    ]
+    assert values(cut, "doc_id", "text", "spans") == [(*row, "x") for row in left]
 
 
 def test_an_empty_table(spark):

@@ -46,10 +46,8 @@ def test_unseen_misspellings_are_caught_and_clean_texts_are_not(spark, model):
 
 def test_the_end_of_a_long_text_counts(spark, model):
     clean = prose(1, 200_000)
-    assert [score > 0.5 for score in scores(spark, model, [clean, clean + " zibberjaw" * 8_000])] == [
-        False,
-        True,
-    ]
+    without, with_insults = scores(spark, model, [clean, clean + " zibberjaw" * 8_000])
+    assert without < 0.5 < with_insults
 
 
 def test_odd_and_repeated_rows_each_get_a_low_score(spark, model):

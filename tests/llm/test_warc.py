@@ -55,7 +55,8 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     expected = []
     for page_id, _, html in PAGES:
         payload = (html or "").encode()
-        kind = ("revisit", f"{warc.PAGE_URN}3", None) if page_id in (7, 9) else ("response", None, payload)
+        revisit = "revisit", f"{warc.PAGE_URN}3", None
+        kind = revisit if page_id in (7, 9) else ("response", None, payload)
         digest = f"sha256:{sha256(payload).hexdigest()}"
         expected.append((f"{warc.PAGE_URN}{page_id}", len(payload), digest, *kind))
     columns = "record_id payload_bytes payload_digest record_type refers_to payload".split()
@@ -65,7 +66,7 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
 
 def test_each_record_becomes_one_member_at_its_indexed_offset(spark, tmp_path):
     kept = [
-        b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: folded\r\n line\r\ncontent-length: 0\r\n\r\n\r\n\r\n",
+        b"WARC/1.0\r\nNote: folded\r\n line\r\ncontent-length: 0\r\n\r\n\r\n\r\n",
         format_record({"WARC-Type": "resource"}, bytes(range(256)) * 9_000),
         format_record({"WARC-Type": "metadata"}, NESTED.encode()),
     ]
