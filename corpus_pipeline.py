@@ -33,9 +33,10 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest `doc_id` of each SimHash group, and of rows with that id the first."""
     groups = group_near_copies(docs, shingle_words=3, max_distance=2)
-    is_original = F.col("doc_id") == F.col("component_id")
-    originals = _without(docs, groups.where(~is_original))
-    repeated = groups.where(is_original).groupBy("doc_id").count().where(F.col("count") > 1)
+    is_original = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_original")
+    ids = groups.groupBy("doc_id").agg(is_original, F.count("*").alias("rows"))
+    originals = _without(docs, ids.where("NOT is_original"))
+    repeated = ids.where("is_original AND rows > 1")
     if repeated.isEmpty():
         return originals
     rows = originals.join(repeated, "doc_id", "semi").groupBy("doc_id")
