@@ -31,7 +31,7 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest `doc_id` of each SimHash group, and of rows with that id the first."""
+    """Keep the smallest `doc_id` of each SimHash group, and of rows with that id just one."""
     groups = group_near_copies(docs, shingle_words=3, max_distance=2)
     is_original = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_original")
     ids = groups.groupBy("doc_id").agg(is_original, F.count("*").alias("rows"))
@@ -39,9 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     repeated = ids.where("is_original AND rows > 1")
     if repeated.isEmpty():
         return originals
-    rows = originals.join(repeated, "doc_id", "semi").groupBy("doc_id")
-    once = rows.agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return _without(originals, repeated).unionByName(once)
+    rows = originals.join(repeated, "doc_id", "semi").select(F.struct("*").alias("row"))
+    once = rows.groupBy("row.doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return _without(originals, repeated).unionByName(once.select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
