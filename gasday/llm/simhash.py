@@ -44,7 +44,8 @@ def group_near_copies(
         groups = nodes.join(lowest_connected(links), "node", "left").select(
             "fingerprint", F.coalesce("lower", "node").alias("component_id")
         )
-        grouped = printed.join(broadcast_if_small(groups), "fingerprint")
+        # With both sides stored, Spark splits the partition of a much copied fingerprint.
+        grouped = printed.join(store(groups), "fingerprint")
         return materialize(grouped.select("doc_id", "fingerprint", "component_id"))
 
 
