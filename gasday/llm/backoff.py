@@ -42,14 +42,14 @@ SHARD_TOKENS = 1_000_000
 
 def score_by_backoff(
     documents: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     order: int = 3,
     discount: float = 0.4,
     shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
     """For each row of (`doc_id`, `text`), how well the n-grams of other texts predict it.
 
-    The counts are those of all texts of `reference`. Without one they are those of all *other*
+    The counts are those of all texts of `training`. Without one they are those of all *other*
     documents, since a text that is counted itself would never have to back off. A token scores
     its relative frequency after the longest context that it was seen in, times `discount` for
     each word of context given up. An unseen word counts as `discount` occurrences.
@@ -61,12 +61,12 @@ def score_by_backoff(
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("the order must be positive, and the discount above 0 and at most 1")
-    spark, leave_out = documents.sparkSession, reference is None
+    spark, leave_out = documents.sparkSession, training is None
     with work_tables(spark) as store:
         blocks = store(_blocks(texts(documents)))
         counted = blocks
-        if reference is not None:
-            counted = store(_blocks(texts(reference.select(F.lit(0).alias("doc_id"), "text"))))
+        if training is not None:
+            counted = store(_blocks(texts(training.select(F.lit(0).alias("doc_id"), "text"))))
         total = _count_tokens(counted)
         most = total if leave_out else max(total, _count_tokens(blocks))
         shards = max(math.ceil(most / shard_tokens), spark.sparkContext.defaultParallelism)

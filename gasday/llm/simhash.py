@@ -33,7 +33,7 @@ def group_near_copies(
     changes only the plan: it is the size above which a bucket is not joined with itself.
 
     Null, empty and blank texts have the fingerprint zero, and link like any other. Repeated rows
-    each get a row, and rows with one id are in one group.
+    each get a row. So do different texts under one id, each with the group of its fingerprint.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Golay keys find distances from 0 to {MAX_DISTANCE} bits")

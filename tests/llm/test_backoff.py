@@ -57,10 +57,10 @@ def test_each_document_is_scored_by_all_others(spark, order, shard_tokens):
     assert_same_rows(records(found), expected)
 
 
-@pytest.mark.parametrize("reference", [[prose(99, 3_000), None, TEXTS[9]], []])
-def test_documents_are_scored_by_a_reference_corpus(spark, reference):
-    expected = [expected_row(n, text, count(reference, 4), 4) for n, text in ROWS]
-    counted = documents(spark, reference).dropna(subset="doc_id")
+@pytest.mark.parametrize("training", [[prose(99, 3_000), None, TEXTS[9]], []])
+def test_documents_are_scored_by_a_training_corpus(spark, training):
+    expected = [expected_row(n, text, count(training, 4), 4) for n, text in ROWS]
+    counted = documents(spark, training).dropna(subset="doc_id")
     assert_same_rows(records(score_by_backoff(documents(spark, ROWS), counted, 4)), expected)
 
 
