@@ -38,8 +38,9 @@ def backfill_empty_histories(
     a failure or a stop the history is still empty, and a later job attempts just that again.
 
     `source` is the landed responses or the live service. Each attempt's request is logged with
-    the `parameters` and the names of the `headers`, whose values may be secret. The result has
-    all attempts so far, with the rows that the raw tables hold for them.
+    the `parameters` and the names of the `headers`, whose values may be secret. A job's attempts
+    replace the logged ones of the same history, so give it the earlier runs too. The result is the
+    whole log, with the rows that the raw tables hold for each attempt.
     """
     headers, parameters = dict(headers or {}), dict(parameters or {})
     filled = stack_feeds(lambda feed: warehouse.raw(feed).read()).select(*MARKET_FEED).distinct()
