@@ -98,7 +98,7 @@ def ingest_responses(
     """
     with _response_load(warehouse, responses, feeds, job) as load:
         _append_by_feed(warehouse, feeds, accepted_rows(load.parsed), load, check_stored_ids)
-    return Period.of_load(load.name)
+    return load.period
 
 
 def ingest_with_quarantine(
@@ -141,12 +141,13 @@ class _Load:
     """The `parsed` deliveries that a job is appending, each known by its `key`."""
 
     name: str
+    period: Period
     parsed: DataFrame
     key: str
     log: AppendTable
 
     def missing_from(self, table: AppendTable, rows: DataFrame) -> DataFrame:
-        return without_unlogged(rows, self.key, table, self.log, Period.of_load(self.name))
+        return without_unlogged(rows, self.key, table, self.log, self.period)
 
 
 def _response_load(
@@ -171,7 +172,7 @@ def _logged_load(
     parsed = parsed.withColumns(
         {"reason": rejection_reason(), text: F.when(~F.col("accepted"), F.col(text))}
     )
-    load = _Load(period.name_load(job + uuid.uuid4().hex), parsed, key, log)
+    load = _Load(period.name_load(job + uuid.uuid4().hex), period, parsed, key, log)
     with cached(parsed):
         # Writes that run side by side would each parse what is not cached yet.
         parsed.select(key).write.format("noop").mode("append").save()

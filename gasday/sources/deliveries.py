@@ -17,20 +17,28 @@ from gasday.sources.tables import AppendTable
 
 # What the names of the loads of all daily jobs start with.
 DAILY_JOBS = "runs-"
+_DAY = timedelta(days=1) // timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
 class Period:
-    """The first and last `received_at` of some deliveries, in microseconds since the epoch."""
+    """The first and last `received_at` of some deliveries, in microseconds since the epoch.
+
+    `days` numbers the UTC days that have one, if they are known. A single very late delivery then
+    adds only its own day, and not all the time since.
+    """
 
     first: int
     last: int
+    days: frozenset[int] | None = None
 
     @classmethod
     def of(cls, deliveries: DataFrame) -> Period:
         micros = F.unix_micros("received_at")
-        first, last = deliveries.agg(F.min(micros), F.max(micros)).first()
-        return cls(first or 0, last or 0)
+        day = (micros - F.pmod(micros, F.lit(_DAY))).alias("day")
+        days = deliveries.groupBy(day).agg(F.min(micros), F.max(micros)).dropna().collect()
+        starts, firsts, lasts = zip(*days or [(0, 0, 0)])
+        return cls(min(firsts), max(lasts), frozenset(start // _DAY for start in starts))
 
     @classmethod
     def of_load(cls, load: str) -> Period:
@@ -46,7 +54,10 @@ class Period:
         return Period(self.first - micros, self.last + micros)
 
     def overlaps(self, other: Period) -> bool:
-        return self.first <= other.last and other.first <= self.last
+        if self.last < other.first or other.last < self.first:
+            return False
+        reached = range(other.first // _DAY, other.last // _DAY + 1)
+        return self.days is None or any(day in reached for day in self.days)
 
 
 def has_period(load: str) -> bool:

@@ -59,12 +59,15 @@ def test_known_responses_are_skipped_but_a_reload_is_appended(spark, warehouse,
 
 
 def test_only_the_log_of_the_same_period_is_opened(spark, warehouse):
-    days = [GOOD | {"response_id": day, "received_at": later(days=day)} for day in (-30_000, 1)]
+    days = [GOOD | {"response_id": day, "received_at": later(days=day)} for day in (-30_000, 0, 1)]
     for response in days:
         ingest_responses(warehouse, frame(spark, "feed_responses", [response]), (VOLUMES,))
     late_copy = frame(spark, "feed_responses", days[:1])
     seen = logged_during(warehouse.response_log, Period.of(late_copy))
     assert len(seen.inputFiles()) == 1 and values(seen, "response_id") == [-30_000]
+    with_late_copy = frame(spark, "feed_responses", days[::2])
+    seen = logged_during(warehouse.response_log, Period.of(with_late_copy))
+    assert len(seen.inputFiles()) == 2 and values(seen, "response_id") == [-30_000, 1]
 
 
 def test_feeds_load_independently_and_a_rerun_adds_only_what_is_missing(warehouse, responses):
