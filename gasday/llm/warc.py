@@ -131,17 +131,22 @@ def normalize_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
 
 
 def read_index(normalized: DataFrame) -> DataFrame:
-    """The entries of the sidecar at each `index_path`. Filter them to read only some records."""
+    """The entries of the sidecar at each `index_path`. Filter them to read only some records.
+
+    A source with an `error` fails the read, so that no record goes missing unless it is left out.
+    """
     columns = to_arrow_schema(StructType.fromDDL(INDEX))
 
     def read(batches: Batches) -> Batches:
         for row in _rows(batches):
+            if row["error"]:
+                raise DamagedArchive(f"{row['source']}: {row['error']}")
             with io.BufferedReader(_open(row["index_path"])) as index:
                 while lines := index.readlines(SLICE_BYTES):
                     entries = [json.loads(line) | {"path": row["path"]} for line in lines]
                     yield pa.RecordBatch.from_pylist(entries, columns)
 
-    return normalized.select("path", "index_path").dropna().mapInArrow(read, INDEX)
+    return normalized.select("source", "error", "path", "index_path").mapInArrow(read, INDEX)
 
 
 def read_archives(index: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:

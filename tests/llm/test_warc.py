@@ -7,6 +7,7 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from gasday.llm import queries, warc
 from gasday.llm.warc_format import format_record
@@ -100,6 +101,13 @@ def test_a_damaged_archive_is_reported_and_leaves_no_file(spark, tmp_path, damag
     assert list((tmp_path / "indexed").iterdir()) == []
 
 
+def test_a_damaged_archive_is_not_skipped_silently(spark, tmp_path):
+    normalized = normalize(spark, tmp_path, b"not gzip", gzip.compress(NESTED.encode()))
+    assert warc.read_index(normalized.where("error IS NULL")).count() == 5
+    with pytest.raises(PythonException, match="0.warc.gz"):
+        warc.read_index(normalized).count()
+
+
 def test_normalizing_again_gives_the_same_files(spark, tmp_path):
     first, second = (normalize(spark, tmp_path, gzip.compress(NESTED.encode())) for _ in range(2))
     assert records(first) == records(second) and len(list((tmp_path / "indexed").iterdir())) == 2
