@@ -37,6 +37,7 @@ from gasday.llm.arrays import (
 from gasday.llm.frames import SPANS, TEXT_KEY, Store, keyed_texts, merge_spans, work_tables
 from gasday.llm.suffix_sort import SuffixSorter
 from gasday.operators.skew import broadcast_if_small
+from gasday.schemas import ddl
 from gasday.session import materialize
 
 MIN_BYTES = 400
@@ -45,6 +46,8 @@ BLOCK_BYTES = 1 << 18
 SCAN_WINDOWS = 1 << 15
 PIECES_PER_BATCH = 5_000
 SPLIT_FACTOR = 8
+_RUN = {"position": "long", "suffixes": "int", "lead": "int", "bucket": "long", "echoed": "long"}
+_RUNS = f"doc_id long, text_hash int, {ddl(_RUN)}"
 
 
 def remove_repeats(
@@ -97,15 +100,18 @@ def _with_spans(rows: DataFrame, min_bytes: int, crowded: int) -> DataFrame:
         pieces = store(_cut_pieces(corpus, anchored.join(shared, "bucket", "semi"), min_bytes))
         pieces = _split_crowded(pieces, min_bytes, crowded, store)
         found = store(_sort_buckets(pieces, min_bytes))
-        located = pieces.select(*TEXT_KEY, "position", "digest").join(found, "digest")
-        ends = {name: F.col("position") + F.col(name) for name in ("start", "end")}
-        spans = materialize(merge_spans(located.withColumns(ends), TEXT_KEY))
+        located = pieces.select(*TEXT_KEY, "position", "echoed", "digest").join(found, "digest")
+        ends = "position + start AS start", "position + end + echoed AS end"
+        spans = materialize(merge_spans(located.selectExpr(*TEXT_KEY, *ends), TEXT_KEY))
     joined = rows.join(spans, TEXT_KEY, "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
 def _anchor_suffixes(corpus: DataFrame, min_bytes: int) -> DataFrame:
-    """Each run of `suffixes` from `position` on that share an anchor, `lead` bytes further on."""
+    """Each run of `suffixes` from `position` on that share an anchor, `lead` bytes further on.
+
+    The `echoed` suffixes after a run only repeat it, and have no runs of their own.
+    """
 
     def scan(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -119,17 +125,44 @@ def _anchor_suffixes(corpus: DataFrame, min_bytes: int) -> DataFrame:
             ]
             starts, sizes, leads, buckets = map(np.concatenate, zip(*found))
             rows = np.searchsorted(bounds, starts, "right") - 1
-            columns = {name: batch[name].take(rows) for name in TEXT_KEY} | {
-                "position": starts - bounds[rows],
-                "suffixes": sizes.astype(np.int32),
-                "lead": leads.astype(np.int32),
-                "bucket": buckets,
-            }
-            yield pa.record_batch(columns).filter(starts < limits[rows])
-
-    return corpus.mapInArrow(
-        scan, "doc_id long, text_hash int, position long, suffixes int, lead int, bucket long"
-    )
+            inside = starts < limits[rows]
+            starts, sizes, leads, buckets, rows = (
+                column[inside] for column in (starts, sizes, leads, buckets, rows)
+            )
+            kept, stands_for = runs(~_echoes(data, starts, sizes, buckets, rows, min_bytes))
+            yield pa.record_batch(
+                {name: batch[name].take(rows[kept]) for name in TEXT_KEY}
+                | {
+                    "position": (starts - bounds[rows])[kept],
+                    "suffixes": sizes[kept].astype(np.int32),
+                    "lead": leads[kept].astype(np.int32),
+                    "bucket": buckets[kept],
+                    "echoed": sums(sizes, stands_for) - sizes[kept],
+                }
+            )
+
+    return corpus.mapInArrow(scan, _RUNS)
+
+
+def _echoes(
+    data: bytes,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    buckets: np.ndarray,
+    rows: np.ndarray,
+    min_bytes: int,
+) -> np.ndarray:
+    """Which runs have the same piece as the two before them.
+
+    Periodic text has a run per period, down to one per byte. Two of them prove the repeat.
+    """
+    same, ends = ~(changes(buckets) | changes(rows)), starts + sizes + min_bytes - 1
+    alike, starts, ends = np.flatnonzero(same), memoryview(starts), memoryview(ends)
+    same[alike] = [
+        data[starts[run] : ends[run]] == data[starts[run - 1] : ends[run - 1]]
+        for run in memoryview(alike)
+    ]
+    return same & np.roll(same, 1)
 
 
 def _anchor_runs(
@@ -157,13 +190,12 @@ def _anchor_runs(
 
 def _cut_pieces(corpus: DataFrame, anchored: DataFrame, min_bytes: int) -> DataFrame:
     """The runs with the `piece` of text that holds their windows, and its `digest`."""
-    fields = ["position", "suffixes", "lead", "bucket"]
 
     def cut(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             data, wanted = as_bytes(batch["text"]), batch["runs"]
             listed = batch.select(TEXT_KEY).take(pc.list_parent_indices(wanted))
-            for name, column in zip(fields, wanted.flatten().flatten()):
+            for name, column in zip(_RUN, wanted.flatten().flatten()):
                 listed = listed.append_column(name, column)
             places = pc.list_parent_indices(wanted), listed["position"], listed["suffixes"]
             all_pieces = (
@@ -176,12 +208,8 @@ def _cut_pieces(corpus: DataFrame, anchored: DataFrame, min_bytes: int) -> DataF
                 part = listed.slice(at, PIECES_PER_BATCH).append_column("piece", pa.array(pieces))
                 yield part.append_column("digest", pa.array(digests))
 
-    wanted = anchored.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct(*fields)).alias("runs"))
-    return corpus.join(wanted, TEXT_KEY).mapInArrow(
-        cut,
-        "doc_id long, text_hash int, position long, suffixes int, lead int, bucket long, "
-        "piece binary, digest binary",
-    )
+    wanted = anchored.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct(*_RUN)).alias("runs"))
+    return corpus.join(wanted, TEXT_KEY).mapInArrow(cut, f"{_RUNS}, piece binary, digest binary")
 
 
 def _split_crowded(pieces: DataFrame, min_bytes: int, crowded: int, store: Store) -> DataFrame:
@@ -222,6 +250,7 @@ def _in_bands(pieces: DataFrame, width: int, min_bytes: int) -> DataFrame:
         suffixes.alias("suffixes"),
         new_lead.alias("lead"),
         F.xxhash64("bucket", band, common).alias("bucket"),
+        "echoed",
         piece.alias("piece"),
         F.unhex(F.sha2(piece, 256)).alias("digest"),
     )

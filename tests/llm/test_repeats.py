@@ -62,7 +62,8 @@ def test_exactly_the_repeated_windows_go(spark, size, crowded):
         *(exact[:250], exact[250:]),
         f"{prose(20, 100)}#{prose(20, 100)}",
         "é" * 201,
-        "ab " * 300,
+        f"{prose(23, 90)}{'ab ' * 12_000}{prose(24, 90)}",
+        f"<{'ab ' * 134}>",
         prose(21, 20_000) + prose(22, 200),
         prose(22, 200),
     ]
@@ -74,6 +75,11 @@ def test_exactly_the_repeated_windows_go(spark, size, crowded):
     assert sorted(found) == sorted(count_windows(rows, size))
 
 
+def test_a_long_periodic_text_is_one_span(spark):
+    (found,) = records(remove_repeats(documents(spark, [f"<{'a' * 2_000_000}>"])))
+    assert (found["spans"], found["kept"]) == ([{"start": 1, "end": 2_000_001}], b"<>")
+
+
 def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     passage = prose(1, 100)
     texts = [f"aé{passage}ñb", f"cǩ{passage}öd", f"\t{passage}\n", None, "", "ok"]
