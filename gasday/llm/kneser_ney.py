@@ -86,7 +86,7 @@ def fit_kneser_ney(corpus: DataFrame, order: int = 3) -> KneserNeyModel:
             levels.append(store(_interpolate(level, own if levels else F.broadcast(own))))
 
         spare = contexts.where("n = 1").agg(F.max("set_aside")).first()[0] or 1.0
-        weights = materialize(_weights(levels, contexts.where("n > 1")))
+        weights = materialize(store(_weights(levels, contexts.where("n > 1"))))
     return KneserNeyModel(order, sum(row[3] for row in words), math.log(spare * uniform), weights)
 
 
