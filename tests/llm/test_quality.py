@@ -83,6 +83,9 @@ def test_junk_goes_and_each_language_has_its_own_threshold(spark):
     assert len(found) == 207 and found[303]["perplexity"] is None
     assert found[0]["threshold"] < found[201]["threshold"] <= found[100]["threshold"]
     assert found[201]["threshold"] == found[304]["threshold"]
+    tiers = Counter(row["tier"] for row in found.values() if row["lang"] == "bb")
+    assert tiers == pytest.approx({"head": 34, "middle": 34, "tail": 34}, abs=2)
+    assert (found[300]["tier"], found[303]["tier"]) == ("tail", None)
 
 
 def test_without_trusted_text_only_empty_documents_go(spark):
