@@ -18,8 +18,12 @@ Store = Callable[[DataFrame], DataFrame]
 # Positions mean something only in the text that they came from, even where an id is used twice.
 TEXT_KEY = ["doc_id", "text_hash"]
 SPANS = "array<struct<start: long, end: long>>"
-# A stored table replaces its lineage, so the shuffle files behind it need not fill the disks.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # A stored table replaces its lineage, so the shuffle files behind it need not fill the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each batch of texts is held several times over, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -55,7 +59,7 @@ def work_tables(spark: SparkSession) -> Iterator[Store]:
 
     def store(rows: DataFrame) -> DataFrame:
         path = (folder / f"table-{next(numbers)}").uri
-        with defaults(spark, _FREE_SHUFFLES):
+        with defaults(spark, _WHILE_STORING):
             rows.write.parquet(path, compression="zstd")
         return spark.read.schema(rows.schema).parquet(path)
 
