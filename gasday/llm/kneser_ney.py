@@ -45,12 +45,12 @@ class KneserNeyModel:
     weights: DataFrame
 
 
-def fit_kneser_ney(corpus: DataFrame, order: int = 3) -> KneserNeyModel:
+def fit_kneser_ney(corpus: DataFrame, order: int = 3, vocabulary: int = 1) -> KneserNeyModel:
     """Estimate a model from every `text` of the corpus. Null texts are skipped.
 
     Words end at white space and keep their case and punctuation. A text has a mark before its
-    first word, and a predicted one after its last. All unknown words count as one word, which
-    has only its share of the uniform distribution. An empty corpus knows only that word.
+    first word, and a predicted one after its last. An unknown word has only its share of a uniform
+    distribution. That is over `vocabulary` words, and at least over the known ones and one more.
     """
     if order < 1:
         raise ValueError("the order must be positive")
@@ -59,7 +59,7 @@ def fit_kneser_ney(corpus: DataFrame, order: int = 3) -> KneserNeyModel:
         census = ngrams.groupBy("n", F.least("adjusted", F.lit(5)).alias("adjusted"))
         census = census.agg(F.count("*").alias("types"), F.sum("occurrences")).collect()
         words = [row for row in census if row.n == 1]
-        uniform = 1 / (1 + sum(row.types for row in words))
+        uniform = 1 / max(vocabulary, 1 + sum(row.types for row in words))
         discounts = {
             n: _estimate_discounts({row.adjusted: row.types for row in census if row.n == n})
             for n in range(1, order + 1)

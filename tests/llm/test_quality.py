@@ -66,6 +66,12 @@ def test_joined_weights_give_the_interpolated_probabilities(spark, order, size):
     assert dict(found) == pytest.approx(dict(enumerate(map(textbook.log_probability, texts))))
 
 
+def test_unknown_words_share_an_open_vocabulary(spark):
+    model = fit_kneser_ney(documents(spark, []), 1, vocabulary=500)
+    found = values(perplexities(documents(spark, ["never seen"]), model), "perplexity")
+    assert found == [pytest.approx(500)]
+
+
 def test_junk_goes_and_each_language_has_its_own_threshold(spark):
     plain = [(n, prose(n, 100, "ta ne ri"), "aa") for n in range(100)]
     rich = [(n, prose(n, 100), "bb") for n in range(100, 200)]
@@ -99,4 +105,4 @@ def test_the_query_keeps_good_documents_and_rejects_junk(spark, sample_dir):
     judged = queries.quality_verdicts(spark, sample_dir)
     judged = judged.join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert kept[1] > 0.98 and kept[0] < 0.15
+    assert kept[1] > 0.98 and kept[0] < 0.05
