@@ -35,6 +35,7 @@ DECODED_ROWS = 256
 _CHUNKS = re.compile(r"[^\S\x1c-\x1f]*+(?:[^\s,.]++(?<=[A-Za-z])|[\S\x1c-\x1f]++)|\s+")
 # A symbol that ends a word is spelled this much higher, beyond the byte-level alphabet.
 _WORD_END_SHIFT = 0x200
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _NEVER = 1 << 62
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
@@ -191,14 +192,12 @@ class TextEncoder:
     """Encodes whole texts. The tokenizer's own normalizer and pre-tokenizer find the words."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        pipeline = Tokenizer.from_str(vocabulary.pipeline)
-        normalize = pipeline.normalizer.normalize_str if pipeline.normalizer else str
-        split = pipeline.pre_tokenizer.pre_tokenize_str
+        split = _word_splitter(Tokenizer.from_str(vocabulary.pipeline))
         compatible = _Memo(lambda pair: vocabulary.compatible(*pair)).__getitem__
 
         def encode_chunk(chunk: str) -> bytes:
             ids = array("i")
-            for word, _ in split(normalize(chunk)):
+            for word in split(chunk):
                 ids.fromlist(vocabulary.encode_word(word, compatible))
             return ids.tobytes()
 
@@ -231,6 +230,24 @@ class _Memo(dict):
         return result
 
 
+def _word_splitter(pipeline: Tokenizer) -> Callable[[str], list[str]]:
+    """Normalize and pre-tokenize a chunk.
+
+    Most chunks are one word of Latin letters. The pipeline is asked once how it spells each such
+    letter, and a leading space, and those chunks are then translated without it.
+    """
+    normalize = pipeline.normalizer.normalize_str if pipeline.normalizer else str
+
+    def split(chunk: str) -> list[str]:
+        return [word for word, _ in pipeline.pre_tokenizer.pre_tokenize_str(normalize(chunk))]
+
+    alone = {letter: "".join(split(letter)) for letter in _LATIN_LETTERS}
+    letters = {c: word for c, word in alone.items() if split(f"a{c}a") == [f"a{word}a"]}
+    table = str.maketrans(letters | {" ": "".join(split(" a"))[:-1]})
+    is_plain = re.compile(f" ?[{''.join(letters)}]+").fullmatch
+    return lambda chunk: [chunk.translate(table)] if is_plain(chunk) else split(chunk)
+
+
 def _ending_word(symbols: str) -> str:
     return symbols[:-1] + chr(ord(symbols[-1]) + _WORD_END_SHIFT)
 

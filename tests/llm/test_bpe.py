@@ -31,7 +31,11 @@ def tokenizers(name):
 
 
 @pytest.mark.parametrize("name", FILES)
-@given(st.one_of(st.text(), st.lists(st.sampled_from(TRICKY), max_size=40).map("".join)))
+@given(
+    st.text()
+    | st.text(st.characters(max_codepoint=0x24F, categories=["L", "Zs"]))
+    | st.lists(st.sampled_from(TRICKY), max_size=40).map("".join)
+)
 @settings(deadline=None, max_examples=1_500)
 def test_any_text_gets_the_ids_of_the_library(name, text):
     _, encoder, library = tokenizers(name)
