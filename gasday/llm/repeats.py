@@ -41,7 +41,7 @@ from gasday.schemas import ddl
 from gasday.session import materialize
 
 MIN_BYTES = 400
-CROWDED_BUCKET = 2_000
+CROWDED_BUCKET = 500
 BLOCK_BYTES = 1 << 18
 SCAN_WINDOWS = 1 << 15
 PIECES_PER_BATCH = 5_000
