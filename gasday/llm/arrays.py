@@ -86,7 +86,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> B
     That bounds the work arrays of a task by the longest text, and keeps them in the CPU's cache.
     """
     for batch in batches:
-        begins = offsets(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        cuts = np.flatnonzero(changes(begins // size))
-        for start, end in pairwise([*cuts, batch.num_rows]):
-            yield batch.slice(start, end - start)
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), size)
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, size: int) -> Batches:
+    """Cut a batch into slices whose `sizes` add up to at most `size` before their last row."""
+    cuts = np.flatnonzero(changes(offsets(sizes)[:-1] // size))
+    for start, end in pairwise([*cuts, batch.num_rows]):
+        yield batch.slice(start, end - start)

@@ -24,11 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from gasday.llm.arrays import Batches, as_bytes, pack, sums, text_slices
+from gasday.llm.arrays import Batches, as_bytes, pack, slices, sums, text_slices
 from gasday.llm.frames import texts
 
 CACHED_CHUNKS = 600_000
-DECODED_ROWS = 256
+# While it is decoded, each token is a Python string of its own.
+DECODED_TOKENS = 100_000
 # A word with the white space before it, and without a comma or full stop that follows a letter.
 # Byte-level pre-tokenizers split there anyway. Python counts four control characters as white
 # space that Unicode does not.
@@ -173,12 +174,11 @@ def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches],
         decoder, tokens = Tokenizer.from_str(shared.value[0]).decoder, pa.array(shared.value[1])
         is_token = np.append(tokens.is_valid().to_numpy(zero_copy_only=False), False)
         for batch in batches:
-            for at in range(0, batch.num_rows, DECODED_ROWS):
-                part = batch.slice(at, DECODED_ROWS)
+            for part in slices(batch, _token_counts(batch), DECODED_TOKENS):
                 ids = part["ids"].flatten().fill_null(-1).to_numpy()
                 known = is_token[np.clip(ids, -1, len(tokens))]
-                sizes = pc.list_value_length(part["ids"]).fill_null(0).to_numpy()
-                rows = pack(tokens.take(ids[known]), sums(known.astype(np.int64), sizes))
+                sizes = sums(known.astype(np.int64), _token_counts(part))
+                rows = pack(tokens.take(ids[known]), sizes)
                 if decoder is None:
                     decoded = pc.binary_join(rows, " ")
                 else:
@@ -188,6 +188,10 @@ def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches],
     return run
 
 
+def _token_counts(batch: pa.RecordBatch) -> np.ndarray:
+    return pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+
+
 class TextEncoder:
     """Encodes whole texts. The tokenizer's own normalizer and pre-tokenizer find the words."""
 

@@ -64,6 +64,14 @@ def test_null_and_unknown_ids_are_skipped(spark):
     assert values(decoded, "doc_id", "text") == [(1, ""), (2, ""), (3, '! "')]
 
 
+def test_long_rows_are_decoded_whole_across_slices(spark):
+    sizes = [bpe.DECODED_TOKENS + 1, 0, 3, bpe.DECODED_TOKENS - 1, 2]
+    rows = spark.createDataFrame([*enumerate(sizes)], "doc_id int, size int").coalesce(1)
+    encoded = rows.selectExpr("doc_id", "array_repeat(0, size) AS ids")
+    decoded = bpe.decode(encoded, tokenizers(FILES[1])[0])
+    assert values(decoded, "doc_id", "text") == [(n, "!" * size) for n, size in enumerate(sizes)]
+
+
 def test_an_empty_table(spark):
     vocabulary = tokenizers(FILES[0])[0]
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
