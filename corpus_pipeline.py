@@ -3,10 +3,15 @@
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
 the last return the columns that they were given, further ones included. In every stage a row
 without a `doc_id` goes, and an empty table stays empty.
+
+Run it as `spark-submit corpus_pipeline.py DATA_DIR FOLDER`.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,8 @@ from gasday.llm.queries import load_vocabulary, read_documents, read_trusted
 from gasday.llm.repeats import without_repeats
 from gasday.llm.simhash import group_near_copies
 from gasday.operators.skew import broadcast_if_small
-from gasday.session import scratch_folder
+from gasday.session import build_session, scratch_folder
+from gasday.sources.paths import SharedPath
 
 # Over fifty words of prose take more than this, even where the words are short.
 PASSAGE_BYTES = 250
@@ -73,15 +79,56 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`. Each one's result is written to `folder` and read back."""
-    folder, docs = folder or scratch_folder(spark), read_documents(spark, sf_dir)
+    """Apply all stages to `documents`. Each one's result is written to `folder` and read back.
+
+    A result takes its stage's name only when it is whole. Given the `folder` of a stopped run,
+    the pipeline goes on after the last finished stage, so changed tables need a new folder. One
+    that was started from another data folder is refused.
+    """
+    results = SharedPath(spark, folder or scratch_folder(spark))
+    docs = read_documents(spark, sf_dir)
+    _claim(results, SharedPath(spark, sf_dir).qualified())
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not (results / name).exists():
+            _publish(stage(spark, docs, sf_dir), results, name)
+        docs = spark.read.parquet((results / name).uri)
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark")
+    parser.add_argument("folder", help="for each stage's result; finished stages are not repeated")
+    arguments, spark = parser.parse_args(argv), build_session()
+    run(spark, arguments.data_dir, arguments.folder)
+    for name, _ in STAGES:
+        kept = spark.read.parquet(f"{arguments.folder}/{name}").count()
+        print(f"{name}: {kept} documents")
+
+
+def _claim(results: SharedPath, source: str) -> None:
+    note = results / "_source"
+    if not note.exists():
+        note.publish_text(source)
+    if (earlier := note.read_text()) != source:
+        raise ValueError(f"{results.uri} holds the results for {earlier}, not for {source}")
+
+
+def _publish(rows: DataFrame, results: SharedPath, name: str) -> None:
+    draft = (results / "_drafts").new_child()
+    try:
+        rows.write.parquet(draft.uri)
+        draft.rename(results / name)
+    finally:
+        draft.remove_if_own()
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Only ids are moved while they are few enough to broadcast, and texts only beyond that."""
     ids = broadcast_if_small(unwanted.select("doc_id"))
     return docs.where(F.isnotnull("doc_id")).join(ids, "doc_id", "anti").select(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
