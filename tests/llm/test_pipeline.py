@@ -78,6 +78,34 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, data_di
     assert values(stage(spark, odd, data_dir), "doc_id") == kept
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, data_dir, small_dir, tmp_path, monkeypatch, capsys
+):
+    started = []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failing, second = "doc_id >= 100", "isnull(raise_error('stopped'))", "doc_id > 104"
+    stages = [("first", keeping(first)), ("second", keeping(failing))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    assert not (tmp_path / "second").exists()
+
+    stages[1] = "second", keeping(second)
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    assert started == [first, failing, second]
+    assert capsys.readouterr().out == "first: 7 documents\nsecond: 2 documents\n"
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+
+
 def test_an_empty_table_stays_empty(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), data_dir).isEmpty()
