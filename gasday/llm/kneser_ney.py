@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasday.llm.arrays import Batches, changes, owners, ranges, runs, scramble, text_slices
-from gasday.llm.frames import texts, work_tables
+from gasday.llm.frames import Store, texts, work_tables
 from gasday.llm.key_filter import build_filter, may_contain
 from gasday.llm.words import NON_SPACE, Words, ngram_hashes
 from gasday.session import materialize
@@ -55,7 +55,7 @@ def fit_kneser_ney(corpus: DataFrame, order: int = 3, vocabulary: int = 1) -> Kn
     if order < 1:
         raise ValueError("the order must be positive")
     with work_tables(corpus.sparkSession) as store:
-        ngrams = store(_adjust_counts(store(_count_ngrams(corpus, order))))
+        ngrams = _adjust_counts(store(_count_ngrams(corpus, order)), order, store)
         census = ngrams.groupBy("n", F.least("adjusted", F.lit(5)).alias("adjusted"))
         census = census.agg(F.count("*").alias("types"), F.sum("occurrences")).collect()
         words = [row for row in census if row.n == 1]
@@ -168,14 +168,16 @@ def _count_ngrams(corpus: DataFrame, order: int) -> DataFrame:
     return exploded.groupBy("key").agg(*parts, F.sum("occurrences").alias("occurrences"))
 
 
-def _adjust_counts(ngrams: DataFrame) -> DataFrame:
+def _adjust_counts(ngrams: DataFrame, order: int, store: Store) -> DataFrame:
     """Add the `adjusted` count: the number of distinct words before the n-gram.
 
     Where there can be none, at the highest order and at the start of a text, it is the true one.
     """
     extended = ngrams.where("n > 1").groupBy(F.col("suffix").alias("key")).count()
-    joined = ngrams.join(extended, "key", "left")
-    return joined.withColumn("adjusted", F.coalesce("count", "occurrences")).drop("count")
+    lower = ngrams.where(F.col("n") < order).join(extended, "key", "left")
+    lower = lower.withColumn("adjusted", F.coalesce("count", "occurrences")).drop("count")
+    highest = ngrams.where(F.col("n") == order).withColumn("adjusted", F.col("occurrences"))
+    return store(lower).unionByName(highest)
 
 
 def _estimate_discounts(types: Mapping[int, int]) -> tuple[float, ...]:
@@ -202,8 +204,9 @@ def _interpolate(level: DataFrame, contexts: DataFrame) -> DataFrame:
 
 
 def _weights(levels: list[DataFrame], contexts: DataFrame) -> DataFrame:
+    """An n-gram of the highest order is never a context, so its weight is just its gain."""
+    *lower, highest = (level.drop("probability") for level in levels)
     costs = contexts.selectExpr("context AS key", "uses AS occurrences", "ln(set_aside) AS gain")
-    terms = reduce(DataFrame.unionByName, (level.drop("probability") for level in levels), costs)
-    return terms.groupBy("key").agg(
-        F.sum("gain").alias("weight"), F.max("occurrences").alias("occurrences")
-    )
+    terms = reduce(DataFrame.unionByName, lower, costs).groupBy("key")
+    summed = terms.agg(F.sum("gain").alias("gain"), F.max("occurrences").alias("occurrences"))
+    return summed.unionByName(highest).withColumnRenamed("gain", "weight")
