@@ -19,9 +19,10 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gasday.functions.basics import let
 from gasday.llm.arrays import (
     Batches,
     as_bytes,
@@ -68,7 +69,7 @@ def remove_repeats(
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("covered", F.lit(0)).alias("n_removed"),
         "spans",
-        F.arrow_udf(_kept_bytes, "binary")("text", "spans").alias("kept"),
+        _kept(whole_characters=False).cast("binary").alias("kept"),
     )
 
 
@@ -80,8 +81,8 @@ def without_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFra
     """
     rows = documents.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     rows = keyed_texts(rows.withColumn("has_text", F.isnotnull("text")), "others", "has_text")
-    # Marked like this, the cut is not repeated for the filter below.
-    kept = F.arrow_udf(_kept_text, "string").asNondeterministic()("text", "spans")
+    # Made by a generator, the cut is not repeated for the filter below.
+    kept = F.explode(F.array(_kept(whole_characters=True)))
     cut = _with_spans(rows, min_bytes, CROWDED_BUCKET).withColumn("text", kept)
     text = F.when(F.col("has_text"), F.col("text"))
     columns = {name: F.col("others")[name] for name in documents.columns} | {"text": text}
@@ -309,18 +310,28 @@ def _repeated_spans(
     return rows, starts - bounds[rows], starts - bounds[rows] + sizes + min_bytes - 1
 
 
-def _kept_parts(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
-    for text, removed in zip(texts.cast(pa.large_binary()), spans):
-        data = text.as_py()
-        cuts = [0, *(edge for span in removed.as_py() for edge in span.values()), len(data)]
-        yield [data[start:end] for start, end in zip(cuts[0::2], cuts[1::2])]
+def _kept(whole_characters: bool) -> Column:
+    """`text` without the bytes of its `spans`, or without every character that they touch."""
+    spans = F.col("spans")
 
+    def cut(data: Column) -> Column:
+        def between(after: Column, before: Column) -> Column:
+            if whole_characters:
+                after, before = _character_edge(data, after, 1), _character_edge(data, before, -1)
+            return F.substring(data, after + 1, before - after).cast("string")
 
-def _kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array(map(b"".join, _kept_parts(texts, spans)), pa.binary())
+        ends = F.array_prepend(spans["end"].cast("array<int>"), 0)
+        starts = F.array_append(spans["start"].cast("array<int>"), F.octet_length(data))
+        return F.array_join(F.zip_with(ends, starts, between), "")
 
+    text = F.col("text")
+    return F.when(F.size(spans) > 0, let(text.cast("binary"), cut)).otherwise(text)
 
-def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = _kept_parts(texts, spans)
-    joined = ("".join(part.decode(errors="ignore") for part in parts) for parts in kept)
-    return pa.array(joined, pa.string())
+
+def _character_edge(data: Column, position: Column, step: int) -> Column:
+    """The nearest position in the direction of `step` that is not inside a UTF-8 character."""
+    edge = position + 3 * step
+    for at in (position + 2 * step, position + step, position):
+        is_inside = F.substring(data, at + 1, 1).between(b"\x80", b"\xbf")
+        edge = F.when(is_inside, edge).otherwise(at)
+    return edge

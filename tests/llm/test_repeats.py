@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from gasday.llm import queries
 from gasday.llm.repeats import remove_repeats, without_repeats
 from gasday.llm.suffix_sort import SuffixSorter, difference_cover
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import records, values
 
 
@@ -98,3 +98,20 @@ def test_the_query_on_sample_documents(spark, small_dir):
     expected = [(*row[:-1], sha256(row[-1]).hexdigest()) for row in count_windows(rows, 400)]
     found = queries.repeated_passages(spark, small_dir)
     assert values(found, *found.columns) == expected and any(row[2] for row in expected)
+
+
+def test_characters_of_every_width_go_whole_and_no_text_passes_through_python(spark):
+    # These made-up texts have characters that share their first bytes or their last ones.
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abéèĩ日旧楥🙂🙃😂𠙂", k=12)) for _ in range(40)]
+    table, expected = documents(spark, texts), []
+    for doc_id, row in sorted(by_id(remove_repeats(table, 9)).items()):
+        data = texts[doc_id].encode()
+        cuts = [0, *(span[edge] for span in row["spans"] for edge in ("start", "end")), len(data)]
+        parts = [data[start:end] for start, end in zip(cuts[0::2], cuts[1::2])]
+        assert row["kept"] == b"".join(parts)
+        expected.append((doc_id, "".join(part.decode(errors="ignore") for part in parts)))
+    cut = without_repeats(table, 9)
+    assert values(cut, "doc_id", "text") == [row for row in expected if row[1]]
+    assert any(0 < len(text) < 12 for _, text in expected)
+    assert "Arrow" not in cut._jdf.queryExecution().executedPlan().toString()
