@@ -3,10 +3,12 @@
 import math
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from gasday.llm import queries
+from gasday.llm import backoff, queries
 from gasday.llm.backoff import score_by_backoff
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, records, values
@@ -64,6 +66,23 @@ def test_documents_are_scored_by_a_training_corpus(spark, training):
     assert_same_rows(records(score_by_backoff(documents(spark, ROWS), counted, 4)), expected)
 
 
+def test_a_long_partition_is_read_and_scored_a_few_blocks_at_a_time(spark, monkeypatch):
+    sum_scores, row_groups = backoff._sum_scores, []
+
+    def watched(blocks, *others):
+        for file in (pq.read_metadata(urlparse(path).path) for path in blocks.inputFiles()):
+            row_groups.extend(map(file.row_group, range(file.num_row_groups)))
+        return sum_scores(blocks, *others)
+
+    monkeypatch.setattr(backoff, "_sum_scores", watched)
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", 1 << 20)
+    numbers = "concat_ws(' ', cast(sequence(id * 1000, id * 1000 + 999) AS array<string>)) AS text"
+    found = score_by_backoff(spark.range(0, 1_500, 1, 1).selectExpr("id AS doc_id", numbers))
+    assert values(found, "matches") == [[1_000, 1, 0, 0]] * 1_500
+    assert max(group.total_byte_size for group in row_groups) < 6 << 20
+    assert found.rdd.getNumPartitions() == sum(group.num_rows for group in row_groups) > 9
+
+
 def test_an_empty_table(spark):
     assert score_by_backoff(documents(spark, [])).isEmpty()
 
