@@ -7,6 +7,7 @@ left behind, and the next job appends none of its deliveries again, whatever els
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -41,6 +42,8 @@ from gasday.sources.paths import SharedPath
 from gasday.sources.tables import AppendTable
 from gasday.sources.warehouse import Warehouse
 
+TEXT_BYTES_PER_TASK = 16 << 20
+
 
 def append_raw(
     table: AppendTable, rows: DataFrame, load: str | None = None, check_stored_ids: bool = True
@@ -130,7 +133,7 @@ def ingest_exports(warehouse: Warehouse, exports: DataFrame, delimiter: str = ";
     """Append the lines of delimited files; one bad line sends its whole file to the log instead."""
     log, period = warehouse.export_log, Period.of(exports)
     unseen = first_deliveries(exports, "export_id", logged_during(log, period))
-    new = parse_exports(unseen, delimiter)
+    new = parse_exports(_sized_by_text(unseen, exports, "export_id", "content"), delimiter)
     with _logged_load(new, log, period, "export_id", "content") as load:
         table, lines = warehouse.export_rows, valid_lines(load.parsed.where("accepted"))
         table.append(load.missing_from(table, lines), load.name)
@@ -158,12 +161,25 @@ def _response_load(
     declared = F.col("feed").isin([feed.name for feed in feeds])
     settled = ~(declared & F.col("reason").eqNullSafe("unknown_feed"))
     new = first_deliveries(responses, "response_id", logged_during(log, period).where(settled))
+    new = _sized_by_text(new, responses, "response_id", "body")
     parsed = parse_responses(new, feeds).withColumns(
         {"item_index": first_invalid_index(), "item_count": F.array_size("items")}
     )
     return _logged_load(parsed, log, period, "response_id", "body", job)
 
 
+def _sized_by_text(new: DataFrame, delivered: DataFrame, key: str, text: str) -> DataFrame:
+    """Deal the `new` deliveries of a large load into parts with a bounded amount of text.
+
+    Spark sizes tasks by their compressed shuffle, which says little about the parsed rows that
+    each one caches, and it makes no more of them than the session has shuffle partitions.
+    """
+    size = delivered.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = math.ceil(size / TEXT_BYTES_PER_TASK)
+    cores = new.sparkSession.sparkContext.defaultParallelism
+    return new.repartition(parts, key) if parts > cores else new
+
+
 @contextmanager
 def _logged_load(
     parsed: DataFrame, log: AppendTable, period: Period, key: str, text: str, job: str = ""

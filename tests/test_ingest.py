@@ -51,6 +51,16 @@ def test_a_response_loads_whole_or_is_logged_with_its_reason(warehouse, response
     ]
 
 
+def test_a_larger_load_makes_more_tasks_and_not_larger_ones(spark, warehouse, monkeypatch):
+    ten_bodies = 10 * len(MIXED["body"])
+    monkeypatch.setattr("gasday.jobs.ingest.TEXT_BYTES_PER_TASK", ten_bodies, raising=False)
+    delivered = [MIXED | {"response_id": n} for n in [*range(150), 0]]
+    ingest_with_quarantine(warehouse, frame(spark, "feed_responses", delivered))
+    for rows in (warehouse.quarantine.read(), warehouse.raw(VOLUMES).read()):
+        assert values(rows, "response_id") == list(range(150))
+        assert max(values(rows.groupBy("_metadata.file_name").count(), "count")) <= 20
+
+
 def test_known_responses_are_skipped_but_a_reload_is_appended(spark, warehouse, responses):
     ingest_responses(warehouse, responses)
     reload = GOOD | {"response_id": 5, "received_at": later(days=1)}
