@@ -3,12 +3,14 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gasday.llm import queries
+from gasday.llm import kneser_ney, queries
 from gasday.llm.frames import read_corpus_table
 from gasday.llm.kneser_ney import FALLBACK_DISCOUNTS, fit_kneser_ney, perplexities
+from gasday.llm.ngram_blocks import stable_order
 from gasday.llm.quality import classify_quality
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import values
@@ -66,6 +68,43 @@ def test_joined_weights_give_the_interpolated_probabilities(spark, order, size):
     assert dict(found) == pytest.approx(dict(enumerate(map(textbook.log_probability, texts))))
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_a_fitted_text_is_scored_by_the_counts_of_all_others(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "SHARD_TOKENS", 700)
+    monkeypatch.setattr(kneser_ney, "LOOKUP_TOKENS", 1_400)
+    monkeypatch.setattr(kneser_ney, "PASS_BYTES", 30_000)
+    trusted = [prose(seed, 150, RICH) for seed in range(12)] + ["", "lone", "ta ta ta ta ne"]
+    texts = [*trusted, trusted[0], prose(99, 6_000, RICH), "unseen ta ne"]
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        others = Textbook([other for other in trusted if other != text], order)
+        others.discounts = Textbook(trusted, order).discounts
+        words = text.split()
+        cut = ["?" if words[max(n - 2, 0) : n] == [w, w] else w for n, w in enumerate(words)]
+        expected[doc_id] = others.log_probability(" ".join(cut))
+
+    model = fit_kneser_ney(documents(spark, trusted).dropna(subset="doc_id"), order)
+    found = perplexities(documents(spark, texts), model, max_run=2, leave_out=True)
+    assert dict(values(found, "doc_id", "log_probability")) == pytest.approx(expected)
+
+
+def test_every_trusted_text_counts_for_the_model_and_the_threshold(spark):
+    # Made-up words, each of which only one trusted text has.
+    trusted = [f"a{n} b{n} c{n} d{n}" for n in range(30)]
+    probes = [f"a{n} b{n} c{n}" for n in range(31)]
+    ids = spark.range(30).toDF("doc_id")
+    found = by_id(classify_quality(documents(spark, trusted + probes), ids))
+    *known, unknown = (found[30 + n]["perplexity"] for n in range(31))
+    assert known == pytest.approx([known[0]] * 30) and 100 * known[0] < unknown
+    for n in range(30):
+        assert found[n]["threshold"] == pytest.approx(3 * found[n]["perplexity"], rel=0.01)
+
+
+def test_keys_that_differ_only_in_their_low_bits_are_ordered_too():
+    keys = np.array([3, -(2**63), 2, 2**63 - 1, 3, -1, -2, 0])
+    assert stable_order(keys).tolist() == [1, 6, 5, 7, 2, 0, 4, 3]
+
+
 def test_unknown_words_share_an_open_vocabulary(spark):
     model = fit_kneser_ney(documents(spark, []), 1, vocabulary=500)
     found = values(perplexities(documents(spark, ["never seen"]), model), "perplexity")
