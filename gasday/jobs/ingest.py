@@ -131,9 +131,9 @@ def ingest_with_quarantine(
 
 def ingest_exports(warehouse: Warehouse, exports: DataFrame, delimiter: str = ";") -> None:
     """Append the lines of delimited files; one bad line sends its whole file to the log instead."""
-    log, period = warehouse.export_log, Period.of(exports)
+    log, period = warehouse.export_log, Period.of(exports, "content")
     unseen = first_deliveries(exports, "export_id", logged_during(log, period))
-    new = parse_exports(_sized_by_text(unseen, exports, "export_id", "content"), delimiter)
+    new = parse_exports(_sized_by_text(unseen, "export_id", period.text_bytes), delimiter)
     with _logged_load(new, log, period, "export_id", "content") as load:
         table, lines = warehouse.export_rows, valid_lines(load.parsed.where("accepted"))
         table.append(load.missing_from(table, lines), load.name)
@@ -157,25 +157,24 @@ def _response_load(
     warehouse: Warehouse, responses: DataFrame, feeds: tuple[Feed, ...], job: str = ""
 ) -> AbstractContextManager[_Load]:
     """A response that was rejected only because its feed was not yet declared counts as new."""
-    log, period = warehouse.response_log, Period.of(responses)
+    log, period = warehouse.response_log, Period.of(responses, "body")
     declared = F.col("feed").isin([feed.name for feed in feeds])
     settled = ~(declared & F.col("reason").eqNullSafe("unknown_feed"))
     new = first_deliveries(responses, "response_id", logged_during(log, period).where(settled))
-    new = _sized_by_text(new, responses, "response_id", "body")
+    new = _sized_by_text(new, "response_id", period.text_bytes)
     parsed = parse_responses(new, feeds).withColumns(
         {"item_index": first_invalid_index(), "item_count": F.array_size("items")}
     )
     return _logged_load(parsed, log, period, "response_id", "body", job)
 
 
-def _sized_by_text(new: DataFrame, delivered: DataFrame, key: str, text: str) -> DataFrame:
+def _sized_by_text(new: DataFrame, key: str, text_bytes: int) -> DataFrame:
     """Deal the `new` deliveries of a large load into parts with a bounded amount of text.
 
     Spark sizes tasks by their compressed shuffle, which says little about the parsed rows that
     each one caches, and it makes no more of them than the session has shuffle partitions.
     """
-    size = delivered.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    parts = math.ceil(size / TEXT_BYTES_PER_TASK)
+    parts = math.ceil(text_bytes / TEXT_BYTES_PER_TASK)
     cores = new.sparkSession.sparkContext.defaultParallelism
     return new.repartition(parts, key) if parts > cores else new
 

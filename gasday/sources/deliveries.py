@@ -25,20 +25,26 @@ class Period:
     """The first and last `received_at` of some deliveries, in microseconds since the epoch.
 
     `days` numbers the UTC days that have one, if they are known. A single very late delivery then
-    adds only its own day, and not all the time since.
+    adds only its own day, and not all the time since. `text_bytes` is the size of their texts, if
+    it was asked for.
     """
 
     first: int
     last: int
     days: frozenset[int] | None = None
+    text_bytes: int = 0
 
     @classmethod
-    def of(cls, deliveries: DataFrame) -> Period:
+    def of(cls, deliveries: DataFrame, text: str | None = None) -> Period:
+        """The period of `deliveries` and, from the same pass, the size of their column `text`."""
         micros = F.unix_micros("received_at")
         day = (micros - F.pmod(micros, F.lit(_DAY))).alias("day")
-        days = deliveries.groupBy(day).agg(F.min(micros), F.max(micros)).dropna().collect()
-        starts, firsts, lasts = zip(*days or [(0, 0, 0)])
-        return cls(min(firsts), max(lasts), frozenset(start // _DAY for start in starts))
+        size = F.sum(F.octet_length(text) if text else F.lit(0)).alias("size")
+        days = deliveries.groupBy(day).agg(F.min(micros), F.max(micros), size).collect()
+        known = [(start, first, last) for start, first, last, _ in days if start is not None]
+        starts, firsts, lasts = zip(*known or [(0, 0, 0)])
+        numbers = frozenset(start // _DAY for start in starts)
+        return cls(min(firsts), max(lasts), numbers, sum(row["size"] or 0 for row in days))
 
     @classmethod
     def of_load(cls, load: str) -> Period:

@@ -88,6 +88,20 @@ def test_other_jobs_do_not_release_the_rows_of_a_failed_run(warehouse):
     assert values(warehouse.mart.read(), LIRA) == [10]
 
 
+def test_landed_responses_are_read_once_to_plan_the_load_and_once_to_parse_them(spark, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    landed = frame(spark, "feed_responses", RESPONSES)
+    run_daily(warehouse, frame(spark, "load_runs", RUNS), landed.mapInArrow(counted, landed.schema))
+    assert values(warehouse.mart.read(), LIRA) == [10]
+    assert rows_read.value == 2 * len(RESPONSES)
+
+
 def test_old_loads_are_not_read_again_and_every_day_keeps_its_first(spark, warehouse):
     table, rows = warehouse.raw(PRICES), awkward_tables()["raw_prices"]
     for number, load in enumerate("abcd"):

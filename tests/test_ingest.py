@@ -80,6 +80,17 @@ def test_only_the_log_of_the_same_period_is_opened(spark, warehouse):
     assert len(seen.inputFiles()) == 2 and values(seen, "response_id") == [-30_000, 1]
 
 
+def test_a_period_has_days_without_text_and_sizes_texts_without_a_time(spark):
+    bodiless = GOOD | {"response_id": 2, "body": None, "received_at": later(days=2)}
+    timeless = GOOD | {"response_id": None, "body": "ğ", "received_at": None}
+    delivered = frame(spark, "feed_responses", [GOOD, GOOD, bodiless, timeless])
+    first, last = (int(instant.timestamp()) for instant in (LOADED, later(days=2)))
+    span = first * 10**6, last * 10**6, frozenset({first // 86_400, last // 86_400})
+    assert Period.of(delivered) == Period(*span)
+    assert Period.of(delivered, "body") == Period(*span, 2 * len(GOOD["body"]) + 2)
+    assert Period.of(delivered.limit(0), "body") == Period(0, 0, frozenset({0}))
+
+
 def test_feeds_load_independently_and_a_rerun_adds_only_what_is_missing(warehouse, responses):
     with stop_before_publishing("raw_volumes"), pytest.raises(Stopped):
         ingest_responses(warehouse, responses)
