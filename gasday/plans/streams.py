@@ -29,7 +29,7 @@ def stream_mart(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Keep the mart current as responses join copies of the raw tables; return the mart."""
     warehouse = Warehouse.at(spark, output_dir)
     copy_history(warehouse, data_dir)
-    loading.start_mart(warehouse, replay(warehouse, data_dir, "feed_responses")).awaitTermination()
+    loading.catch_up_mart(warehouse, replay(warehouse, data_dir, "feed_responses"))
     return daily_rows(warehouse.mart.read()).drop("ts")
 
 

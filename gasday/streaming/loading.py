@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gasday.feeds import FEEDS
 from gasday.jobs.ingest import ingest_responses
 from gasday.jobs.mart import upsert_new_loads
+from gasday.sources.data_folder import stack_feeds
 from gasday.sources.tables import MAX_PENDING_WRITES
 from gasday.sources.warehouse import Warehouse
 from gasday.streaming import runtime
@@ -43,15 +44,36 @@ def start_mart(
     every: str | None = None,
     max_pending: int = MAX_PENDING_WRITES,
     retention: timedelta | None = None,
+    history_first: bool = True,
 ) -> StreamingQuery:
     """Ingest each batch, then publish the days that it touches as new versions of the mart.
 
-    The stored history is merged first. From then on a batch costs as much as its own rows and
-    months, however long the history.
+    The stored history is merged at once, or without `history_first` along with the first batch.
+    From then on a batch costs as much as its own rows and months, however long the history.
     """
 
     def publish() -> None:
         upsert_new_loads(warehouse, max_pending, retention)
 
-    publish()
+    if history_first:
+        publish()
     return start_ingest(warehouse, responses, every, publish)
+
+
+def catch_up_mart(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Work off the responses that have landed, and return once the mart is current.
+
+    A new mart takes its history along with the first batch, which would otherwise read back and
+    rewrite days that were published a moment before. Rows without a market match only within one
+    merge, so a history that has any keeps a merge of its own.
+    """
+    history_first = warehouse.mart.exists() or _has_rows_without_market(warehouse)
+    start_mart(warehouse, responses, history_first=history_first).awaitTermination()
+    # The history is still waiting if there was no batch.
+    upsert_new_loads(warehouse)
+
+
+def _has_rows_without_market(warehouse: Warehouse) -> bool:
+    """Parquet's null counts answer this without reading the rows."""
+    history = stack_feeds(lambda feed: warehouse.raw(feed).read())
+    return history.where("market_id IS NULL").count() > 0

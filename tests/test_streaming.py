@@ -37,6 +37,7 @@ from tests.support import (
     values,
     volume_body,
     volume_row,
+    write_tables,
 )
 
 
@@ -170,6 +171,34 @@ def test_the_mart_takes_an_earlier_load_that_arrives_last_and_very_late_days(
     assert values(warehouse.mart.read(), LIRA, VOLUME) == [(6, 2), (9, 0)]
 
 
+def test_a_new_mart_merges_its_history_along_with_the_first_batch(spark, warehouse, tmp_path):
+    earlier = response_row(1, "prices", price_body(("2025-02-01", 5)), received_at=later(days=-1))
+    data_dir = write_tables(
+        tmp_path,
+        raw_prices=[price_row("2025-02-01", 7)] * 2,
+        raw_volumes=[volume_row("2025-02-01", None)],
+        feed_responses=[earlier, earlier, response_row(2, "volumes", None)],
+    )
+    streams.stream_mart(spark, data_dir, warehouse.root)
+    assert values(warehouse.mart.read(), LIRA, VOLUME) == [(5, None)]
+    assert warehouse.mart.versions.current().number == 1
+
+
+@pytest.mark.parametrize(("market", "lands", "price"), [(1, False, 7), (None, True, 5)])
+def test_a_history_is_merged_alone_without_a_batch_or_without_a_market(
+    spark, warehouse, tmp_path, market, lands, price
+):
+    for feed, row in zip(FEEDS, (price_row, volume_row)):
+        warehouse.raw(feed).append(frame(spark, feed.table, [row("2025-02-01", 7, market=market)]))
+    landing = Landing(spark, tmp_path, "feed_responses")
+    if lands:
+        prices = response_row(1, "prices", price_body(("2025-02-01", 5)), market_id=market)
+        volumes = response_row(2, "volumes", volume_body(("2025-02-01", 5)), market_id=market)
+        landing.land([row | {"received_at": later(days=1)} for row in (prices, volumes)])
+    loading.catch_up_mart(warehouse, landing.stream)
+    assert values(daily_rows(warehouse.mart.read()), "market_id", LIRA) == [(market, price)]
+
+
 @contextmanager
 def only_february_is_touched(*tables):
     """Within the block, no month but February 2025 is opened, or changed in the given tables."""
