stream_monthly_volume: write a month's totals together

Symptom: stream_monthly_volume spent much of its CPU on writing and reopening tiny files, one per month, state partition and batch.
Evidence: Spark turns adaptive execution off for a stream with state and drops the table's rebalance; on 0.03 GB, reading back 39,653 rows took 195 tasks.
Fix: The write of each batch's totals runs with the session's own adaptive setting, so small months are merged and large ones split. State and checkpoints are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 946 -> 565 s, shuffle 0.19 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.13 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 1156 -> 801 s, shuffle 1.14 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.75 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 866 -> 491 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -90,4 +90,5 @@ def start_monthly_volumes(
         .select(*MARKET_MONTH, F.array_size("days").alias("day_count"), total.alias(VOLUME))
     )
     checkpoint, totals = warehouse.checkpoint("monthly_volume"), monthly_volumes(warehouse)
-    return runtime.start(months, checkpoint, totals.update, every, output_mode="update")
+    update = runtime.adaptively(volumes.sparkSession, totals.update)
+    return runtime.start(months, checkpoint, update, every, output_mode="update")

@@ -24,6 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_FILES_PER_BATCH = 10_000
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def read_folder(
@@ -58,6 +59,27 @@ def replay(warehouse: Warehouse, data_dir: str, table: str, batches: int = 3) ->
     return read_loads(copy, cores)
 
 
+def adaptively(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
+    """`handle` for the batches of a stream with state, with adaptive execution as `spark` has it.
+
+    Spark turns that off for such a stream and then ignores requests to rebalance, so every
+    partition of state would write files of its own. The state keeps its partitions all the same,
+    since a batch has been planned by the time it is handled.
+    """
+    wanted = spark.conf.get(_ADAPTIVE)
+
+    def handle_adaptively(batch: DataFrame, name: str) -> None:
+        settings = batch.sparkSession.conf
+        before = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, wanted)
+        try:
+            handle(batch, name)
+        finally:
+            settings.set(_ADAPTIVE, before)
+
+    return handle_adaptively
+
+
 def start(
     stream: DataFrame,
     checkpoint: str,

@@ -274,6 +274,29 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, tmp_pat
     assert not (output_dir / "_replay").exists()
 
 
+def test_a_small_month_of_totals_is_one_file_however_the_state_is_split(spark, warehouse, tmp_path):
+    landing, days = Landing(spark, tmp_path, "raw_volumes"), ("2025-01-31", "2025-02-01")
+    landing.land([volume_row(day, 1, market=market) for day in days for market in range(20)])
+    cards.start_monthly_volumes(warehouse, landing.stream).awaitTermination()
+    totals = cards.monthly_volumes(warehouse).read()
+    assert values(totals, "day_count", VOLUME) == [(1, 1)] * 40
+    assert len(totals.inputFiles()) == len(days)
+
+
+def test_monthly_totals_keep_null_keys_and_ignore_repeats_and_empty_batches(
+    spark, warehouse, tmp_path
+):
+    landing = Landing(spark, tmp_path, "raw_volumes")
+    odd = [volume_row("2025-02-01", 2, market=None), volume_row(None, 3)]
+    filled_later = [volume_row("2025-02-01", None), volume_row("2025-02-01", 9, later(days=1))]
+    for rows in (odd * 2, [], odd + filled_later):
+        landing.land(rows)
+    stream = runtime.read_folder(spark, str(tmp_path), TABLES["raw_volumes"], files_per_batch=1)
+    cards.start_monthly_volumes(warehouse, stream).awaitTermination()
+    found = values(cards.monthly_volumes(warehouse).read(), VOLUME, "market_id", "day_count")
+    assert found == [(None, 1, 0), (None, 1, 1), (2, None, 1)]
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, small_dir):
     streams.stream_monthly_volume(spark, small_dir, str(tmp_path))
     assert "RocksDB" in (tmp_path / "_checkpoints/monthly_volume/offsets/0").read_text()
